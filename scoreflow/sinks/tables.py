@@ -89,7 +89,13 @@ def merge_into_table(
     else:
         touched = updates.select(partition_col).distinct()
         old = current.join(F.broadcast(touched), partition_col, "left_semi")
-        keep = old.join(updates.select(*keys), list(keys), "left_anti")
+        upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
+        same_key = None
+        for k in keys:
+            c = old[k].eqNullSafe(upd_keys[f"_u_{k}"])
+            same_key = c if same_key is None else (same_key & c)
+        # Null-safe: a null key is one key of the table, replaced like any other.
+        keep = old.join(upd_keys, same_key, "left_anti")
         merged = keep.unionByName(updates.select(*current.columns))
     # Stage first: the table cannot be read and overwritten by the same job.
     merged.write.mode("overwrite").parquet(staging_path)
