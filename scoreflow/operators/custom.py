@@ -4,12 +4,13 @@ Spark has no Python aggregate with partial merging, so ``combine`` runs in two p
 
 1. ``mapInPandas`` folds each partition's rows into one accumulator per key (flushing early when
    a partition holds very many keys, so memory stays bounded);
-2. ``groupBy(keys).applyInPandas`` merges the partial accumulators of each key and extracts the
-   result.
+2. the partial rows are hash-partitioned by key and a second ``mapInPandas`` merges the
+   accumulators of each key and extracts the result, one Python call per Arrow batch rather than
+   one per key.
 
-A key therefore reaches phase 2 with at most one accumulator per input partition, however many
-rows it has, so a hot key does not load one task with its raw rows.  Results do not depend on
-partitioning or row order as long as ``merge`` is associative and commutative.
+A key therefore reaches phase 2 with at most one accumulator per input partition (or per flush),
+however many rows it has, so a hot key does not load one task with its raw rows.  Results do not
+depend on partitioning or row order as long as ``merge`` is associative and commutative.
 """
 
 from __future__ import annotations
@@ -100,14 +101,21 @@ def combine(
         if accs:
             yield to_frame(accs)
 
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        accs = [tuple(r) for r in pdf[acc_names].itertuples(index=False, name=None)]
-        out = {k: [pdf[k].iloc[0]] for k in keys}
-        out[result_col] = [agg.extract(agg.merge(accs))]
-        return pd.DataFrame(out)
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        merged: dict = {}
+        for pdf in batches:
+            for row in pdf.itertuples(index=False, name=None):
+                k = tuple(None if (isinstance(x, float) and np.isnan(x)) else x
+                          for x in row[: len(keys)])
+                acc = tuple(row[len(keys):])
+                prev = merged.get(k)
+                merged[k] = acc if prev is None else agg.merge([prev, acc])
+        if merged:
+            rows = [k + (agg.extract(a),) for k, a in merged.items()]
+            yield pd.DataFrame.from_records(rows, columns=keys + [result_col])
 
     partial = df.select(*keys, value_col).mapInPandas(partials, partial_ddl)
-    return partial.groupBy(*keys).applyInPandas(
+    return partial.repartition(*keys).mapInPandas(
         finish, ", ".join(key_ddl + [f"{result_col} {agg.result_type}"])
     )
 
