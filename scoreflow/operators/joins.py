@@ -29,8 +29,8 @@ def parsed_pairs(lines: DataFrame, line_col: str = "line", keep: Sequence[str] =
 
 def hot_keys(df: DataFrame, key: str, hot_fraction: float) -> DataFrame:
     """Keys holding more than ``hot_fraction`` of the rows: at most 1 / hot_fraction of them."""
-    total = df.select(F.count(F.lit(1))).scalar()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.select(F.sum("_rows")).scalar()
     return counts.where(F.col("_rows") > total * F.lit(hot_fraction)).select(key)
 
 

@@ -115,27 +115,29 @@ def team_leaderboard_panes(
 ) -> DataFrame:
     """Pane history per (window, team): (window_start, team, timing, fired_at, total_score).
 
-    Pane sums are aggregated first (one row per pane), every window with a row before close
-    gets an ON_TIME pane, and totals are running sums over panes in fired_at order.  The running
+    Pane sums are aggregated first (one row per pane, combined map-side), every window with a
+    row before close gets an ON_TIME pane, and totals are running sums over panes in fired_at
+    order.  The running
     sum is a window function partitioned by (window, team), whose panes number at most a few
     hundred whatever the data size.
     """
     panes = assign_panes(events, size, delay, lateness, early, late)
-    sums = panes.groupBy("window_start", "window_end", "team", "timing", "fired_at").agg(
-        F.sum(F.col("score").cast("long")).alias("pane_sum")
+    # A row before close also stands for its window's ON_TIME pane (with no score), so every
+    # window with such a row gets that pane from the same single aggregation.
+    own = F.struct(F.col("timing").alias("timing"), F.col("fired_at").alias("fired_at"),
+                   F.col("score").cast("long").alias("score"))
+    on_time = F.struct(F.lit("ON_TIME").alias("timing"), F.col("close_at").alias("fired_at"),
+                       F.lit(None).cast("long").alias("score"))
+    tagged = panes.select(
+        "window_start", "window_end", "team",
+        F.explode(
+            F.when(F.col("timing") == "EARLY", F.array(own, on_time)).otherwise(F.array(own))
+        ).alias("p"),
     )
-    on_time = (
-        panes.where(F.col("arrival_ts") < F.col("close_at"))
-        .select("window_start", "window_end", "team", F.col("close_at").alias("fired_at"))
-        .distinct()
-        .select(
-            "window_start", "window_end", "team", F.lit("ON_TIME").alias("timing"), "fired_at",
-            F.lit(None).cast("long").alias("pane_sum"),
-        )
-    )
-    all_panes = sums.unionByName(on_time).groupBy(
-        "window_start", "window_end", "team", "timing", "fired_at"
-    ).agg(F.sum("pane_sum").alias("pane_sum"))
+    all_panes = tagged.groupBy(
+        "window_start", "window_end", "team",
+        F.col("p.timing").alias("timing"), F.col("p.fired_at").alias("fired_at"),
+    ).agg(F.sum("p.score").alias("pane_sum"))
     order = F.when(F.col("timing") == "EARLY", 0).when(F.col("timing") == "ON_TIME", 1).otherwise(2)
     running = (
         Window.partitionBy("window_start", "team")

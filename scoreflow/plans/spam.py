@@ -4,7 +4,7 @@ the window's mean user total, and report team scores without them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scoreflow.operators import spam
@@ -18,11 +18,8 @@ def clean_team_scores_job(
     """Team totals per window without flagged users' events; counts flagged users as a metric
     and writes team report lines."""
     out = output_dir(spark, f"clean_team_scores_{rule}", out_dir)
-    events = game_events(spark, data_dir)
-    uwt, flagged = spam.flagged_users(events, rule)
-    flagged, obs = spam.count_rows(flagged, "flagged_users")
-    remaining = spam.exclude_keys(uwt, flagged, ["window_start", "user_name"])
-    clean = remaining.groupBy("window_start", "team").agg(F.sum("total_score").alias("total_score"))
+    obs = Observation("flagged")
+    clean = spam.clean_team_scores(game_events(spark, data_dir), rule, flagged_metric=obs)
     result = result_with_lines(clean, _team_window_line(spark), out)
     save_metrics(spark, {"rule": rule, **obs.get}, f"{out}/metrics")
     return result

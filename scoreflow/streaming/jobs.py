@@ -171,15 +171,8 @@ def start_clean_team_scores(
     uwt = final_window_totals_stream(events, ["user_name", "team"], size, delay)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        ut = spam.user_window_totals(batch)
-        scored = spam.attach_window_scalar(ut, spam.window_stats(ut))
-        flagged = scored.where(
-            spam.flag_condition(rule, F.col("total_score"), F.col("window_sum"), F.col("window_users"))
-        ).select("window_start", "user_name")
-        flagged, obs = spam.count_rows(flagged, "flagged_users")
-        clean = spam.exclude_keys(batch, flagged, ["window_start", "user_name"]).groupBy(
-            "window_start", "team"
-        ).agg(F.sum("total_score").alias("total_score"))
+        obs = Observation("flagged")
+        clean = spam.team_totals(spam.remove_flagged(batch, rule, flagged_metric=obs))
         clean.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         batch.sparkSession.createDataFrame([{"batch_id": batch_id, **obs.get}]).write.mode(
             "overwrite"
