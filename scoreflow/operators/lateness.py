@@ -148,3 +148,36 @@ def team_leaderboard_panes(
         "window_start", "window_end", "team", "timing", "fired_at",
         F.sum("pane_sum").over(running).alias("total_score"),
     )
+
+
+# Bucket edges of arrival delay (arrival_ts - ts): the close delay, the device delays seen in
+# practice, and the allowed lateness of the leaderboard.
+DELAY_BUCKETS = (
+    ("0-5s", 0, 5),
+    ("5-30s", 5, 30),
+    ("30-55s", 30, 55),
+    ("55s-30m", 55, 1800),
+    ("30m+", 1800, None),
+)
+
+
+def arrival_delay_mix(events: DataFrame) -> DataFrame:
+    """Rows and share of rows per arrival-delay bucket: (bucket, lower_s, rows, share).
+
+    One aggregation over the whole table; the shares add up to 1.
+    """
+    delay_ms = F.unix_millis("arrival_ts") - F.unix_millis("ts")
+    bucket = None
+    for name, lo, hi in DELAY_BUCKETS:
+        cond = delay_ms >= lo * 1000 if hi is None else delay_ms < hi * 1000
+        bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
+    counts = events.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
+    lower = F.create_map(*[x for name, lo, _ in DELAY_BUCKETS for x in (F.lit(name), F.lit(lo))])
+    # The share's window spans the aggregated rows: at most one per bucket, five in all.
+    total = Window.partitionBy()
+    return counts.select(
+        "bucket",
+        lower[F.col("bucket")].alias("lower_s"),
+        "rows",
+        (F.col("rows") / F.sum("rows").over(total)).alias("share"),
+    )

@@ -143,6 +143,11 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_arrival_audit(game_events_with_arrival(spark, data_dir))
 
 
+def arrival_delay_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late rows arrive: rows and share per delay bucket, for choosing delay and lateness."""
+    return lateness.arrival_delay_mix(game_events_with_arrival(spark, data_dir))
+
+
 def team_leaderboard_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled pane history of the team leaderboard, computed over the whole table."""
     panes = lateness.team_leaderboard_panes(game_events_with_arrival(spark, data_dir))
@@ -286,3 +291,32 @@ SELECT ws AS window_start, team, timing, fired_at,
        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_score
 FROM merged
 """
+
+TRIGGERED_TEAM_REPORT_LINES_SQL = f"""
+WITH panes AS ({TEAM_LEADERBOARD_PANES_SQL})
+SELECT '[' || strftime(window_start AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ') || '..'
+       || strftime((window_start + INTERVAL 1 MINUTE) AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ')
+       || ') : team: ' || coalesce(team, 'null')
+       || ' processing_time: '
+       || strftime(fired_at AT TIME ZONE 'America/Los_Angeles', '%Y-%m-%d %H:%M:%S.%g')
+       || ' timing: ' || timing
+       || ' total_score: ' || coalesce(CAST(total_score AS VARCHAR), 'null')
+       || ' window_start: '
+       || strftime(window_start AT TIME ZONE 'America/Los_Angeles', '%Y-%m-%d %H:%M:%S.%g')
+       AS line
+FROM panes
+"""
+
+ARRIVAL_DELAY_MIX_SQL = """
+WITH d AS (SELECT epoch_ms(arrival_ts) - epoch_ms(ts) AS ms FROM game_events),
+b AS (
+  SELECT CASE WHEN ms < 5000 THEN '0-5s' WHEN ms < 30000 THEN '5-30s'
+              WHEN ms < 55000 THEN '30-55s' WHEN ms < 1800000 THEN '55s-30m' ELSE '30m+' END AS bucket
+  FROM d
+)
+SELECT bucket,
+  CASE bucket WHEN '0-5s' THEN 0 WHEN '5-30s' THEN 5 WHEN '30-55s' THEN 30
+              WHEN '55s-30m' THEN 55 ELSE 1800 END AS lower_s,
+  count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM b GROUP BY bucket
+"""

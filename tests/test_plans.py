@@ -21,6 +21,8 @@ CASES = [
     (game.late_arrival_audit, game.LATE_ARRIVAL_AUDIT_SQL),
     (game.windowed_user_join_batch, game.WINDOWED_USER_JOIN_SQL),
     (game.team_leaderboard_panes, game.TEAM_LEADERBOARD_PANES_SQL),
+    (game.triggered_team_report_lines, game.TRIGGERED_TEAM_REPORT_LINES_SQL),
+    (game.arrival_delay_mix, game.ARRIVAL_DELAY_MIX_SQL),
     (spam.clean_team_scores_documented, spam.CLEAN_TEAM_SCORES_DOCUMENTED_SQL),
     (spam.clean_team_scores_as_written, spam.CLEAN_TEAM_SCORES_AS_WRITTEN_SQL),
     (spam.window_mean_user_total, spam.WINDOW_MEAN_USER_TOTAL_SQL),
