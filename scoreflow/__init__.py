@@ -13,3 +13,11 @@ allows.  Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python code that runs inside tasks (caller-written aggregates, flat maps, the pane emitter) is
+# pickled by value, so executors run it without scoreflow being installed on them.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

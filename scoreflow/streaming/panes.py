@@ -2,14 +2,17 @@
 
 Each row's pane (timing and fired_at) is a column expression of its window and arrival time
 (``scoreflow.operators.lateness.assign_panes``).  What Spark's built-in aggregation cannot do is
-emit a pane only once it is complete and in firing order per (window, team), so that part is a
-small stateful function run by ``applyInPandasWithState`` keyed by (window, team).
+emit a pane only once it is complete and in firing order per (window, team), with a running
+total, so that part is a small stateful function run by ``applyInPandasWithState``.
 
 The watermark is on ``arrival_ts``, one millisecond behind the latest arrival, and rows arrive
 in arrival order.  A pane firing at F is complete once the watermark reaches F: every row that
-belongs to it arrived at or before F.  State per key is the running total and the sums of panes
-not yet fired; an event-time timeout set to the next pending firing time emits panes for keys
-that receive no new rows, and the key's state is dropped once its lateness has expired.
+belongs to it arrived at or before F.  State is keyed by (team, hour of the window), so one call
+serves all windows of that hour; per window it holds the running total and the sums of panes not
+yet fired.  An event-time timeout set to the next pending firing time (or the next expiry)
+emits panes for keys that receive no new rows, and a window is dropped from the state once its
+lateness has expired.  Keys grow with the time span of the data, so the work spreads over as
+many tasks as there are team-hours.
 """
 
 from __future__ import annotations
@@ -32,50 +35,49 @@ from scoreflow.operators.lateness import (
     assign_panes,
 )
 
-PANE_STATE_SCHEMA = "total long, has_total boolean, pending string, close_ms long, expire_ms long"
+PANE_STATE_SCHEMA = "windows string"
 PANE_OUTPUT_SCHEMA = "window_ms long, team string, timing string, fired_ms long, total_score long"
+KEY_SPAN_MS = 3_600_000
 
 
 def _emit_panes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    window_ms, team = key
-    window_ms = int(window_ms)
-    if state.exists:
-        total, has_total, pending_json, close_ms, expire_ms = state.get
-        pending = {(t, int(f)): s for t, f, s in json.loads(pending_json)}
-    else:
-        total, has_total, pending, close_ms, expire_ms = None, False, {}, None, None
+    team = key[1]
+    # window_ms -> [total or None, close_ms, expire_ms, {"TIMING|fired_ms": pane sum or None}]
+    windows = json.loads(state.get[0]) if state.exists else {}
     for pdf in batches:
         if pdf.empty:
             continue
-        close_ms = int(pdf["close_ms"].iloc[0])
-        expire_ms = int(pdf["expire_ms"].iloc[0])
-        for timing, fired, score in zip(pdf["timing"], pdf["fired_ms"], pdf["score"]):
-            k = (timing, int(fired))
+        cols = zip(pdf["window_ms"], pdf["timing"], pdf["fired_ms"], pdf["score"],
+                   pdf["close_ms"], pdf["expire_ms"])
+        for window_ms, timing, fired, score, close_ms, expire_ms in cols:
+            entry = windows.setdefault(str(int(window_ms)), [None, int(close_ms), int(expire_ms), {}])
+            pending = entry[3]
             if timing != "LATE":
-                pending.setdefault(("ON_TIME", close_ms), None)
-            prev = pending.get(k)
+                pending.setdefault(f"ON_TIME|{int(close_ms)}", None)
+            k = f"{timing}|{int(fired)}"
             if score is not None and not pd.isna(score):
-                pending[k] = (prev or 0) + int(score)
+                pending[k] = (pending.get(k) or 0) + int(score)
             else:
-                pending.setdefault(k, prev)
+                pending.setdefault(k, None)
     watermark = state.getCurrentWatermarkMs()
-    ready = sorted(
-        (k for k in pending if k[1] <= watermark), key=lambda k: (k[1], TIMING_ORDER[k[0]])
-    )
     out = []
-    for k in ready:
-        s = pending.pop(k)
-        if s is not None:
-            total = (int(total) if has_total else 0) + int(s)
-            has_total = True
-        out.append((window_ms, team, k[0], k[1], int(total) if has_total else None))
-    if pending:
-        state.update((total if has_total else None, has_total,
-                      json.dumps([[t, f, s] for (t, f), s in pending.items()]), close_ms, expire_ms))
-        state.setTimeoutTimestamp(min(f for _, f in pending))
-    elif expire_ms is not None and watermark < expire_ms:
-        state.update((total if has_total else None, has_total, "[]", close_ms, expire_ms))
-        state.setTimeoutTimestamp(expire_ms)
+    for window_ms, entry in windows.items():
+        pending = entry[3]
+        ready = sorted(
+            (k.split("|") for k in pending if int(k.split("|")[1]) <= watermark),
+            key=lambda tf: (int(tf[1]), TIMING_ORDER[tf[0]]),
+        )
+        for timing, fired in ready:
+            s = pending.pop(f"{timing}|{fired}")
+            if s is not None:
+                entry[0] = (entry[0] or 0) + s
+            out.append((int(window_ms), team, timing, int(fired), entry[0]))
+    windows = {w: e for w, e in windows.items() if e[3] or watermark < e[2]}
+    if windows:
+        state.update((json.dumps(windows),))
+        state.setTimeoutTimestamp(min(
+            min(int(k.split("|")[1]) for k in e[3]) if e[3] else e[2] for e in windows.values()
+        ))
     else:
         state.remove()
     if out:
@@ -105,7 +107,9 @@ def team_leaderboard_panes_stream(
         F.unix_millis("expire_at").alias("expire_ms"),
         "arrival_ts",
     )
-    emitted = panes.groupBy("window_ms", "team").applyInPandasWithState(
+    emitted = panes.withColumn(
+        "key_hour", F.floor(F.col("window_ms") / F.lit(KEY_SPAN_MS)).cast("long")
+    ).groupBy("key_hour", "team").applyInPandasWithState(
         _emit_panes, PANE_OUTPUT_SCHEMA, PANE_STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout,
     )
