@@ -75,11 +75,10 @@ def merge_into_table(
 ) -> None:
     """Upsert ``updates`` into the Parquet table at ``table_path`` by ``keys``.
 
-    ``updates`` must hold ``partition_col``, and one row per key.  Only the partitions named in
-    ``updates`` are read and rewritten.
+    ``updates`` must hold ``partition_col`` and one row per key (as a stream's update mode
+    gives).  Only the partitions named in ``updates`` are read and rewritten.
     """
     spark = updates.sparkSession
-    updates = updates.dropDuplicates(list(keys))
     try:
         current = spark.read.parquet(table_path)
     except Exception:
@@ -122,8 +121,15 @@ def merge_sink(
     """Stream updates and upsert each micro-batch into a keyed table."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(partition_col, partition_expr)
-        merge_into_table(rows, table_path, keys, partition_col, f"{staging_root}/batch_id={batch_id}")
+        # The batch feeds several steps of the merge; persisting it runs the stream's
+        # aggregation once per micro-batch.
+        rows = batch.withColumn(partition_col, partition_expr).persist()
+        try:
+            merge_into_table(
+                rows, table_path, keys, partition_col, f"{staging_root}/batch_id={batch_id}"
+            )
+        finally:
+            rows.unpersist()
 
     writer = (
         df.writeStream.outputMode(output_mode)

@@ -172,8 +172,13 @@ def start_clean_team_scores(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         obs = Observation("flagged")
-        clean = spam.team_totals(spam.remove_flagged(batch, rule, flagged_metric=obs))
-        clean.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        # Window stats and the rows they join back to both read the batch: run it once.
+        batch = batch.persist()
+        try:
+            clean = spam.team_totals(spam.remove_flagged(batch, rule, flagged_metric=obs))
+            clean.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
         batch.sparkSession.createDataFrame([{"batch_id": batch_id, **obs.get}]).write.mode(
             "overwrite"
         ).json(f"{metrics_out}/batch_id={batch_id}")
