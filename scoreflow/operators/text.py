@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreflow.functions.text import code_points, letter_words, parse_int32, word_pair_fields
@@ -81,3 +81,57 @@ def parse_pairs_marked(lines: DataFrame, keep: Sequence[str] = ("file_path", "li
     return lines.select(*keep, parse_pair(F.col("line")).alias("p")).select(
         *keep, "p.ok", "p.key", "p.value"
     )
+
+
+def _checked(value: Column, ok: Column, what: str, dtype: str) -> Column:
+    """``value``, or an error naming the file and line when the line is not ok.
+
+    The check lives in an output column, so it runs on every row the job emits.
+    """
+    message = F.concat(
+        F.lit(f"bad {what} line at "), F.col("file_path"), F.lit(":"), F.col("line_no").cast("string")
+    )
+    return F.when(ok, value).otherwise(F.raise_error(message).cast(dtype))
+
+
+def ingest_pairs(
+    lines: DataFrame, on_error: str = "fail", keep: Sequence[str] = ("file_path", "line_no")
+) -> tuple[DataFrame, DataFrame]:
+    """(pairs, rejected) from pair lines.
+
+    ``on_error="fail"`` makes the job fail on the first bad line; ``"reject"`` returns bad
+    lines as a second table of (*keep, line) instead.
+    """
+    from scoreflow.functions.text import parse_pair
+
+    parsed = lines.select(*keep, "line", parse_pair(F.col("line")).alias("p"))
+    ok = F.col("p.ok")
+    if on_error == "fail":
+        pairs = parsed.select(*keep, _checked(F.col("p.key"), ok, "pair", "string").alias("key"),
+                              F.col("p.value").alias("value"))
+    elif on_error == "reject":
+        pairs = parsed.where(ok).select(*keep, "p.key", "p.value")
+    else:
+        raise ValueError("on_error must be 'fail' or 'reject'")
+    rejected = parsed.where(~ok).select(*keep, "line")
+    return pairs, rejected
+
+
+def ingest_ints(
+    lines: DataFrame, on_error: str = "fail", keep: Sequence[str] = ("file_path", "line_no")
+) -> tuple[DataFrame, DataFrame]:
+    """(numbers, rejected) from integer lines, with the same error policies as pairs."""
+    parsed = parse_numbers(lines, keep=(*keep, "line"))
+    if on_error == "fail":
+        n = _checked(F.col("n"), F.col("ok"), "integer", "int")
+        numbers = parsed.select(*keep, n.alias("n"))
+    elif on_error == "reject":
+        numbers = parsed.where("ok").select(*keep, "n")
+    else:
+        raise ValueError("on_error must be 'fail' or 'reject'")
+    return numbers, parsed.where("NOT ok").select(*keep, "line")
+
+
+def drop_keys(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Only the values of keyed records, repeats kept."""
+    return df.select(value_col)

@@ -76,3 +76,45 @@ def test_flat_map_with_setup_and_flush(spark):
     out = custom.flat_map_rows(df, words, "tag string, value string", setup, flush).collect()
     assert bag(r for r in out if r["tag"] == "word") == bag([("word", "x"), ("word", "y"), ("word", "z")])
     assert sum(int(r["value"]) for r in out if r["tag"] == "count") == 3
+
+
+def test_ingest_error_policies(spark):
+    import pytest
+
+    from scoreflow.operators.text import drop_keys, ingest_ints, ingest_pairs
+
+    lines = spark.createDataFrame(
+        [("p/f", 1, "a,1"), ("p/f", 2, "bad"), ("p/f", 3, "b,,c")], "file_path string, line_no long, line string"
+    )
+    pairs, rejected = ingest_pairs(lines, "reject")
+    assert bag(pairs.select("key", "value").collect()) == bag([("a", "1"), ("b", "")])
+    assert bag(rejected.collect()) == bag([("p/f", 2, "bad")])
+    assert bag(drop_keys(pairs).collect()) == bag([("1",), ("",)])
+    with pytest.raises(Exception, match="bad pair line at p/f:2"):
+        ingest_pairs(lines, "fail")[0].collect()
+    nums = spark.createDataFrame([("n/f", 1, "7"), ("n/f", 2, "7.5")], "file_path string, line_no long, line string")
+    good, bad = ingest_ints(nums, "reject")
+    assert [r["n"] for r in good.collect()] == [7] and bad.count() == 1
+    with pytest.raises(Exception, match="bad integer line at n/f:2"):
+        ingest_ints(nums, "fail")[0].collect()
+
+
+def test_stream_stream_window_join(spark, scratch):
+    from scoreflow.streaming.jobs import windowed_join_streams
+
+    def land_side(name, rows):
+        for i, (s, x) in enumerate(rows):
+            spark.createDataFrame([("u", "t", s, ts(x), ts(x))],
+                                  "user_name string, team string, score int, ts timestamp, "
+                                  "arrival_ts timestamp").coalesce(1).write.parquet(
+                f"{scratch}/{name}/b-{i:03d}")
+        return read_event_stream(spark, f"{scratch}/{name}", 1)
+
+    left = land_side("l", [(1, 1), (2, 19), (3, 20)])
+    right = land_side("r", [(7, 5), (8, 40)])
+    q = (windowed_join_streams(left, right).writeStream.format("parquet")
+         .option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out").collect()
+    assert bag(got) == bag([(ts(0), "u", 1, 7), (ts(0), "u", 2, 7)])
