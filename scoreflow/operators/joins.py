@@ -1,11 +1,13 @@
 """Equi-joins: key/value pairs, topic bodies against files, and same-window event pairs.
 
 Left pair files are skewed: a few hot accounts hold a large share of the lines.  ``join_pairs``
-therefore salts hot keys explicitly: keys holding more than ``hot_fraction`` of the left rows
-(so at most ``1 / hot_fraction`` keys, a proven bound, which is what lets that list be broadcast)
-are spread over ``salt_buckets`` sub-keys on the left, and the matching right rows are copied once
-per sub-key.  Every other key joins unchanged.  Adaptive skew-join splitting stays on as a second
-line of defence.
+therefore salts hot keys explicitly.  A key is hot when it holds more than ``hot_fraction`` of
+the left rows and more than ``rows_per_task`` rows, so there are at most ``1 / hot_fraction``
+hot keys, a proven bound, which is what lets their list be broadcast.  Each hot key is spread
+over ``ceil(rows / rows_per_task)`` sub-keys on the left (capped at ``max_salt``), and its right
+rows are copied once per sub-key.  A key holding a third of all rows is thus split into tasks
+of about ``rows_per_task`` rows each.  Every other key joins unchanged, and adaptive skew-join
+splitting stays on as a second line of defence.
 """
 
 from __future__ import annotations
@@ -27,11 +29,20 @@ def parsed_pairs(lines: DataFrame, line_col: str = "line", keep: Sequence[str] =
     return p.where(F.col("p.ok")).select(*keep, "p.key", "p.value")
 
 
-def hot_keys(df: DataFrame, key: str, hot_fraction: float) -> DataFrame:
-    """Keys holding more than ``hot_fraction`` of the rows: at most 1 / hot_fraction of them."""
+def hot_keys(
+    df: DataFrame, key: str, hot_fraction: float, rows_per_task: int, max_salt: int
+) -> DataFrame:
+    """(key, _salts) for keys above both thresholds, with their number of sub-keys.
+
+    At most ``1 / hot_fraction`` keys qualify, whatever the data size.
+    """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.select(F.sum("_rows")).scalar()
-    return counts.where(F.col("_rows") > total * F.lit(hot_fraction)).select(key)
+    hot = counts.where(
+        (F.col("_rows") > total * F.lit(hot_fraction)) & (F.col("_rows") > F.lit(rows_per_task))
+    )
+    salts = F.least(F.ceil(F.col("_rows") / F.lit(rows_per_task)), F.lit(max_salt)).cast("int")
+    return hot.select(key, salts.alias("_salts"))
 
 
 def skewed_inner_join(
@@ -40,25 +51,29 @@ def skewed_inner_join(
     key: str,
     salt_cols: Sequence[str],
     hot_fraction: float = 0.001,
-    salt_buckets: int = 32,
+    rows_per_task: int = 2_000_000,
+    max_salt: int = 4096,
 ) -> DataFrame:
-    """Inner join on ``key`` with hot left keys split over ``salt_buckets`` sub-keys.
+    """Inner join on ``key`` with hot left keys split into sub-keys of ``rows_per_task`` rows.
 
-    ``salt_cols`` identify a left row (e.g. file and line number), so the salt is a pure
+    ``salt_cols`` identify a left row (e.g. file and line number), so the sub-key is a pure
     function of the row and a retried task sends every row to the same sub-key again.
     """
-    hot = F.broadcast(hot_keys(left, key, hot_fraction).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys(left, key, hot_fraction, rows_per_task, max_salt))
     salted_left = left.join(hot, key, "left").withColumn(
         "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets))).otherwise(0),
-    ).drop("_hot")
+        F.when(
+            F.col("_salts").isNotNull(),
+            F.pmod(F.xxhash64(*salt_cols), F.col("_salts")).cast("int"),
+        ).otherwise(F.lit(0)),
+    ).drop("_salts")
     spread = F.when(
-        F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+        F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)
     ).otherwise(F.array(F.lit(0)))
     salted_right = (
         right.join(hot, key, "left")
         .withColumn("_salt", F.explode(spread))
-        .drop("_hot")
+        .drop("_salts")
     )
     return salted_left.join(salted_right, [key, "_salt"], "inner").drop("_salt")
 
@@ -68,13 +83,14 @@ def join_pairs(
     right: DataFrame,
     salt_cols: Sequence[str] | None = None,
     hot_fraction: float = 0.001,
-    salt_buckets: int = 32,
+    rows_per_task: int = 2_000_000,
+    max_salt: int = 4096,
 ) -> DataFrame:
     """Inner equi-join of parsed pairs: (key, left_value, right_value), m x n rows per key."""
     lhs = left.withColumnRenamed("value", "left_value")
     rhs = right.select("key", F.col("value").alias("right_value"))
     if salt_cols:
-        joined = skewed_inner_join(lhs, rhs, "key", salt_cols, hot_fraction, salt_buckets)
+        joined = skewed_inner_join(lhs, rhs, "key", salt_cols, hot_fraction, rows_per_task, max_salt)
     else:
         joined = lhs.join(rhs, "key", "inner")
     return joined.select("key", "left_value", "right_value")

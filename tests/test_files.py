@@ -42,7 +42,7 @@ def test_join_pairs_plain_and_salted(left, right):
     want = bag([("a", "1", "x"), ("a", "1", "y"), ("a", "2", "x"), ("a", "2", "y"), ("b", "3", "z")])
     assert bag(joins.join_pairs(left, right).collect()) == want
     salted = joins.join_pairs(left, right, salt_cols=("file_path", "line_no"), hot_fraction=0.3,
-                              salt_buckets=4)
+                              rows_per_task=1)
     assert bag(salted.collect()) == want
 
 
@@ -52,8 +52,11 @@ def test_salted_join_on_hot_key_matches_plain_join(spark):
     lhs = joins.parsed_pairs(lines(spark, "l/", vals), keep=("file_path", "line_no"))
     rhs = joins.parsed_pairs(lines(spark, "r/", ["hot,A", "hot,B"] + [f"k{i},r" for i in range(0, 300, 3)]))
     plain = joins.join_pairs(lhs, rhs)
-    salted = joins.join_pairs(lhs, rhs, salt_cols=("file_path", "line_no"), salt_buckets=8)
+    salted = joins.join_pairs(lhs, rhs, salt_cols=("file_path", "line_no"), rows_per_task=300)
     assert bag(salted.collect()) == bag(plain.collect())
+    # The hot key is split into ceil(2000 / 300) = 7 sub-keys; the others stay whole.
+    hot = joins.hot_keys(lhs, "key", 0.001, 300, 4096).collect()
+    assert [(r["key"], r["_salts"]) for r in hot] == [("hot", 7)]
     counts = joins.joined_pair_counts(lhs, rhs)
     assert counts.agg(F.sum("joined_rows")).first()[0] == plain.count() == 4100
 
