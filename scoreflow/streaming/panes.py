@@ -1,18 +1,23 @@
 """Labelled leaderboard panes over a stream (EARLY, ON_TIME, LATE with firing times).
 
 Each row's pane (timing and fired_at) is a column expression of its window and arrival time
-(``scoreflow.operators.lateness.assign_panes``).  What Spark's built-in aggregation cannot do is
-emit a pane only once it is complete and in firing order per (window, team), with a running
-total, so that part is a small stateful function run by ``applyInPandasWithState``.
-
-The watermark is on ``arrival_ts``, one millisecond behind the latest arrival, and rows arrive
-in arrival order.  A pane firing at F is complete once the watermark reaches F: every row that
-belongs to it arrived at or before F.  State is keyed by (team, hour of the window), so one call
-serves all windows of that hour; per window it holds the running total and the sums of panes not
-yet fired.  An event-time timeout set to the next pending firing time (or the next expiry)
-emits panes for keys that receive no new rows, and a window is dropped from the state once its
-lateness has expired.  Keys grow with the time span of the data, so the work spreads over as
-many tasks as there are team-hours.
+(``scoreflow.operators.lateness.assign_panes``).  The job then runs in two chained stateful
+stages:
+
+1. Pane sums.  A built-in streaming aggregation by (window, team, timing, fired_at) in append
+   mode emits each pane's sum exactly once, when it is complete.  Every row before close also
+   stands for its window's ON_TIME pane (with no score), so that pane always exists.  The
+   watermark is on ``fired_at`` and lags it by the window size plus the delay: no pane fires
+   later than that after the rows that form it arrive, and rows arrive in arrival order, so a
+   pane is emitted only once every row that belongs to it has been counted, and no counted row
+   is ever late.  The aggregation combines rows map-side, so a busy team costs a hash-table
+   update per row, never Python.
+2. Running totals.  ``transformWithStateInPandas`` receives only the completed panes (a few
+   per window and team), adds their sums in firing order to the running totals kept in state,
+   and emits each pane with its running total.  State is keyed by (team, hour of the window)
+   and holds the totals of that hour's open windows, so each micro-batch makes one call per
+   team-hour rather than one per window.  An event-time timer at each window's expiry drops
+   its total.
 """
 
 from __future__ import annotations
@@ -21,10 +26,12 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
+from scoreflow.functions.time import duration_micros
 from scoreflow.operators.lateness import (
     ALLOWED_LATENESS,
     CLOSE_DELAY,
@@ -35,56 +42,86 @@ from scoreflow.operators.lateness import (
     assign_panes,
 )
 
-PANE_STATE_SCHEMA = "windows string"
-PANE_OUTPUT_SCHEMA = "window_ms long, team string, timing string, fired_ms long, total_score long"
+PANE_OUTPUT_SCHEMA = (
+    "window_start timestamp, team string, timing string, fired_at timestamp, total_score long"
+)
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def pane_sums_stream(
+    events: DataFrame,
+    size: str = TEAM_WINDOW,
+    delay: str = CLOSE_DELAY,
+    lateness: str = ALLOWED_LATENESS,
+    early: str = EARLY_EVERY,
+    late: str = LATE_EVERY,
+) -> DataFrame:
+    """(window_start, team, timing, fired_at, pane_sum), each pane once when complete."""
+    panes = assign_panes(events, size, delay, lateness, early, late)
+    own = F.struct(F.col("timing").alias("timing"), F.col("fired_at").alias("fired_at"),
+                   F.col("score").cast("long").alias("score"))
+    on_time = F.struct(F.lit("ON_TIME").alias("timing"), F.col("close_at").alias("fired_at"),
+                       F.lit(None).cast("long").alias("score"))
+    tagged = panes.select(
+        "window_start", "team",
+        F.explode(
+            F.when(F.col("timing") == "EARLY", F.array(own, on_time)).otherwise(F.array(own))
+        ).alias("p"),
+    ).select("window_start", "team", "p.timing", "p.fired_at", "p.score")
+    lag_ms = (duration_micros(size) + duration_micros(delay)) // 1000 + 1
+    return (
+        tagged.withWatermark("fired_at", f"{lag_ms} milliseconds")
+        .groupBy("window_start", "team", "timing", "fired_at")
+        .agg(F.sum("score").alias("pane_sum"))
+    )
+
+
 KEY_SPAN_MS = 3_600_000
 
 
-def _emit_panes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    team = key[1]
-    # window_ms -> [total or None, close_ms, expire_ms, {"TIMING|fired_ms": pane sum or None}]
-    windows = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        cols = zip(pdf["window_ms"], pdf["timing"], pdf["fired_ms"], pdf["score"],
-                   pdf["close_ms"], pdf["expire_ms"])
-        for window_ms, timing, fired, score, close_ms, expire_ms in cols:
-            entry = windows.setdefault(str(int(window_ms)), [None, int(close_ms), int(expire_ms), {}])
-            pending = entry[3]
-            if timing != "LATE":
-                pending.setdefault(f"ON_TIME|{int(close_ms)}", None)
-            k = f"{timing}|{int(fired)}"
-            if score is not None and not pd.isna(score):
-                pending[k] = (pending.get(k) or 0) + int(score)
-            else:
-                pending.setdefault(k, None)
-    watermark = state.getCurrentWatermarkMs()
-    out = []
-    for window_ms, entry in windows.items():
-        pending = entry[3]
-        ready = sorted(
-            (k.split("|") for k in pending if int(k.split("|")[1]) <= watermark),
-            key=lambda tf: (int(tf[1]), TIMING_ORDER[tf[0]]),
+class RunningPaneTotals(StatefulProcessor):
+    """Per (team, hour): add completed pane sums in firing order to each window's total."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        # window_ms -> [running total or None, expire_ms], as JSON.
+        self.totals = handle.getValueState("totals", StructType([StructField("j", StringType())]))
+
+    def _load(self) -> dict:
+        return json.loads(self.totals.get()[0]) if self.totals.exists() else {}
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        totals = self._load()
+        panes = pd.concat(list(rows), ignore_index=True)
+        panes = panes.assign(_order=panes["timing"].map(TIMING_ORDER)).sort_values(
+            ["window_ms", "fired_at", "_order"]
         )
-        for timing, fired in ready:
-            s = pending.pop(f"{timing}|{fired}")
-            if s is not None:
-                entry[0] = (entry[0] or 0) + s
-            out.append((int(window_ms), team, timing, int(fired), entry[0]))
-    windows = {w: e for w, e in windows.items() if e[3] or watermark < e[2]}
-    if windows:
-        state.update((json.dumps(windows),))
-        state.setTimeoutTimestamp(min(
-            min(int(k.split("|")[1]) for k in e[3]) if e[3] else e[2] for e in windows.values()
-        ))
-    else:
-        state.remove()
-    if out:
+        out = []
+        for r in panes.itertuples(index=False):
+            w = str(int(r.window_ms))
+            if w not in totals:
+                totals[w] = [None, int(r.expire_ms)]
+                self.handle.registerTimer(int(r.expire_ms))
+            if r.pane_sum is not None and not pd.isna(r.pane_sum):
+                totals[w][0] = (totals[w][0] or 0) + int(r.pane_sum)
+            out.append((r.window_start, r.team, r.timing, r.fired_at, totals[w][0]))
+        self.totals.update((json.dumps(totals),))
         yield pd.DataFrame.from_records(
-            out, columns=["window_ms", "team", "timing", "fired_ms", "total_score"]
+            out, columns=["window_start", "team", "timing", "fired_at", "total_score"]
         ).astype({"total_score": "Int64"})
 
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        expired = expiredTimerInfo.getExpiryTimeInMs()
+        totals = {w: v for w, v in self._load().items() if v[1] > expired}
+        if totals:
+            self.totals.update((json.dumps(totals),))
+        else:
+            self.totals.clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass
+
 
 def team_leaderboard_panes_stream(
     events: DataFrame,
@@ -94,29 +131,54 @@ def team_leaderboard_panes_stream(
     early: str = EARLY_EVERY,
     late: str = LATE_EVERY,
 ) -> DataFrame:
-    """Pane history per (window_start, team), each pane emitted once when complete.  Append mode."""
-    panes = assign_panes(
-        events.withWatermark("arrival_ts", "1 millisecond"), size, delay, lateness, early, late
-    ).select(
+    """Pane history per (window_start, team) with running totals.  Append mode.
+
+    Needs the RocksDB state store (``ROCKSDB_CONF``), as ``start_team_leaderboard_panes`` sets.
+    """
+    expiry_ms = (duration_micros(size) + duration_micros(delay) + duration_micros(lateness)) // 1000
+    sums = pane_sums_stream(events, size, delay, lateness, early, late).select(
+        "*",
         F.unix_millis("window_start").alias("window_ms"),
-        "team",
-        "timing",
-        F.unix_millis("fired_at").alias("fired_ms"),
-        "score",
-        F.unix_millis("close_at").alias("close_ms"),
-        F.unix_millis("expire_at").alias("expire_ms"),
-        "arrival_ts",
-    )
-    emitted = panes.withColumn(
-        "key_hour", F.floor(F.col("window_ms") / F.lit(KEY_SPAN_MS)).cast("long")
-    ).groupBy("key_hour", "team").applyInPandasWithState(
-        _emit_panes, PANE_OUTPUT_SCHEMA, PANE_STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout,
+        (F.unix_millis("window_start") + F.lit(expiry_ms)).alias("expire_ms"),
+        F.floor(F.unix_millis("window_start") / F.lit(KEY_SPAN_MS)).cast("long").alias("key_hour"),
     )
-    return emitted.select(
-        F.timestamp_millis("window_ms").alias("window_start"),
-        "team",
-        "timing",
-        F.timestamp_millis("fired_ms").alias("fired_at"),
-        "total_score",
+    return sums.groupBy("team", "key_hour").transformWithStateInPandas(
+        RunningPaneTotals(), PANE_OUTPUT_SCHEMA, "Append", "EventTime"
     )
+
+
+ROCKSDB_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    # Commit each micro-batch's changes instead of uploading state snapshots every batch.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def start_team_leaderboard_panes(
+    events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, **params
+) -> StreamingQuery:
+    """Append labelled panes to Parquet files (exactly-once file sink).
+
+    The query runs on the RocksDB state store, which its stateful processor needs.  A query
+    takes a copy of the session's settings when it starts, so the session's own settings are
+    put back right after.  A query restarted from a checkpoint keeps the store it first used.
+    """
+    spark: SparkSession = events.sparkSession
+    saved = {k: spark.conf.get(k, None) for k in ROCKSDB_CONF}
+    for k, v in ROCKSDB_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        writer = (
+            team_leaderboard_panes_stream(events, **params)
+            .writeStream.outputMode("append").format("parquet")
+            .option("path", out).option("checkpointLocation", checkpoint)
+        )
+        if trigger:
+            writer = writer.trigger(**trigger)
+        return writer.start()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -8,7 +8,7 @@ from scoreflow.operators.joins import windowed_join
 from scoreflow.sinks.tables import latest_per_key
 from scoreflow.sources.streams import read_event_stream
 from scoreflow.streaming import jobs
-from scoreflow.streaming.panes import team_leaderboard_panes_stream
+from scoreflow.streaming.panes import start_team_leaderboard_panes
 from tests.conftest import bag, ts
 
 DDL = "user_name string, team string, score int, ts timestamp, arrival_ts timestamp"
@@ -98,9 +98,8 @@ def test_panes_stream_matches_batch_form(spark, scratch):
     for i, (t, s, x, a) in enumerate(LATE_ROWS):
         land(spark, landing, i, [("u", t, s, x, a)])
     end_marker(spark, landing, 1900)
-    panes = team_leaderboard_panes_stream(read_event_stream(spark, landing, 1))
-    run(panes.writeStream.format("parquet").option("path", f"{scratch}/out")
-        .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    run(start_team_leaderboard_panes(read_event_stream(spark, landing, 1), f"{scratch}/out",
+                                     f"{scratch}/ck", ONCE))
     got = spark.read.parquet(f"{scratch}/out").collect()
     batch = spark.createDataFrame([("u", t, s, ts(x), ts(a)) for t, s, x, a in LATE_ROWS], DDL)
     want = lateness.team_leaderboard_panes(batch).drop("window_end").collect()
