@@ -54,6 +54,10 @@ class Aggregator:
             acc = self.add(acc, v)
         return acc
 
+    # Optional vectorised partials: given a batch with the key columns and the value column,
+    # return one row per key with the accumulator fields (named as in accumulator_schema).
+    add_frame = None
+
 
 def _fields(ddl: str) -> StructType:
     dt = _parse_datatype_string(ddl)
@@ -86,6 +90,12 @@ def combine(
         return pd.DataFrame.from_records(rows, columns=keys + acc_names)
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if agg.add_frame is not None:
+            # One vectorised partial per batch; the merge phase combines a key's partials.
+            for pdf in batches:
+                if not pdf.empty:
+                    yield agg.add_frame(pdf, keys, value_col)[keys + acc_names]
+            return
         accs: dict = {}
         for pdf in batches:
             if pdf.empty:
@@ -120,6 +130,10 @@ def combine(
     )
 
 
+# NumPy ufuncs whose reduce has a vectorised pandas group-by equivalent.
+_GROUPED_REDUCERS = {np.maximum: "max", np.minimum: "min", np.add: "sum"}
+
+
 class _Reduce(Aggregator):
     """Aggregator built from an associative binary function; nulls are skipped."""
 
@@ -127,6 +141,15 @@ class _Reduce(Aggregator):
         self.fn = fn
         self.accumulator_schema = f"has boolean, value {value_type}"
         self.result_type = value_type
+        if fn in _GROUPED_REDUCERS:
+            self.add_frame = self._add_frame
+
+    def _add_frame(self, pdf: pd.DataFrame, keys: list, value_col: str) -> pd.DataFrame:
+        vals = pdf.dropna(subset=[value_col])
+        out = vals.groupby(keys, dropna=False, sort=False)[value_col].agg(
+            _GROUPED_REDUCERS[self.fn]
+        ).reset_index()
+        return out.rename(columns={value_col: "value"}).assign(has=True)
 
     def create(self) -> tuple:
         return (False, None)
@@ -235,6 +258,11 @@ class MeanOfInts(Aggregator):
         vals = pd.Series(values).dropna()
         return (acc[0] + int(vals.astype("int64").sum()), acc[1] + int(len(vals)))
 
+    def add_frame(self, pdf: pd.DataFrame, keys: list, value_col: str) -> pd.DataFrame:
+        vals = pdf.dropna(subset=[value_col]).astype({value_col: "int64"})
+        g = vals.groupby(keys, dropna=False, sort=False)[value_col]
+        return g.agg(sum="sum", count="count").reset_index()
+
     def merge(self, accs: Iterable[tuple]) -> tuple:
         s = c = 0
         for a in accs:

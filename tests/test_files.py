@@ -145,3 +145,36 @@ def test_map_and_flat_map_rows(spark):
 
     out = custom.flat_map_rows(df, split_words, "tag string, value string").collect()
     assert bag(out) == bag([("word", "a"), ("word", "b"), ("word", "c")])
+
+
+class _SpreadAgg(custom.Aggregator):
+    """A caller aggregate with only the four parts: (min, max) -> max - min."""
+
+    accumulator_schema = "lo long, hi long"
+    result_type = "long"
+
+    def create(self):
+        return (None, None)
+
+    def add(self, acc, value):
+        if value is None or value != value:
+            return acc
+        v = int(value)
+        return (v if acc[0] is None else min(acc[0], v), v if acc[1] is None else max(acc[1], v))
+
+    def merge(self, accs):
+        out = (None, None)
+        for lo, hi in accs:
+            if lo is not None and not (isinstance(lo, float) and lo != lo):
+                out = self.add(self.add(out, lo), hi)
+        return out
+
+    def extract(self, acc):
+        return None if acc[0] is None else acc[1] - acc[0]
+
+
+def test_caller_aggregate_with_only_basic_parts(spark):
+    rows = [("a", 1), ("a", 9), ("b", 4), ("a", None), ("c", None)] * 3
+    df = spark.createDataFrame(rows, "key string, n int").repartition(4)
+    got = custom.combine(df, ["key"], "n", _SpreadAgg(), "spread").collect()
+    assert bag(got) == bag([("a", 8), ("b", 0), ("c", None)])
