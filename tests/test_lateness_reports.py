@@ -108,3 +108,29 @@ def test_triggered_line(spark):
         "[2024-01-01T00:00:00.000Z..2024-01-01T00:01:00.000Z) : team: red processing_time: "
         "2023-12-31 16:01:05.000 timing: ON_TIME total_score: 10 window_start: 2023-12-31 16:00:00.000"
     )
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_reports_do_not_depend_on_session_zone(spark, zone):
+    from pyspark.sql import functions as F
+
+    from scoreflow.operators.scores import windowed_team_scores
+
+    ev = spark.createDataFrame([("u", "red", 23, ts(59.5)), ("u", "red", 7, ts(60))],
+                               "user_name string, team string, score int, ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        totals = windowed_team_scores(ev)
+        line = totals.select(reports.team_window_line(
+            F.col("window_start"), F.col("window_start") + F.expr("INTERVAL 1 MINUTE"),
+            F.col("team"), F.col("total_score"), zone,
+        ).alias("l")).orderBy("l").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r["l"] for r in line] == [
+        "[2024-01-01T00:00:00.000Z..2024-01-01T00:01:00.000Z) : team: red total_score:23 "
+        "window_start:2023-12-31 16:00:00.000",
+        "[2024-01-01T00:01:00.000Z..2024-01-01T00:02:00.000Z) : team: red total_score:7 "
+        "window_start:2023-12-31 16:01:00.000",
+    ]
