@@ -56,6 +56,23 @@ def joined_line(key: Column, left: Column, right: Column) -> Column:
     )
 
 
+def keyed_score_line(key: Column, score: Column) -> Column:
+    """'key:KEY   value:SCORE'."""
+    return F.concat(F.lit("key:"), text(key), F.lit("   value:"), text(score))
+
+
+def triggered_user_line(
+    name: Column, processing_time: Column, total: Column, session_zone: str
+) -> Column:
+    """'user: NAME processing_time: T total_score:N' with T in US Pacific time."""
+    return F.concat(
+        F.lit("user: "), text(name),
+        F.lit(" processing_time: "),
+        text(format_in_zone(processing_time, REPORT_TIME_ZONE, LOCAL_TIME_FORMAT, session_zone)),
+        F.lit(" total_score:"), text(total),
+    )
+
+
 def mean_line(mean: Column) -> Column:
     """'sum=MEAN' (the label says sum; the value is the mean)."""
     return F.concat(F.lit("sum="), text(mean))

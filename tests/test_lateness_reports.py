@@ -134,3 +134,22 @@ def test_reports_do_not_depend_on_session_zone(spark, zone):
         "[2024-01-01T00:01:00.000Z..2024-01-01T00:02:00.000Z) : team: red total_score:7 "
         "window_start:2023-12-31 16:01:00.000",
     ]
+
+
+def test_keyed_and_triggered_user_lines(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("a", 8, ts(65))], "k string, n long, t timestamp")
+    row = df.select(
+        reports.keyed_score_line(F.col("k"), F.col("n")),
+        reports.triggered_user_line(F.col("k"), F.col("t"), F.col("n"), "UTC"),
+    ).first()
+    assert list(row) == ["key:a   value:8", "user: a processing_time: 2023-12-31 16:01:05.000 total_score:8"]
+
+
+def test_tokenize_rows(spark):
+    from scoreflow.operators.text import tokenize
+
+    df = spark.createDataFrame([(1, "it's 42go Café 你好,Hi"), (2, None), (3, "")], "id int, t string")
+    got = [(r["id"], r["word"]) for r in tokenize(df, "t", keep=("id",)).collect()]
+    assert got == [(1, "it"), (1, "s"), (1, "go"), (1, "Café"), (1, "你好"), (1, "Hi")]
