@@ -29,7 +29,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from scoreflow.operators.scores import SCORE_WINDOW, user_team_window_totals
+from scoreflow.operators.scores import SCORE_WINDOW, user_team_window_totals, with_window
 
 SPAM_WEIGHT = 2.5
 
@@ -233,8 +233,6 @@ def exclude_flagged_events(
     weight: float = SPAM_WEIGHT,
 ) -> DataFrame:
     """Input events, repeats kept, minus those of users flagged in the event's window."""
-    from scoreflow.operators.scores import with_window
-
     flagged = flagged_users(events, rule, size, weight)
     windowed = with_window(events, size).drop("window_end")
     kept = exclude_keys(windowed, flagged, ["window_start", "user_name"])

@@ -8,7 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreflow.functions.text import code_points, letter_words, parse_int32, word_pair_fields
+from scoreflow.functions.text import (
+    code_points,
+    letter_words,
+    parse_int32,
+    parse_pair,
+    word_pair_fields,
+)
 
 SHORT_WORD_MAX = 5
 MARKER_PREFIX = "MARKER"
@@ -76,8 +82,6 @@ def parse_numbers(lines: DataFrame, line_col: str = "line", keep: Sequence[str]
 
 def parse_pairs_marked(lines: DataFrame, keep: Sequence[str] = ("file_path", "line_no")) -> DataFrame:
     """Every pair line with ok, key and value (key and value null for bad lines)."""
-    from scoreflow.functions.text import parse_pair
-
     return lines.select(*keep, parse_pair(F.col("line")).alias("p")).select(
         *keep, "p.ok", "p.key", "p.value"
     )
@@ -102,8 +106,6 @@ def ingest_pairs(
     ``on_error="fail"`` makes the job fail on the first bad line; ``"reject"`` returns bad
     lines as a second table of (*keep, line) instead.
     """
-    from scoreflow.functions.text import parse_pair
-
     parsed = lines.select(*keep, "line", parse_pair(F.col("line")).alias("p"))
     ok = F.col("p.ok")
     if on_error == "fail":

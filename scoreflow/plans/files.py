@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreflow.functions import reports
-from scoreflow.functions.text import parse_pair
+from scoreflow.functions.text import parse_int32, parse_pair
 from scoreflow.operators import aggregates, custom, joins, text
 from scoreflow.plans.common import materialize, output_dir, result_with_lines, save_metrics
 from scoreflow.sinks.text import write_lines, write_lines_partitioned
@@ -117,8 +117,6 @@ def joined_pair_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _int_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    from scoreflow.functions.text import parse_int32
-
     p = left_pairs(spark, data_dir)
     return p.select("key", parse_int32(F.col("value")).alias("n")).where(F.col("n").isNotNull())
 

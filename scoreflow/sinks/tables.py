@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -81,8 +82,8 @@ def merge_into_table(
     spark = updates.sparkSession
     try:
         current = spark.read.parquet(table_path)
-    except Exception:
-        current = None
+    except AnalysisException:
+        current = None  # the first batch creates the table
     if current is None:
         merged = updates
     else:
