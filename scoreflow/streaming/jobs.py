@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scoreflow.functions.time import duration_micros, tumbling_window
 from scoreflow.operators import aggregates, joins, spam
 from scoreflow.operators.lateness import counted_rows
-from scoreflow.sinks.tables import merge_sink, update_log_sink
+from scoreflow.sinks.tables import hash_bucket, merge_sink, update_log_sink
 from scoreflow.sources.topics import decode_records
 
 SCORE_WINDOW = "1 minute"
@@ -140,8 +140,6 @@ def start_user_leaderboard_merge(
 
     The table is partitioned by a hash bucket of the user name.
     """
-    from scoreflow.sinks.tables import hash_bucket
-
     return merge_sink(
         user_leaderboard_stream(events), table_path, ["user_name"],
         hash_bucket(["user_name"], buckets), "user_bucket", checkpoint, staging_root,
