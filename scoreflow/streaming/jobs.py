@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoreflow.functions.time import duration_micros, tumbling_window
 from scoreflow.operators import aggregates, joins, spam
-from scoreflow.operators.lateness import counted_rows
+from scoreflow.operators.lateness import counted_rows, late_arrival_audit
 from scoreflow.sinks.tables import hash_bucket, merge_sink, update_log_sink
 from scoreflow.sources.topics import decode_records
 
@@ -239,6 +239,35 @@ def start_windowed_user_join(
     return _writer(joined, checkpoint, "append", trigger).foreachBatch(per_batch).start()
 
 
+# ---- late-arrival audit ----------------------------------------------------------------------
+
+def start_late_arrival_audit(
+    events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, **params
+) -> StreamingQuery:
+    """Count on-time, late and too-late rows per (window, team) as they arrive.
+
+    The counts add up across micro-batches, so the job keeps no state: each micro-batch writes
+    its own partial counts to ``out/batch_id=N`` (overwritten on a retry) and
+    ``late_arrival_audit_report`` sums them.  No watermark is involved, so rows too late for any
+    leaderboard are still counted.
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        late_arrival_audit(batch, **params).write.mode("overwrite").parquet(
+            f"{out}/batch_id={batch_id}"
+        )
+
+    return _writer(events, checkpoint, "append", trigger).foreachBatch(per_batch).start()
+
+
+def late_arrival_audit_report(spark: SparkSession, out: str) -> DataFrame:
+    """The audit so far: partial counts of every micro-batch summed per (window, team)."""
+    parts = spark.read.parquet(out)
+    return parts.groupBy("window_start", "team").agg(
+        *[F.sum(c).alias(c) for c in ("on_time_rows", "late_rows", "dropped_rows")]
+    )
+
+
 # ---- ingest ----------------------------------------------------------------------------------
 
 def start_event_ingest(

@@ -172,3 +172,15 @@ def test_user_leaderboard_merge_table(spark, scratch, buckets):
                                           f"{scratch}/ck", f"{scratch}/st", buckets, ONCE))
     got = spark.read.parquet(f"{scratch}/t").select("user_name", "total_score").collect()
     assert bag(got) == bag([("a", 6), (None, 3), ("c", 1)])
+
+
+def test_late_arrival_audit_stream_equals_batch(spark, scratch):
+    landing = f"{scratch}/in"
+    for i, (t, s, x, a) in enumerate(LATE_ROWS):
+        land(spark, landing, i, [("u", t, s, x, a)])
+    run(jobs.start_late_arrival_audit(read_event_stream(spark, landing, 3), f"{scratch}/out",
+                                      f"{scratch}/ck", ONCE))
+    got = jobs.late_arrival_audit_report(spark, f"{scratch}/out").collect()
+    batch = spark.createDataFrame([("u", t, s, ts(x), ts(a)) for t, s, x, a in LATE_ROWS], DDL)
+    assert bag(got) == bag(lateness.late_arrival_audit(batch).collect())
+    assert bag(got) == bag([(ts(0), "blue", 1, 0, 0), (ts(0), "red", 3, 2, 1), (ts(0), "green", 0, 1, 0)])
