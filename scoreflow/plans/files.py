@@ -145,14 +145,17 @@ def numbers_parse_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def numbers_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact 64-bit sum of the valid integer lines; 0 when there are none."""
     return aggregates.global_sum(valid_numbers(spark, data_dir))
 
 
 def numbers_max_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest valid integer line, never below 0."""
     return aggregates.global_max(valid_numbers(spark, data_dir), floor=0)
 
 
 def numbers_true_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest valid integer line; null when there are none."""
     return aggregates.global_max(valid_numbers(spark, data_dir), floor=None)
 
 
@@ -181,6 +184,7 @@ def union_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of word lines of each length in code points."""
     return aggregates.length_histogram(word_lines(spark, data_dir))
 
 
@@ -204,10 +208,12 @@ def route_words_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def word_pairs_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word lines that split into exactly two fields on runs of non-word characters."""
     return text.word_pairs(word_lines(spark, data_dir), keep=LINE_KEYS)
 
 
 def longest_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word lines of the greatest length, every tie kept."""
     return aggregates.longest(word_lines(spark, data_dir), keep=LINE_KEYS)
 
 

@@ -26,42 +26,52 @@ def clean_team_scores_job(
 
 
 def clean_team_scores_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team totals per window without users flagged by the documented rule (total > 2.5 x mean)."""
     return clean_team_scores_job(spark, data_dir, "documented")
 
 
 def clean_team_scores_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team totals per window without users flagged by the as-written rule (2.5 x total > mean)."""
     return clean_team_scores_job(spark, data_dir, "as_written")
 
 
 def window_mean_user_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window, the mean of the users' window totals."""
     return spam.window_mean_user_total(game_events(spark, data_dir))
 
 
 def spam_users_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose window total exceeds 2.5 times the window mean."""
     return spam.spam_users(game_events(spark, data_dir), "documented")
 
 
 def spam_users_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users for whom 2.5 times their window total exceeds the window mean."""
     return spam.spam_users(game_events(spark, data_dir), "as_written")
 
 
 def spam_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged user-windows under each rule."""
     return spam.spam_user_counts(game_events(spark, data_dir))
 
 
 def user_totals_with_window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's window total beside the window's mean user total."""
     return spam.user_totals_with_window_mean(game_events(spark, data_dir))
 
 
 def exclude_flagged_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events left after dropping those of users flagged in the event's window (documented rule)."""
     return spam.exclude_flagged_events(game_events(spark, data_dir), "documented")
 
 
 def clean_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time user totals over the windows in which the user was not flagged (documented rule)."""
     return spam.clean_user_totals(game_events(spark, data_dir), "documented")
 
 
 def spam_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window: users, flagged users, total score and flagged users' score (documented rule)."""
     return spam.spam_window_summary(game_events(spark, data_dir), "documented")
 
 
