@@ -50,7 +50,10 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # a Spark Connect session has no SparkContext
+            root = None
     if not root:
         raise RuntimeError(
             "No shared work folder: set spark.checkpoint.dir or call "
