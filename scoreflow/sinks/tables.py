@@ -87,6 +87,7 @@ def merge_into_table(
     if current is None:
         merged = updates
     else:
+        # One row per touched partition: at most the table's partition count, so it is broadcast.
         touched = updates.select(partition_col).distinct()
         old = current.join(F.broadcast(touched), partition_col, "left_semi")
         upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
