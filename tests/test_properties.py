@@ -64,3 +64,25 @@ def test_tokenizers_match_reference(spark, lines):
     assert [list(w) for w in _run(spark, lines, word_pair_fields)] == [
         py_word_fields(x) for x in lines
     ]
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf_dir):
+    from scoreflow.operators import aggregates, lateness, spam
+    from scoreflow.plans.files import left_pairs
+    from scoreflow.plans.game import game_events, game_events_with_arrival
+    from tests.conftest import bag
+
+    events = game_events(spark, sf_dir)
+    late = game_events_with_arrival(spark, sf_dir)
+    pairs = left_pairs(spark, sf_dir)
+    for parts in (1, 13):
+        ev = events.repartition(parts)
+        assert bag(spam.clean_team_scores(ev, "documented").collect()) == bag(
+            spam.clean_team_scores(events, "documented").collect()
+        )
+        assert bag(lateness.team_leaderboard_panes(late.repartition(parts)).collect()) == bag(
+            lateness.team_leaderboard_panes(late).collect()
+        )
+        assert bag(aggregates.group_values(pairs.repartition(parts)).collect()) == bag(
+            aggregates.group_values(pairs).collect()
+        )
