@@ -184,3 +184,55 @@ def test_late_arrival_audit_stream_equals_batch(spark, scratch):
     batch = spark.createDataFrame([("u", t, s, ts(x), ts(a)) for t, s, x, a in LATE_ROWS], DDL)
     assert bag(got) == bag(lateness.late_arrival_audit(batch).collect())
     assert bag(got) == bag([(ts(0), "blue", 1, 0, 0), (ts(0), "red", 3, 2, 1), (ts(0), "green", 0, 1, 0)])
+
+
+def _land_records(spark, log, i, rows):
+    # Made-up topic records: (topic, body) pairs with keys and offsets filled in.
+    df = spark.createDataFrame(
+        [(t, 0, i * 100 + j, None, b.encode() if b is not None else None, ts(i))
+         for j, (t, b) in enumerate(rows)],
+        "topic string, partition int, offset long, key binary, value binary, timestamp timestamp",
+    )
+    df.coalesce(1).write.parquet(f"{log}/part-{i:03d}")
+
+
+def test_topic_streams_resume_without_double_counting(spark, scratch):
+    from scoreflow.operators.joins import parsed_pairs
+    from scoreflow.sources.streams import read_record_stream
+
+    log = f"{scratch}/log"
+    first = [("chatter", "hi there"), ("chatter_raw", "hi sue"), ("pair_feed", "a,1"), ("chatter", None)]
+    second = [("chatter", "hi bob"), ("pair_feed", "a,2"), ("pair_feed", "bad"), ("pair_feed", "b,3,")]
+    right = parsed_pairs(spark.createDataFrame([("a,x",), ("b,y",), ("a,z",)], "line string"))
+
+    def run_both():
+        chatter = read_record_stream(spark, log, ["chatter", "chatter_raw"], 1)
+        run(jobs.start_topic_word_count(chatter, f"{scratch}/wc", f"{scratch}/ck1", ONCE))
+        feed = read_record_stream(spark, log, ["pair_feed"], 1)
+        run(jobs.start_topic_file_join(feed, right, f"{scratch}/j", f"{scratch}/ck2", ONCE))
+
+    _land_records(spark, log, 0, first)
+    run_both()
+    _land_records(spark, log, 1, second)
+    run_both()
+    run_both()
+    counts = latest_per_key(spark, f"{scratch}/wc", ["word"]).collect()
+    assert bag(counts) == bag([("hi", 3), ("there", 1), ("sue", 1), ("bob", 1)])
+    joined = spark.read.parquet(f"{scratch}/j").collect()
+    assert bag(joined) == bag([("a", "1", "x"), ("a", "1", "z"), ("a", "2", "x"), ("a", "2", "z"),
+                               ("b", "3", "y")])
+
+
+def test_stream_static_join_resumes_without_repeats(spark, scratch):
+    landing = f"{scratch}/in"
+    right = spark.createDataFrame([("u", "t", 7, ts(5)), ("u", "t", 8, ts(25))],
+                                  "user_name string, team string, score int, ts timestamp")
+    land(spark, landing, 0, [("u", "t", 1, 1, 1), ("u", "t", 2, 21, 21)])
+    run(jobs.start_windowed_user_join(read_event_stream(spark, landing, 1), right, f"{scratch}/out",
+                                      f"{scratch}/m", f"{scratch}/ck", ONCE))
+    land(spark, landing, 1, [("u", "t", 3, 22, 22)])
+    for _ in range(2):
+        run(jobs.start_windowed_user_join(read_event_stream(spark, landing, 1), right,
+                                          f"{scratch}/out", f"{scratch}/m", f"{scratch}/ck", ONCE))
+    got = spark.read.parquet(f"{scratch}/out").drop("batch_id").collect()
+    assert bag(got) == bag([(ts(0), "u", 1, 7), (ts(20), "u", 2, 8), (ts(20), "u", 3, 8)])
