@@ -2,7 +2,7 @@
 
 Jobs that write intermediate or final output need a folder every executor can reach.  They use
 the folder the cluster names in ``spark.checkpoint.dir`` (or the one set with
-``SparkContext.setCheckpointDir``) and never a machine-local temporary folder.
+``SparkContext.setCheckpointDir``), else the warehouse, and never a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ def build_session(
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job output and stream checkpoints.
 
-    Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder.  Raises when neither
-    is set, because a machine-local default would break on a cluster.
+    Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder.  Where neither is set,
+    it is the warehouse, which all executors share as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -54,12 +54,7 @@ def work_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:  # a Spark Connect session has no SparkContext
             root = None
-    if not root:
-        raise RuntimeError(
-            "No shared work folder: set spark.checkpoint.dir or call "
-            "spark.sparkContext.setCheckpointDir(<shared path>) first."
-        )
-    return root.rstrip("/")
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

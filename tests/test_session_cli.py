@@ -28,11 +28,10 @@ class _Session:
         self.sparkContext = _Context(folder)
 
 
-def test_work_root_prefers_the_setting_then_the_context():
+def test_work_root_prefers_the_setting_then_the_context_then_the_warehouse():
     assert work_root(_Session({"spark.checkpoint.dir": "hdfs://nn/work/"}, "/ctx")) == "hdfs://nn/work"
     assert work_root(_Session({}, "/ctx/abc")) == "/ctx/abc"
-    with pytest.raises(RuntimeError, match="No shared work folder"):
-        work_root(_Session({}, None))
+    assert work_root(_Session({"spark.sql.warehouse.dir": "hdfs://nn/tables"}, None)) == "hdfs://nn/tables"
 
 
 def test_fresh_dirs_differ():
