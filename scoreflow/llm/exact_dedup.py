@@ -24,7 +24,12 @@ from pyspark.sql import functions as F
 
 from scoreflow.session import fresh_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Without this, every state partition reserves 4 MB of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def without_spaces(text: Column) -> Column:
@@ -36,27 +41,23 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def _best(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key: group_size and the document that stays (longest, then smallest id)."""
-    order = F.struct(F.length(F.coalesce("text", F.lit(""))).alias("length"), (-F.col("doc_id")).alias("negated"), F.col("locator"))
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("group_size"), F.max(order).alias("best"))
-
-
 def remember_texts(stream: DataFrame, folder: str, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """Run the stream over all files there are; returns what is known of each digest by now.
 
     ``stream`` has doc_id, text and locator.  ``folder`` keeps the state between runs.
     """
     spark = stream.sparkSession
-    seen = _best(stream.withColumn("digest", digest(without_spaces(F.col("text")))), ["digest"])
+    length = F.length(F.coalesce("text", F.lit("")))
+    best = F.struct(length.alias("length"), (-F.col("doc_id")).alias("negated"), "locator")
+    seen = stream.groupBy(digest(without_spaces(F.col("text"))).alias("digest")).agg(F.count(F.lit(1)).alias("group_size"), F.max(best).alias("best"))
 
     def save(changed: DataFrame, batch: int) -> None:
         # A batch that runs again after a failure replaces its own folder.
         changed.write.mode("overwrite").parquet(f"{folder}/changes/batch={batch}")
 
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    former = spark.conf.get(setting)
-    spark.conf.set(setting, ROCKSDB)
+    former = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (
             seen.writeStream.outputMode("update").foreachBatch(save)
@@ -64,7 +65,8 @@ def remember_texts(stream: DataFrame, folder: str, digest: Callable[[Column], Co
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(setting, former)
+        for name, value in former.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     schema = "digest string, group_size long, best struct<length:int,negated:long,locator:string>, batch int"
     changes = spark.read.schema(schema).parquet(f"{folder}/changes")
     latest = changes.groupBy("digest").agg(F.max_by(F.struct("group_size", "best"), "batch").alias("now"))
@@ -74,7 +76,8 @@ def remember_texts(stream: DataFrame, folder: str, digest: Callable[[Column], Co
 def mark_duplicates(docs: DataFrame, known: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """doc_id, keep_id, group_size, kept and text_sha256 for every row of ``docs``."""
     spark: SparkSession = docs.sparkSession
-    plain = docs.select("doc_id", "text", F.lit("").alias("locator"), without_spaces(F.col("text")).alias("bare"))
+    length = F.length(F.coalesce("text", F.lit("")))
+    plain = docs.select("doc_id", length.alias("length"), without_spaces(F.col("text")).alias("bare"))
     plain = plain.withColumn("digest", digest(F.col("bare"))).withColumn("text_sha256", sha256(F.col("bare")))
     hits_folder = fresh_dir(spark, "hits")
     repeated = known.where("group_size > 1").select("digest", "group_size", "keep_id")
@@ -83,9 +86,9 @@ def mark_duplicates(docs: DataFrame, known: DataFrame, digest: Callable[[Column]
     keepers = hits.where("doc_id = keep_id").dropDuplicates(["digest"]).select("digest", F.col("bare").alias("kept_text"))
     collided = hits.join(keepers, "digest").where("bare != kept_text").select("digest").distinct()
     if not collided.isEmpty():
-        apart = _best(hits.join(collided, "digest", "left_semi"), ["digest", "bare"]).select(
-            "digest", "bare", F.col("group_size").alias("true_size"), (-F.col("best.negated")).alias("true_id")
-        )
+        apart = hits.join(collided, "digest", "left_semi").groupBy("digest", "bare").agg(
+            F.count(F.lit(1)).alias("true_size"), F.max(F.struct("length", (-F.col("doc_id")).alias("negated"))).alias("best")
+        ).select("digest", "bare", "true_size", (-F.col("best.negated")).alias("true_id"))
         hits = hits.join(apart, ["digest", "bare"], "left")
         hits = hits.withColumn("group_size", F.coalesce("true_size", "group_size")).withColumn("keep_id", F.coalesce("true_id", "keep_id"))
     columns = ["doc_id", "keep_id", "group_size", "text_sha256"]

@@ -7,8 +7,10 @@ have a Jaccard similarity of at least ``percent`` / 100, and groups are the conn
 2. Each class gets a MinHash signature.  The forest sorts all signatures several times, each time
    by other values.  Documents next to each other in an order share the longest prefixes, so they
    are the candidates; in a crowded region the neighbours agree to a greater depth than in a sparse
-   one, and no region needs a bucket of its own.  Sorting is by range, so a large group of copies
-   spreads over many tasks.
+   one, and no region needs a bucket of its own.  From each document the order is followed until
+   ``PARTNERS`` documents with a similar sketch are met, at most ``REACH`` places; copies further
+   on are linked through those.  Sorting is by range, so a large group of copies spreads over many
+   tasks.
 3. Candidates are confirmed on their full sets.  In each round every group asks its lowest
    neighbour, and only that pair is compared; pairs within one group need no comparison any more.
    After ``ROUNDS`` rounds all pairs left are compared.  The result is that of comparing them all.
@@ -35,7 +37,8 @@ from scoreflow.session import fresh_dir
 ORDERS = 16
 DEPTH = 6
 SKETCH = 48
-NEIGHBOURS = 8
+REACH = 8
+PARTNERS = 2
 # A sketch of a linked pair agrees this rarely in fewer places: once in some 100,000 orders.
 SKETCH_SHARE = 0.55
 ROUNDS = 3
@@ -109,10 +112,11 @@ def neighbours(rows: pd.DataFrame) -> pd.DataFrame:
     order, ids = rows["order"].to_numpy(), rows["id"].to_numpy()
     sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), SKETCH)
     first = np.frombuffer(b"".join(rows["key"]), ">u2").reshape(len(rows), DEPTH)[:, 0]
-    found = []
-    for gap in range(1, NEIGHBOURS + 1):
+    found, met = [], np.zeros(len(rows), np.int64)
+    for gap in range(1, REACH + 1):
         alike = (sketch[gap:] == sketch[:-gap]).mean(axis=1)
-        near = (order[gap:] == order[:-gap]) & (first[gap:] == first[:-gap]) & (alike >= SKETCH_SHARE)
+        near = (order[gap:] == order[:-gap]) & (first[gap:] == first[:-gap]) & (alike >= SKETCH_SHARE) & (met[gap:] < PARTNERS)
+        met[gap:] += near
         x, y = ids[gap:][near], ids[:-gap][near]
         found.append(pd.DataFrame({"a": np.minimum(x, y), "b": np.maximum(x, y), "alike": alike[near]}))
     return pd.concat(found)
@@ -132,11 +136,11 @@ def candidates(classes: DataFrame) -> DataFrame:
             if frame.empty:
                 continue
             if first:
-                yield frame.head(NEIGHBOURS).assign(border=part - 1)
+                yield frame.head(REACH).assign(border=part - 1)
                 first = False
             joined = frame if before is None else pd.concat([before, frame])
             yield neighbours(joined).drop_duplicates(["a", "b"]).assign(border=-2)
-            before = joined.tail(NEIGHBOURS)
+            before = joined.tail(REACH)
         if before is not None:
             yield before.assign(border=part)
 

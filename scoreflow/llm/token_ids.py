@@ -17,8 +17,11 @@ An empty table gives an empty file.  Columns other than ``doc_id`` and ``text``
 from __future__ import annotations
 
 import os
+import re
 import struct
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scoreflow.llm.token_counts import byte_symbols
 from scoreflow.session import fresh_dir
 
 BLOCK_IDS = 1 << 20
@@ -37,6 +41,8 @@ LOW = np.uint64(1 << 31)
 MAX_CACHED = 1_000_000
 HEADER = "<4sIIIQ"  # mark, coders, steps per checkpoint, crc32 of the ids, ids
 MARK = b"rANS"
+# Latin letters, then perhaps marks other than an apostrophe.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-^`{-~]+)?").fullmatch
 
 
 def scaled_frequencies(counts: np.ndarray) -> np.ndarray:
@@ -127,7 +133,8 @@ def text_encoder(spec: str, end_id: int):
     """Function from a list of texts to the ids of each, as little-endian 32-bit integers.
 
     When the tokenizer drops white space, a text's ids are those of its words one after another,
-    and each word is encoded once.
+    and each word is encoded once.  When it also splits words from marks and ignores case, plain
+    words go straight to its model.  Both are tried out on a few words first.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -140,17 +147,40 @@ def text_encoder(spec: str, end_id: int):
         return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     end = np.array([end_id], "<u4").tobytes()
-    whole, *parts = encode(["one Two,\n\t 3 's", "one", "Two,", "3", "'s"])
-    if whole != b"".join(parts):
+    whole, *words = encode(["one Two,\n\t 3 's", "one", "Two,", "3", "'s"])
+    if whole != b"".join(words):
         return lambda texts: [ids + end for ids in encode([t or "" for t in texts])]
+
+    model, symbols, stems, marks = tokenizer.model, byte_symbols(), {}, {None: b""}
+
+    def plain(match: re.Match) -> bytes:
+        stem, tail = match.groups()
+        stem = stem.lower()
+        if (ids := stems.get(stem)) is None:
+            tokens = model.tokenize(stem if stem.isascii() else "".join([symbols[b] for b in stem.encode()]))
+            ids = stems[stem] = array("I", [t.id for t in tokens]).tobytes()
+        if tail not in marks:
+            marks[tail] = encode([tail])[0]
+        return ids + marks[tail]
+
+    probes = ["Éducation,", "words***", "THAT!!", "größer.", "token"]
+    shortcut = sys.byteorder == "little" and [plain(PLAIN_WORD(w)) for w in probes] == encode(probes)
     known: dict[bytes, bytes] = {}
 
     def by_word(texts: list[str | None]) -> list[bytes]:
         if len(known) > MAX_CACHED:
             known.clear()
+            stems.clear()
         split = [(t or "").encode("utf-8", "surrogatepass").split() for t in texts]
-        new = list({w for words in split for w in words if w not in known})
-        known.update(zip(new, encode([w.decode("utf-8", "surrogatepass") for w in new])))
+        rest = []
+        for word in {w for words in split for w in words if w not in known}:
+            text = word.decode("utf-8", "surrogatepass")
+            if shortcut and (match := PLAIN_WORD(text)):
+                known[word] = plain(match)
+            else:
+                rest.append((word, text))
+        if rest:
+            known.update(zip([w for w, _ in rest], encode([t for _, t in rest])))
         return [b"".join(map(known.__getitem__, words)) + end for words in split]
 
     return by_word
