@@ -7,9 +7,8 @@ have a Jaccard similarity of at least ``percent`` / 100, and groups are the conn
 2. Each class gets a MinHash signature.  The forest sorts all signatures several times, each time
    by other values.  Documents next to each other in an order share the longest prefixes, so they
    are the candidates; in a crowded region the neighbours agree to a greater depth than in a sparse
-   one, and no region needs a bucket of its own.  From each document the order is followed until
-   ``PARTNERS`` documents with a similar sketch are met, at most ``REACH`` places; copies further
-   on are linked through those.  Sorting is by range, so a large group of copies spreads over many
+   one, and no region needs a bucket of its own.  In every order a document is paired with the
+   ``PARTNERS`` most alike of its ``REACH`` neighbours on either side.  Sorting is by range, so a large group of copies spreads over many
    tasks.
 3. Candidates are confirmed on their full sets.  In each round every group asks its lowest
    neighbour, and only that pair is compared; pairs within one group need no comparison any more.
@@ -37,7 +36,7 @@ from scoreflow.session import fresh_dir
 ORDERS = 16
 DEPTH = 6
 SKETCH = 48
-REACH = 8
+REACH = 12
 PARTNERS = 2
 # A sketch of a linked pair agrees this rarely in fewer places: once in some 100,000 orders.
 SKETCH_SHARE = 0.55
@@ -112,13 +111,21 @@ def neighbours(rows: pd.DataFrame) -> pd.DataFrame:
     order, ids = rows["order"].to_numpy(), rows["id"].to_numpy()
     sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), SKETCH)
     first = np.frombuffer(b"".join(rows["key"]), ">u2").reshape(len(rows), DEPTH)[:, 0]
-    found, met = [], np.zeros(len(rows), np.int64)
-    for gap in range(1, REACH + 1):
+    places = np.arange(len(rows))
+    offsets = [*range(-REACH, 0), *range(1, REACH + 1)]
+    likeness = np.zeros((len(rows), len(offsets)), np.float32)
+    for gap in range(1, min(REACH, len(rows) - 1) + 1):
         alike = (sketch[gap:] == sketch[:-gap]).mean(axis=1)
-        near = (order[gap:] == order[:-gap]) & (first[gap:] == first[:-gap]) & (alike >= SKETCH_SHARE) & (met[gap:] < PARTNERS)
-        met[gap:] += near
-        x, y = ids[gap:][near], ids[:-gap][near]
-        found.append(pd.DataFrame({"a": np.minimum(x, y), "b": np.maximum(x, y), "alike": alike[near]}))
+        alike[(order[gap:] != order[:-gap]) | (first[gap:] != first[:-gap]) | (alike < SKETCH_SHARE)] = 0
+        likeness[gap:, offsets.index(-gap)] = likeness[:-gap, offsets.index(gap)] = alike
+    found = []
+    for _ in range(PARTNERS):
+        best = likeness.argmax(axis=1)
+        alike = likeness[places, best]
+        likeness[places, best] = 0
+        x = places[alike > 0]
+        y = x + np.array(offsets)[best[x]]
+        found.append(pd.DataFrame({"a": np.minimum(ids[x], ids[y]), "b": np.maximum(ids[x], ids[y]), "alike": alike[x].astype(float)}))
     return pd.concat(found)
 
 
@@ -126,9 +133,16 @@ def candidates(classes: DataFrame) -> DataFrame:
     """Distinct pairs (a, b, alike) of classes (id, signature) that are neighbours in any order."""
     spark = classes.sparkSession
     size = 2 * DEPTH
-    orders = F.explode(F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda t: F.struct(t.alias("order"), F.substring("signature", t * size + 1, F.lit(size)).alias("key"))))
-    rows = classes.select("id", orders.alias("o"), F.substring("signature", F.lit(ORDERS * size + 1), F.lit(SKETCH)).alias("sketch"))
-    rows = rows.select("o.order", "o.key", "id", "sketch")
+    start = ORDERS * size + 1
+
+    def entry(t):
+        # Where whole keys tie, the order goes on by the sketch, from another place in each order.
+        turn = t * (SKETCH // ORDERS)
+        sketch = F.concat(F.substring("signature", start + turn, SKETCH - turn), F.substring("signature", F.lit(start), turn))
+        return F.struct(t.alias("order"), F.substring("signature", t * size + 1, F.lit(size)).alias("key"), sketch.alias("sketch"))
+
+    entries = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), entry)
+    rows = classes.select("id", F.explode(entries).alias("o")).select("o.order", "o.key", "o.sketch", "id")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, before, first = TaskContext.get().partitionId(), None, True
@@ -153,11 +167,11 @@ def candidates(classes: DataFrame) -> DataFrame:
             yield out.where(out.notna(), None)
 
     folder = fresh_dir(spark, "neighbours")
-    keys = ["order", "key", "id"]
+    keys = ["order", "key", "sketch", "id"]
     rows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInPandas(padded, columns).write.parquet(folder)
     found = spark.read.parquet(folder)
     # The last rows of each partition meet the first ones of the next.
-    across = found.where("border >= -1 and id is not null").select("border", *keys, "sketch").groupBy("border").applyInPandas(
+    across = found.where("border >= -1 and id is not null").select("border", *keys).groupBy("border").applyInPandas(
         lambda rows: neighbours(rows.sort_values(keys)), "a long, b long, alike double"
     )
     pairs = found.where("border = -2").select("a", "b", "alike").unionByName(across)
