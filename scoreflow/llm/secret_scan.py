@@ -23,8 +23,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreflow.llm.words import sampled
-
 KINDS = ("assign", "access", "hex", "model")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(
@@ -167,7 +165,7 @@ def train(scanned: DataFrame, sample: int = 6_000) -> CharNetwork | None:
     """Learn from up to ``sample`` candidates of the documents in ``scanned``."""
     rows = scanned.select("doc_id", F.explode("candidates").alias("candidate"))
     rows = rows.withColumn("confirmed", F.split("candidate", ":")[2] == "1")
-    parts = [sampled(rows.where(F.col("confirmed") == kind), sample // 2).toPandas() for kind in (True, False)]
+    parts = [rows.where(F.col("confirmed") == kind).orderBy(F.xxhash64("candidate"), "doc_id").limit(sample // 2).toPandas() for kind in (True, False)]
     found = pd.concat(parts).sample(frac=1, random_state=0)
     return fit([c.split(":", 3)[3] for c in found["candidate"]], found["confirmed"].to_numpy())
 

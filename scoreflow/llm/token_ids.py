@@ -41,6 +41,7 @@ LOW = np.uint64(1 << 31)
 MAX_CACHED = 1_000_000
 HEADER = "<4sIIIQ"  # mark, coders, steps per checkpoint, crc32 of the ids, ids
 MARK = b"rANS"
+DAMAGED = "a block of token ids is damaged: its content does not match its checksum"
 # Latin letters, then perhaps marks other than an apostrophe.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-^`{-~]+)?").fullmatch
 
@@ -120,12 +121,14 @@ class Unpacker:
             s = out[t] = self.symbol[slot]
             state = self.freq[s] * (state >> bits) + slot - self.first[s]
             low = np.flatnonzero(state < LOW)
+            if place + len(low) > len(words):
+                raise ValueError(DAMAGED)
             if len(low):
                 state[low] = state[low] << np.uint64(32) | words[place : place + len(low)]
                 place += len(low)
         ids = out.reshape(-1)[: n - checkpoint * every * lanes]
         if checkpoint == 0 and zlib.crc32(ids.astype("<u4").tobytes()) != crc:
-            raise ValueError("a block of token ids is damaged: its checksum does not match")
+            raise ValueError(DAMAGED)
         return ids
 
 

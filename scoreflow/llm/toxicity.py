@@ -74,24 +74,27 @@ def fit(texts: list[str | None], toxic: np.ndarray) -> Classifier:
     doc = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
     word = np.concatenate(parts)
     words = list(number)
-    found = [char_ngrams(words, n) for n in ORDERS]
-    grams, owner = np.concatenate([g for g, _ in found]), np.concatenate([o for _, o in found])
-    keys, gram = np.unique(grams, return_inverse=True)
-    in_toxic = np.bincount(gram, np.bincount(word, toxic[doc], len(words))[owner])
-    in_clean = np.bincount(gram, np.bincount(word, 1 - toxic[doc], len(words))[owner])
-    ratio = np.log((in_toxic + 1) / (in_toxic.sum() + len(keys))) - np.log((in_clean + 1) / (in_clean.sum() + len(keys)))
-    strength = np.where(in_toxic + in_clean >= LEAST_COUNT, np.abs(ratio), 0)
-    chosen = np.sort(np.argsort(-strength, kind="stable")[:MAX_FEATURES])
-    chosen = chosen[strength[chosen] > 0.5]
-    keys, ratio = keys[chosen], ratio[chosen]
-    place = np.full(len(strength), -1)
-    place[chosen] = np.arange(len(chosen))
-    keep = place[gram] >= 0
-    gram, owner = place[gram[keep]], owner[keep]
+    per_toxic = np.bincount(word, toxic[doc], len(words))
+    per_clean = np.bincount(word, 1 - toxic[doc], len(words))
+    kept, m = [], 0
+    for n in ORDERS:  # one order after another bounds the memory
+        grams, owner = char_ngrams(words, n)
+        keys, gram = np.unique(grams, return_inverse=True)
+        in_toxic = np.bincount(gram, per_toxic[owner], len(keys))
+        in_clean = np.bincount(gram, per_clean[owner], len(keys))
+        ratio = np.log((in_toxic + 1) / (in_toxic.sum() + len(keys))) - np.log((in_clean + 1) / (in_clean.sum() + len(keys)))
+        strength = np.where(in_toxic + in_clean >= LEAST_COUNT, np.abs(ratio), 0)
+        chosen = np.argsort(-strength, kind="stable")[: MAX_FEATURES // len(ORDERS)]
+        chosen = chosen[strength[chosen] > 0.5]
+        place = np.full(len(keys), -1)
+        place[chosen] = np.arange(len(chosen))
+        has = place[gram] >= 0
+        kept.append((keys[chosen], ratio[chosen], place[gram[has]] + m, owner[has]))
+        m += len(chosen)
+    keys, ratio, gram, owner = (np.concatenate(column) for column in zip(*kept))
     used = np.zeros(len(words), bool)
     used[owner] = True
     doc, word = doc[used[word]], word[used[word]]
-    m = len(keys)
 
     def forward(w: np.ndarray) -> np.ndarray:
         return np.bincount(doc, np.bincount(owner, (w * ratio)[gram], len(words))[word], len(toxic))
@@ -117,11 +120,12 @@ def fit(texts: list[str | None], toxic: np.ndarray) -> Classifier:
         push = (momentum - 1) / following
         ahead, ahead_bias = new + push * (new - w), new_bias + push * (new_bias - bias)
         w, bias, momentum = new, float(new_bias), following
-    used = w != 0
+    used = np.flatnonzero(w)
+    used = used[np.argsort(keys[used])]
     return Classifier(keys[used], (w * ratio)[used], bias)
 
 
-def train(labelled: DataFrame, sample: int = 12_000) -> Classifier:
+def train(labelled: DataFrame, sample: int = 8_000) -> Classifier:
     """Fit on up to ``sample`` rows of ``labelled`` (doc_id, text, toxic)."""
     rows = sampled(labelled.where("toxic is not null").select("doc_id", "text", "toxic"), sample).toPandas()
     return fit(rows["text"].tolist(), rows["toxic"].to_numpy())

@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_WORDS = 1_000_000
 
@@ -91,8 +93,10 @@ def char_ngrams(words: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(h[inside]), owner[:m][inside]
 
 
-def sampled(rows, size: int):
-    """At most ``size`` rows, chosen by a hash of ``doc_id``, so reruns choose the same."""
-    from pyspark.sql import functions as F
+def sampled(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of ``doc_id``, so reruns choose the same.
 
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    Only ids are ranked; the few chosen ones are then looked up where the texts are.
+    """
+    ids = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size).distinct()
+    return rows.join(F.broadcast(ids), "doc_id", "left_semi").limit(size)
