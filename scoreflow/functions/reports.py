@@ -10,8 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Window bounds print in UTC with a literal Z; report times print as local wall-clock time.
-UTC_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
-LOCAL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 REPORT_TIME_ZONE = "America/Los_Angeles"
 
 
@@ -21,19 +19,29 @@ def text(c: Column | str) -> Column:
     return F.coalesce(col.cast("string"), F.lit("null"))
 
 
-def format_in_zone(ts: Column, zone: str, fmt: str, session_zone: str) -> Column:
-    """Wall-clock rendering of instant ``ts`` in ``zone``, whatever the session zone is."""
-    local = F.convert_timezone(F.lit(session_zone), F.lit(zone), ts.cast("timestamp_ntz"))
-    return F.date_format(local, fmt)
+def wall_time(ts: Column, zone: str) -> Column:
+    """Instant ``ts`` as 'yyyy-MM-dd HH:mm:ss.SSS' in ``zone``, whatever the session zone is.
 
+    It goes from the epoch to UTC and then to ``zone``, so no hour is read twice or skipped where
+    the session's clocks change.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc = epoch + F.make_dt_interval(secs=(F.unix_micros(ts) / F.lit(1_000_000)).cast("decimal(18,6)"))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc).cast("string")
+    return F.concat(F.substring(local, 1, 19), F.lit("."), F.lpad(F.pmod(F.unix_millis(ts), F.lit(1000)).cast("string"), 3, "0"))
 
-def window_label(start: Column, end: Column, session_zone: str) -> Column:
+
+def utc_instant(ts: Column) -> Column:
+    return F.concat(F.replace(wall_time(ts, "UTC"), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
+def window_label(start: Column, end: Column) -> Column:
     """'[S..E)' with both bounds in UTC."""
     return F.concat(
         F.lit("["),
-        format_in_zone(start, "UTC", UTC_INSTANT_FORMAT, session_zone),
+        utc_instant(start),
         F.lit(".."),
-        format_in_zone(end, "UTC", UTC_INSTANT_FORMAT, session_zone),
+        utc_instant(end),
         F.lit(")"),
     )
 
@@ -62,13 +70,13 @@ def keyed_score_line(key: Column, score: Column) -> Column:
 
 
 def triggered_user_line(
-    name: Column, processing_time: Column, total: Column, session_zone: str
+    name: Column, processing_time: Column, total: Column
 ) -> Column:
     """'user: NAME processing_time: T total_score:N' with T in US Pacific time."""
     return F.concat(
         F.lit("user: "), text(name),
         F.lit(" processing_time: "),
-        text(format_in_zone(processing_time, REPORT_TIME_ZONE, LOCAL_TIME_FORMAT, session_zone)),
+        text(wall_time(processing_time, REPORT_TIME_ZONE)),
         F.lit(" total_score:"), text(total),
     )
 
@@ -84,15 +92,15 @@ def user_score_line(name: Column, total: Column) -> Column:
 
 
 def team_window_line(
-    start: Column, end: Column, team: Column, total: Column, session_zone: str
+    start: Column, end: Column, team: Column, total: Column
 ) -> Column:
     """'[S..E) : team: T total_score:N window_start:P' with P in US Pacific time."""
     return F.concat(
-        window_label(start, end, session_zone),
+        window_label(start, end),
         F.lit(" : team: "), text(team),
         F.lit(" total_score:"), text(total),
         F.lit(" window_start:"),
-        text(format_in_zone(start, REPORT_TIME_ZONE, LOCAL_TIME_FORMAT, session_zone)),
+        text(wall_time(start, REPORT_TIME_ZONE)),
     )
 
 
@@ -103,16 +111,15 @@ def triggered_team_line(
     fired_at: Column,
     timing: Column,
     total: Column,
-    session_zone: str,
 ) -> Column:
     """'[S..E) : team: T processing_time: F timing: X total_score: N window_start: P'."""
     return F.concat(
-        window_label(start, end, session_zone),
+        window_label(start, end),
         F.lit(" : team: "), text(team),
         F.lit(" processing_time: "),
-        text(format_in_zone(fired_at, REPORT_TIME_ZONE, LOCAL_TIME_FORMAT, session_zone)),
+        text(wall_time(fired_at, REPORT_TIME_ZONE)),
         F.lit(" timing: "), text(timing),
         F.lit(" total_score: "), text(total),
         F.lit(" window_start: "),
-        text(format_in_zone(start, REPORT_TIME_ZONE, LOCAL_TIME_FORMAT, session_zone)),
+        text(wall_time(start, REPORT_TIME_ZONE)),
     )

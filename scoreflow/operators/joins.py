@@ -1,13 +1,11 @@
 """Equi-joins: key/value pairs, topic bodies against files, and same-window event pairs.
 
 Left pair files are skewed: a few hot accounts hold a large share of the lines.  ``join_pairs``
-therefore salts hot keys explicitly.  A key is hot when it holds more than ``hot_fraction`` of
-the left rows and more than ``rows_per_task`` rows, so there are at most ``1 / hot_fraction``
-hot keys, a proven bound, which is what lets their list be broadcast.  Each hot key is spread
-over ``ceil(rows / rows_per_task)`` sub-keys on the left (capped at ``max_salt``), and its right
-rows are copied once per sub-key.  A key holding a third of all rows is thus split into tasks
-of about ``rows_per_task`` rows each.  Every other key joins unchanged, and adaptive skew-join
-splitting stays on as a second line of defence.
+therefore splits hot keys explicitly.  A key is hot when it has more than ``rows_per_task`` left
+rows, so there is at most one hot key per ``rows_per_task`` rows, which is what lets their list be
+broadcast.  The left rows of a hot key are dealt into parts of about that size, and so are its right
+rows; each pair of parts meets in a task of its own.  No task gets more than ``rows_per_task`` rows of
+either side, however large the key.  Every other key joins unchanged.
 """
 
 from __future__ import annotations
@@ -29,68 +27,47 @@ def parsed_pairs(lines: DataFrame, line_col: str = "line", keep: Sequence[str] =
     return p.where(F.col("p.ok")).select(*keep, "p.key", "p.value")
 
 
-def hot_keys(
-    df: DataFrame, key: str, hot_fraction: float, rows_per_task: int, max_salt: int
-) -> DataFrame:
-    """(key, _salts) for keys above both thresholds, with their number of sub-keys.
+def hot_keys(left: DataFrame, right: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """(key, _lefts, _rights) for keys with over ``rows_per_task`` left rows: parts of each side."""
 
-    At most ``1 / hot_fraction`` keys qualify, whatever the data size.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.select(F.sum("_rows")).scalar()
-    hot = counts.where(
-        (F.col("_rows") > total * F.lit(hot_fraction)) & (F.col("_rows") > F.lit(rows_per_task))
-    )
-    salts = F.least(F.ceil(F.col("_rows") / F.lit(rows_per_task)), F.lit(max_salt)).cast("int")
-    return hot.select(key, salts.alias("_salts"))
+    def parts(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_task)).cast("int").alias(name))
+
+    return parts(left, "_lefts").where("_lefts > 1").join(parts(right, "_rights"), key)
 
 
 def skewed_inner_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    salt_cols: Sequence[str],
-    hot_fraction: float = 0.001,
+    left: DataFrame, right: DataFrame, key: str, left_id: Sequence[str], right_id: Sequence[str],
     rows_per_task: int = 2_000_000,
-    max_salt: int = 4096,
 ) -> DataFrame:
-    """Inner join on ``key`` with hot left keys split into sub-keys of ``rows_per_task`` rows.
+    """Inner join on ``key`` with hot keys split on both sides.
 
-    ``salt_cols`` identify a left row (e.g. file and line number), so the sub-key is a pure
-    function of the row and a retried task sends every row to the same sub-key again.
+    ``left_id`` and ``right_id`` identify a row (e.g. file and line number), so its part is a pure
+    function of the row and a retried task sends every row to the same part again.
     """
-    hot = F.broadcast(hot_keys(left, key, hot_fraction, rows_per_task, max_salt))
-    salted_left = left.join(hot, key, "left").withColumn(
-        "_salt",
-        F.when(
-            F.col("_salts").isNotNull(),
-            F.pmod(F.xxhash64(*salt_cols), F.col("_salts")).cast("int"),
-        ).otherwise(F.lit(0)),
-    ).drop("_salts")
-    spread = F.when(
-        F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)
-    ).otherwise(F.array(F.lit(0)))
-    salted_right = (
-        right.join(hot, key, "left")
-        .withColumn("_salt", F.explode(spread))
-        .drop("_salts")
-    )
-    return salted_left.join(salted_right, [key, "_salt"], "inner").drop("_salt")
+    hot = F.broadcast(hot_keys(left, right, key, rows_per_task))
+
+    def dealt(df: DataFrame, row_id: Sequence[str], own: str, other: str, mine: str, copied: str) -> DataFrame:
+        part = F.coalesce(F.pmod(F.xxhash64(*row_id), F.col(own)).cast("int"), F.lit(0))
+        copies = F.sequence(F.lit(0), F.coalesce(F.col(other), F.lit(1)) - 1)
+        return df.join(hot, key, "left").withColumn(mine, part).withColumn(copied, F.explode(copies)).drop(own, other)
+
+    lhs = dealt(left, left_id, "_lefts", "_rights", "_left", "_right")
+    rhs = dealt(right, right_id, "_rights", "_lefts", "_right", "_left")
+    return lhs.join(rhs, [key, "_left", "_right"], "inner").drop("_left", "_right")
 
 
 def join_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    salt_cols: Sequence[str] | None = None,
-    hot_fraction: float = 0.001,
-    rows_per_task: int = 2_000_000,
-    max_salt: int = 4096,
+    left: DataFrame, right: DataFrame, salt_cols: Sequence[str] | None = None, rows_per_task: int = 2_000_000
 ) -> DataFrame:
-    """Inner equi-join of parsed pairs: (key, left_value, right_value), m x n rows per key."""
+    """Inner equi-join of parsed pairs: (key, left_value, right_value), m x n rows per key.
+
+    ``salt_cols`` identify a left row; with them, hot keys are split.
+    """
     lhs = left.withColumnRenamed("value", "left_value")
     rhs = right.select("key", F.col("value").alias("right_value"))
     if salt_cols:
-        joined = skewed_inner_join(lhs, rhs, "key", salt_cols, hot_fraction, rows_per_task, max_salt)
+        joined = skewed_inner_join(lhs, rhs, "key", salt_cols, ["right_value"], rows_per_task)
     else:
         joined = lhs.join(rhs, "key", "inner")
     return joined.select("key", "left_value", "right_value")

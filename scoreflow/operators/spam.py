@@ -46,7 +46,7 @@ def flag_condition(
     rule: str, total: Column, window_sum: Column, window_count: Column, weight: float = SPAM_WEIGHT
 ) -> Column:
     """Whether a user total is flagged against its window's mean (sum / count), exactly."""
-    frac = Fraction(weight).limit_denominator(1_000_000)
+    frac = Fraction(str(weight))  # the decimal number as written, exactly
     p, q = frac.numerator, frac.denominator
     lhs_total = _exact(total) * _exact(window_count)
     if rule == "documented":

@@ -54,7 +54,7 @@ def pairs_parse_quarantine(spark: SparkSession, data_dir: str, out_dir: str | No
     out = output_dir(spark, "pairs_parse", out_dir)
     parsed = materialize(text.parse_pairs_marked(pair_lines(spark, data_dir)), f"{out}/all")
     parsed.where("ok").select(*LINE_KEYS, "key", "value").write.parquet(f"{out}/pairs")
-    parsed.where("NOT ok").select(*LINE_KEYS).write.parquet(f"{out}/rejected")
+    _quarantine(pair_lines(spark, data_dir), f"{out}/rejected")
     return parsed
 
 
@@ -137,11 +137,11 @@ def numbers_parse_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
     """Every number line with ok and its value; valid and invalid lines go to two outputs."""
     out = output_dir(spark, "numbers_parse", out_dir)
     parsed = materialize(
-        text.parse_numbers(number_lines(spark, data_dir), keep=LINE_KEYS), f"{out}/all"
+        text.parse_numbers(number_lines(spark, data_dir), keep=[*LINE_KEYS, "line"]), f"{out}/all"
     )
     parsed.where("ok").select(*LINE_KEYS, "n").write.parquet(f"{out}/valid")
-    parsed.where("NOT ok").select(*LINE_KEYS).write.parquet(f"{out}/invalid")
-    return parsed
+    parsed.where("NOT ok").select(*LINE_KEYS, "line").write.parquet(f"{out}/invalid")
+    return parsed.drop("line")
 
 
 def numbers_sum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,7 @@ from scoreflow.functions.time import plus
 from scoreflow.operators import joins, lateness, scores
 from scoreflow.operators.fields import project_fields
 from scoreflow.operators.spam import count_rows
-from scoreflow.plans.common import output_dir, result_with_lines, save_metrics
-from scoreflow.session import session_time_zone
+from scoreflow.plans.common import materialize, output_dir, result_with_lines, save_metrics
 from scoreflow.sinks.tables import append_table
 from scoreflow.sources.tables import (
     GAME_EVENT_SCHEMA,
@@ -75,10 +74,10 @@ def team_score_totals_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
-def _team_window_line(spark: SparkSession, size: str = scores.SCORE_WINDOW):
+def _team_window_line(size: str = scores.SCORE_WINDOW):
     start = F.col("window_start")
     return reports.team_window_line(
-        start, plus(start, size), F.col("team"), F.col("total_score"), session_time_zone(spark)
+        start, plus(start, size), F.col("team"), F.col("total_score")
     )
 
 
@@ -86,7 +85,7 @@ def windowed_team_scores_job(spark: SparkSession, data_dir: str, out_dir: str |
     """Team totals per one-minute window, written as team report lines."""
     out = output_dir(spark, "windowed_team_scores", out_dir)
     totals = scores.windowed_team_scores(game_events(spark, data_dir))
-    return result_with_lines(totals, _team_window_line(spark), out)
+    return result_with_lines(totals, _team_window_line(), out)
 
 
 def events_with_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +110,9 @@ def team_scores_table_append(spark: SparkSession, data_dir: str, table: str | No
     table = table or _table_name("team_scores")
     location = location or output_dir(spark, "team_scores_table", None)
     rows = project_fields(scores.windowed_team_scores(game_events(spark, data_dir)), TEAM_SCORE_FIELDS)
+    rows = materialize(rows, output_dir(spark, "team_scores_appended", None))
     append_table(rows, table, location)
-    return spark.table(table)
+    return rows
 
 
 def user_team_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def user_team_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_team_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute team totals rendered as team report lines (start in US Pacific time)."""
     totals = scores.windowed_team_scores(game_events(spark, data_dir))
-    return totals.select(_team_window_line(spark).alias("line"))
+    return totals.select(_team_window_line().alias("line"))
 
 
 def user_score_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +158,7 @@ def triggered_team_report_lines(spark: SparkSession, data_dir: str) -> DataFrame
     panes = lateness.team_leaderboard_panes(game_events_with_arrival(spark, data_dir))
     line = reports.triggered_team_line(
         F.col("window_start"), F.col("window_end"), F.col("team"), F.col("fired_at"),
-        F.col("timing"), F.col("total_score"), session_time_zone(spark),
+        F.col("timing"), F.col("total_score"),
     )
     return panes.select(line.alias("line"))
 

@@ -20,7 +20,7 @@ def clean_team_scores_job(
     out = output_dir(spark, f"clean_team_scores_{rule}", out_dir)
     obs = Observation("flagged")
     clean = spam.clean_team_scores(game_events(spark, data_dir), rule, flagged_metric=obs)
-    result = result_with_lines(clean, _team_window_line(spark), out)
+    result = result_with_lines(clean, _team_window_line(), out)
     save_metrics(spark, {"rule": rule, **obs.get}, f"{out}/metrics")
     return result
 

@@ -49,10 +49,11 @@ def topic_word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None
 def topic_file_join_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pair bodies of the pair topic joined with the right pair files on the body's key."""
     out = output_dir(spark, "topic_file_join", out_dir)
-    bodies = decode_records(topic_records(spark, data_dir, [PAIR_TOPIC]))
-    left = joins.parsed_pairs(bodies, "value")
+    place = ["partition", "offset"]
+    bodies = decode_records(topic_records(spark, data_dir, [PAIR_TOPIC]), keep=place)
+    left = joins.parsed_pairs(bodies, "value", keep=place)
     right = joins.parsed_pairs(pair_lines(spark, data_dir, RIGHT_PAIRS))
-    joined = joins.join_pairs(left, right)
+    joined = joins.join_pairs(left, right, salt_cols=place)
     return result_with_lines(
         joined, reports.joined_line(F.col("key"), F.col("left_value"), F.col("right_value")), out
     )

@@ -60,7 +60,3 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the work root for one run of a job."""
     return f"{work_root(spark)}/scoreflow/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def session_time_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone", "UTC")

@@ -12,22 +12,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scoreflow.sources.tables import read_if_present
+
 
 def append_table(df: DataFrame, table: str, path: str | None = None) -> None:
-    """Append ``df`` to ``table``, creating it (at ``path`` when given) if missing."""
-    spark = df.sparkSession
-    if spark.catalog.tableExists(table):
-        df.write.mode("append").insertInto(table)
-    else:
-        writer = df.write.mode("append").format("parquet")
-        if path:
-            writer = writer.option("path", path)
-        writer.saveAsTable(table)
+    """Append ``df`` to ``table`` by column name, creating it (at ``path`` when given) if missing."""
+    writer = df.write.mode("append").format("parquet")
+    if path and not df.sparkSession.catalog.tableExists(table):
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
 
 
 def write_update_log(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -80,10 +77,7 @@ def merge_into_table(
     gives).  Only the partitions named in ``updates`` are read and rewritten.
     """
     spark = updates.sparkSession
-    try:
-        current = spark.read.parquet(table_path)
-    except AnalysisException:
-        current = None  # the first batch creates the table
+    current = read_if_present(spark, table_path)  # the first batch creates the table
     if current is None:
         merged = updates
     else:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreflow.functions.topics import decode_key, decode_text, encode_key, encode_text
-from scoreflow.sources.tables import TOPIC_RECORD_SCHEMA, read_declared
+from scoreflow.sources.tables import TOPIC_RECORD_SCHEMA, read_declared, read_if_present
 
 
 def read_kafka_snapshot(
@@ -46,9 +46,10 @@ def read_record_log(
     return df
 
 
-def decode_records(records: DataFrame) -> DataFrame:
-    """(topic, key, value): key as a big-endian long, value as UTF-8 text; metadata dropped."""
+def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """(*keep, topic, key, value): key as a big-endian long, value as UTF-8 text."""
     return records.select(
+        *keep,
         "topic",
         decode_key(F.col("key")).alias("key"),
         decode_text(F.col("value")).alias("value"),
@@ -75,13 +76,17 @@ def publish_kafka(records: DataFrame, servers: str, topic: str) -> None:
 def publish_record_log(records: DataFrame, path: str, topic: str) -> None:
     """Append (key, value) records to a record log as topic ``topic``.
 
-    Each Spark partition becomes one topic partition; offsets grow within a partition.
+    Each Spark partition becomes one topic partition; offsets grow within a partition and go on
+    after the highest one that the topic has.
     """
+    log = read_if_present(records.sparkSession, path)
+    last = log.where(F.col("topic") == topic).agg(F.max("offset")).first()[0] if log else None
+    following = 0 if last is None else last + 1
     (
         records.select(
             F.lit(topic).alias("topic"),
             F.spark_partition_id().alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
+            (F.monotonically_increasing_id() + following).alias("offset"),
             "key",
             "value",
             F.current_timestamp().alias("timestamp"),

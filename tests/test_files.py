@@ -41,8 +41,7 @@ def test_group_values_keeps_repeats_sorted_by_code_point(spark):
 def test_join_pairs_plain_and_salted(left, right):
     want = bag([("a", "1", "x"), ("a", "1", "y"), ("a", "2", "x"), ("a", "2", "y"), ("b", "3", "z")])
     assert bag(joins.join_pairs(left, right).collect()) == want
-    salted = joins.join_pairs(left, right, salt_cols=("file_path", "line_no"), hot_fraction=0.3,
-                              rows_per_task=1)
+    salted = joins.join_pairs(left, right, salt_cols=("file_path", "line_no"), rows_per_task=1)
     assert bag(salted.collect()) == want
 
 
@@ -50,15 +49,15 @@ def test_salted_join_on_hot_key_matches_plain_join(spark):
     # One key holds most left lines, as hot accounts do.
     vals = [f"hot,{i % 7}" for i in range(2000)] + [f"k{i},{i}" for i in range(300)]
     lhs = joins.parsed_pairs(lines(spark, "l/", vals), keep=("file_path", "line_no"))
-    rhs = joins.parsed_pairs(lines(spark, "r/", ["hot,A", "hot,B"] + [f"k{i},r" for i in range(0, 300, 3)]))
+    rhs = joins.parsed_pairs(lines(spark, "r/", ["hot,A", "hot,B"] * 200 + [f"k{i},r" for i in range(0, 300, 3)]))
     plain = joins.join_pairs(lhs, rhs)
     salted = joins.join_pairs(lhs, rhs, salt_cols=("file_path", "line_no"), rows_per_task=300)
     assert bag(salted.collect()) == bag(plain.collect())
-    # The hot key is split into ceil(2000 / 300) = 7 sub-keys; the others stay whole.
-    hot = joins.hot_keys(lhs, "key", 0.001, 300, 4096).collect()
-    assert [(r["key"], r["_salts"]) for r in hot] == [("hot", 7)]
+    # The hot key is dealt into ceil(2000 / 300) = 7 by ceil(400 / 300) = 2 parts; others stay whole.
+    hot = joins.hot_keys(lhs, rhs, "key", 300).collect()
+    assert [tuple(r) for r in hot] == [("hot", 7, 2)]
     counts = joins.joined_pair_counts(lhs, rhs)
-    assert counts.agg(F.sum("joined_rows")).first()[0] == plain.count() == 4100
+    assert counts.agg(F.sum("joined_rows")).first()[0] == plain.count() == 800_100
 
 
 def test_key_value_counts(left, spark):
@@ -112,10 +111,10 @@ def test_word_pairs(spark):
 
 
 def test_word_count_messages(spark):
-    msgs = ["hi there", "hi", "hi sue bob", "hi sue", "hi bob", ""]
+    msgs = ["late train again", "train", "no train today", "today again", ""]
     df = spark.createDataFrame([(m,) for m in msgs], "value string")
     got = aggregates.word_count(df, "value").collect()
-    assert bag(got) == bag([("hi", 5), ("sue", 2), ("bob", 2), ("there", 1)])
+    assert bag(got) == bag([("train", 3), ("again", 2), ("today", 2), ("late", 1), ("no", 1)])
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 17])

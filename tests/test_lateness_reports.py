@@ -69,7 +69,7 @@ def test_report_lines(spark):
         reports.joined_line(F.col("key"), F.col("l"), F.col("r")),
         reports.mean_line(F.col("mean")),
         reports.user_score_line(F.col("key"), F.col("n")),
-        reports.team_window_line(F.col("ws"), F.col("we"), F.col("team"), F.col("total"), "UTC"),
+        reports.team_window_line(F.col("ws"), F.col("we"), F.col("team"), F.col("total")),
         reports.user_score_line(F.col("key"), F.col("missing")),
         reports.mean_line(F.lit(1e7)),
     ).first()
@@ -91,18 +91,33 @@ def test_pacific_time_follows_daylight_saving(spark):
     from pyspark.sql import functions as F
 
     df = spark.createDataFrame([(datetime(2024, 7, 1, tzinfo=timezone.utc),)], "t timestamp")
-    got = df.select(reports.format_in_zone(F.col("t"), reports.REPORT_TIME_ZONE,
-                                           reports.LOCAL_TIME_FORMAT, "UTC")).first()[0]
+    got = df.select(reports.wall_time(F.col("t"), reports.REPORT_TIME_ZONE)).first()[0]
     assert got == "2024-06-30 17:00:00.000"
 
 
+def test_repeated_and_skipped_hours_of_the_session_zone(spark):
+    from datetime import datetime, timezone
+
+    from pyspark.sql import functions as F
+
+    hours = [datetime(2024, 11, 3, h, 30, tzinfo=timezone.utc) for h in (5, 6)] + [datetime(2024, 3, 10, 2, 30, tzinfo=timezone.utc)]
+    df = spark.createDataFrame([(h,) for h in hours], "t timestamp").coalesce(1)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(reports.utc_instant(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2024-11-03T05:30:00.000Z", "2024-11-03T06:30:00.000Z", "2024-03-10T02:30:00.000Z"]
+
+
 def test_triggered_line(spark):
     from pyspark.sql import functions as F
 
     df = spark.createDataFrame([(ts(0), ts(60), "red", ts(65), "ON_TIME", 10)],
                                "ws timestamp, we timestamp, team string, f timestamp, x string, n long")
     line = df.select(reports.triggered_team_line(
-        F.col("ws"), F.col("we"), F.col("team"), F.col("f"), F.col("x"), F.col("n"), "UTC"
+        F.col("ws"), F.col("we"), F.col("team"), F.col("f"), F.col("x"), F.col("n")
     )).first()[0]
     assert line == (
         "[2024-01-01T00:00:00.000Z..2024-01-01T00:01:00.000Z) : team: red processing_time: "
@@ -124,7 +139,7 @@ def test_reports_do_not_depend_on_session_zone(spark, zone):
         totals = windowed_team_scores(ev)
         line = totals.select(reports.team_window_line(
             F.col("window_start"), F.col("window_start") + F.expr("INTERVAL 1 MINUTE"),
-            F.col("team"), F.col("total_score"), zone,
+            F.col("team"), F.col("total_score"),
         ).alias("l")).orderBy("l").collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
@@ -142,7 +157,7 @@ def test_keyed_and_triggered_user_lines(spark):
     df = spark.createDataFrame([("a", 8, ts(65))], "k string, n long, t timestamp")
     row = df.select(
         reports.keyed_score_line(F.col("k"), F.col("n")),
-        reports.triggered_user_line(F.col("k"), F.col("t"), F.col("n"), "UTC"),
+        reports.triggered_user_line(F.col("k"), F.col("t"), F.col("n")),
     ).first()
     assert list(row) == ["key:a   value:8", "user: a processing_time: 2023-12-31 16:01:05.000 total_score:8"]
 

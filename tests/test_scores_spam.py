@@ -96,3 +96,13 @@ def test_window_totals_add_up(spark, sf_dir):
 def test_multi_team_users(events):
     got = scores.multi_team_users(events).collect()
     assert bag(got) == bag([(ts(0), "R", 2, 36)])
+
+
+def test_tiny_weight_stays_as_written(spark):
+    from pyspark.sql import functions as F
+
+    from scoreflow.operators.spam import flag_condition
+
+    df = spark.createDataFrame([(1, 40_000_000, 1), (10, 40_000_000, 1)], "total long, s long, n long").coalesce(1)
+    flagged = df.select(flag_condition("documented", F.col("total"), F.col("s"), F.col("n"), 1e-7)).collect()
+    assert [r[0] for r in flagged] == [False, True]

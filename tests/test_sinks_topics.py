@@ -69,7 +69,7 @@ def test_merge_into_table_upserts_and_is_idempotent(spark, scratch):
 
 def test_record_log_round_trip(spark, scratch):
     lines = spark.createDataFrame(
-        [(1, "hi there"), (2, ""), (-2, "Café 你好"), (2, "")], "line_no long, line string"
+        [(1, "late train"), (2, ""), (-2, "Café 你好"), (2, "")], "line_no long, line string"
     )
     publish_record_log(encode_records(lines, "line", key_col="line_no"), scratch, "words")
     back = decode_records(read_record_log(spark, scratch, ["words"])).select("key", "value")
@@ -88,3 +88,17 @@ def test_decode_records_from_snapshot(spark):
     )
     got = decode_records(recs).collect()
     assert bag(got) == bag([("chatter", 1, "hi"), ("chatter", -2, "�x"), ("chatter_raw", None, None)])
+
+
+def test_second_publish_goes_on_after_the_last_offset(spark, scratch):
+    lines = spark.createDataFrame([("a",), ("b",), ("c",)], "line string").repartition(2)
+    for _ in range(2):
+        publish_record_log(encode_records(lines, "line"), scratch, "words")
+    log = read_record_log(spark, scratch, ["words"])
+    assert log.count() == log.select("topic", "partition", "offset").distinct().count() == 6
+
+
+def test_append_goes_by_column_name(spark, scratch):
+    append_table(spark.createDataFrame([("u", "red")], "user_name string, team string"), "t_by_name", f"{scratch}/t")
+    append_table(spark.createDataFrame([("blue", "v")], "team string, user_name string"), "t_by_name", f"{scratch}/t")
+    assert bag(spark.table("t_by_name").select("user_name", "team").collect()) == bag([("u", "red"), ("v", "blue")])

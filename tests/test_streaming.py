@@ -201,8 +201,8 @@ def test_topic_streams_resume_without_double_counting(spark, scratch):
     from scoreflow.sources.streams import read_record_stream
 
     log = f"{scratch}/log"
-    first = [("chatter", "hi there"), ("chatter_raw", "hi sue"), ("pair_feed", "a,1"), ("chatter", None)]
-    second = [("chatter", "hi bob"), ("pair_feed", "a,2"), ("pair_feed", "bad"), ("pair_feed", "b,3,")]
+    first = [("chatter", "train late"), ("chatter_raw", "train again"), ("pair_feed", "a,1"), ("chatter", None)]
+    second = [("chatter", "train today"), ("pair_feed", "a,2"), ("pair_feed", "bad"), ("pair_feed", "b,3,")]
     right = parsed_pairs(spark.createDataFrame([("a,x",), ("b,y",), ("a,z",)], "line string"))
 
     def run_both():
@@ -217,7 +217,7 @@ def test_topic_streams_resume_without_double_counting(spark, scratch):
     run_both()
     run_both()
     counts = latest_per_key(spark, f"{scratch}/wc", ["word"]).collect()
-    assert bag(counts) == bag([("hi", 3), ("there", 1), ("sue", 1), ("bob", 1)])
+    assert bag(counts) == bag([("train", 3), ("late", 1), ("again", 1), ("today", 1)])
     joined = spark.read.parquet(f"{scratch}/j").collect()
     assert bag(joined) == bag([("a", "1", "x"), ("a", "1", "z"), ("a", "2", "x"), ("a", "2", "z"),
                                ("b", "3", "y")])
