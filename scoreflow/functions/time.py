@@ -32,6 +32,16 @@ def tumbling_window(ts: Column | str, size: str) -> Column:
     return F.window(ts, size)
 
 
+def closes_by_watermark(column: Column, name: str) -> Column:
+    """``column`` as ``name``, marked as the event-time key that a stream's watermark closes.
+
+    A stream grouped by it drops (and in append mode emits) a group once the watermark passes it,
+    although the watermark itself follows another column, such as the arrival time.  Spark finds
+    the event-time key of a group by this field of the column's metadata.
+    """
+    return column.alias(name, metadata={"spark.watermarkDelayMs": 0})
+
+
 def plus(ts: Column, duration: str) -> Column:
     """``ts`` moved forward by ``duration``."""
     return ts + F.expr(f"INTERVAL {duration_micros(duration)} MICROSECONDS")

@@ -1,18 +1,23 @@
 """Warehouse tables: create-if-missing appends, per-batch update logs and keyed upserts.
 
-Tables are Parquet folders registered in the session catalog.  Without a transactional table
-format, an upsert rewrites only the partitions its updates touch: updates carry a partition
-column (a time bucket or a hash bucket of the key), the affected partitions are merged with the
-updates, staged in a folder of their own, and swapped in with a dynamic partition overwrite.
-Updates hold absolute values, not increments, so replaying a batch after a failure gives the
-same table.
+A table that a stream upserts is a Parquet folder with three parts:
+
+- ``updates/batch_id=N``: the rows that micro-batch N changed, with their new values;
+- ``base/<id>``: one row per key, compacted from everything up to some batch;
+- ``versions``: one row per finished base, written after it.
+
+Readers take the newest finished base and the updates after it.  Nothing that a reader may see is
+ever replaced by something else, so a stop at any moment leaves the table whole.  Updates hold
+absolute values, not increments, so a batch that is run again changes nothing.  Bases that a newer
+one follows, and the updates they hold, can be removed by the storage's retention rules.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,86 +54,55 @@ def update_log_sink(
     return writer.start()
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row per key across an update log (by batch id)."""
-    log = spark.read.parquet(path)
+def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     value_cols = [c for c in log.columns if c not in (*keys, "batch_id")]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v")
-    )
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
-def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
-    """A stable bucket number of the key, for partitioning upsert tables."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
-def merge_into_table(
-    updates: DataFrame,
-    table_path: str,
-    keys: Sequence[str],
-    partition_col: str,
-    staging_path: str,
-) -> None:
-    """Upsert ``updates`` into the Parquet table at ``table_path`` by ``keys``.
-
-    ``updates`` must hold ``partition_col`` and one row per key (as a stream's update mode
-    gives).  Only the partitions named in ``updates`` are read and rewritten.
-    """
-    spark = updates.sparkSession
-    current = read_if_present(spark, table_path)  # the first batch creates the table
-    if current is None:
-        merged = updates
-    else:
-        # One row per touched partition: at most the table's partition count, so it is broadcast.
-        touched = updates.select(partition_col).distinct()
-        old = current.join(F.broadcast(touched), partition_col, "left_semi")
-        upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
-        same_key = None
-        for k in keys:
-            c = old[k].eqNullSafe(upd_keys[f"_u_{k}"])
-            same_key = c if same_key is None else (same_key & c)
-        # Null-safe: a null key is one key of the table, replaced like any other.
-        keep = old.join(upd_keys, same_key, "left_anti")
-        merged = keep.unionByName(updates.select(*current.columns))
-    # Stage first: the table cannot be read and overwritten by the same job.
-    merged.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table_path)
-    )
+def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row per key across an update log (by batch id)."""
+    return _latest(spark.read.parquet(path), keys)
 
 
-def merge_sink(
-    df: DataFrame,
-    table_path: str,
-    keys: Sequence[str],
-    partition_expr: Column,
-    partition_col: str,
-    checkpoint: str,
-    staging_root: str,
-    output_mode: str = "update",
-    trigger: dict | None = None,
+# Micro-batches between two compactions of an upserted table.
+COMPACT_EVERY = 50
+
+
+def read_upserted(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The current row of every key of an upserted table."""
+    updates = spark.read.parquet(f"{path}/updates")
+    versions = read_if_present(spark, f"{path}/versions")
+    newest = versions.orderBy(F.desc("through")).first() if versions else None
+    if newest is None:
+        return _latest(updates, keys)
+    base = spark.read.parquet(f"{path}/base/{newest['base']}")
+    base = base.withColumn("batch_id", F.lit(newest["through"]))
+    # The partition filter keeps compacted updates from being read.
+    return _latest(base.unionByName(updates.where(F.col("batch_id") > newest["through"])), keys)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], through: int) -> None:
+    """Write a new base that holds all updates up to batch ``through``, then make it known."""
+    base = uuid.uuid4().hex
+    read_upserted(spark, path, keys).write.parquet(f"{path}/base/{base}")
+    version = spark.createDataFrame([(through, base)], "through long, base string")
+    version.coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
+def upsert_sink(
+    df: DataFrame, path: str, keys: Sequence[str], checkpoint: str, trigger: dict | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Stream updates and upsert each micro-batch into a keyed table."""
+    """Stream updates (one row per changed key and micro-batch) into an upserted table."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds several steps of the merge; persisting it runs the stream's
-        # aggregation once per micro-batch.
-        rows = batch.withColumn(partition_col, partition_expr).persist()
-        try:
-            merge_into_table(
-                rows, table_path, keys, partition_col, f"{staging_root}/batch_id={batch_id}"
-            )
-        finally:
-            rows.unpersist()
+        write_update_log(batch, batch_id, f"{path}/updates")
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, path, keys, batch_id)
 
     writer = (
-        df.writeStream.outputMode(output_mode)
+        df.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(per_batch)
     )

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreflow.functions.time import duration_micros, tumbling_window
+from scoreflow.functions.time import closes_by_watermark, duration_micros, tumbling_window
 from scoreflow.operators import aggregates, joins, spam
 from scoreflow.operators.lateness import counted_rows, late_arrival_audit
-from scoreflow.sinks.tables import hash_bucket, merge_sink, update_log_sink
+from scoreflow.sinks.tables import COMPACT_EVERY, update_log_sink, upsert_sink
 from scoreflow.sources.topics import decode_records
 
 SCORE_WINDOW = "1 minute"
@@ -35,6 +35,25 @@ def _writer(df: DataFrame, checkpoint: str, output_mode: str, trigger: dict | No
     return w.trigger(**trigger) if trigger else w
 
 
+def _window_totals(
+    events: DataFrame, keys: Sequence[str], size: str, delay: str, lateness: str | None = None
+) -> DataFrame:
+    """Totals per (window, *keys) of the rows that arrived before window end + delay (+ lateness).
+
+    The watermark follows ``arrival_ts``, so an event dated ahead of its arrival closes no other
+    window early.  Rows come in the order of their arrival, hence none that counts is ever late.
+    """
+    window = closes_by_watermark(tumbling_window("ts", size), "window")
+    return (
+        events.withWatermark("arrival_ts", _lag(delay, *([lateness] if lateness else [])))
+        .transform(lambda d: counted_rows(d, size, delay, lateness))
+        .select(window, *keys, "score")
+        .groupBy("window", *keys)
+        .agg(F.sum(F.col("score").cast("long")).alias("total_score"))
+        .select(F.col("window.start").alias("window_start"), *keys, "total_score")
+    )
+
+
 # ---- leaderboards ----------------------------------------------------------------------------
 
 def user_leaderboard_stream(events: DataFrame) -> DataFrame:
@@ -53,18 +72,10 @@ def team_leaderboard_stream(
 ) -> DataFrame:
     """Cumulative window totals per team, corrected by late rows until the lateness expires.
 
-    A row counts iff arrival_ts < window end + delay + lateness.  The watermark on ``ts`` lags by
-    delay + lateness, so a window's state is dropped once it can receive no counted row.
-    Run in update mode.
+    A row counts iff arrival_ts < window end + delay + lateness.  A window's state is dropped once
+    it can receive no counted row.  Run in update mode.
     """
-    w = tumbling_window("ts", size)
-    return (
-        events.withWatermark("ts", _lag(delay, lateness))
-        .transform(lambda d: counted_rows(d, size, delay, lateness))
-        .groupBy(w.alias("window"), "team")
-        .agg(F.sum(F.col("score").cast("long")).alias("total_score"))
-        .select(F.col("window.start").alias("window_start"), "team", "total_score")
-    )
+    return _window_totals(events, ["team"], size, delay, lateness)
 
 
 def final_window_totals_stream(
@@ -75,16 +86,9 @@ def final_window_totals_stream(
 ) -> DataFrame:
     """One final total per (window, *keys), emitted once the window closes.  Append mode.
 
-    A row counts iff arrival_ts < window end + delay; the watermark lags ``ts`` by the delay.
+    A row counts iff arrival_ts < window end + delay.
     """
-    w = tumbling_window("ts", size)
-    return (
-        events.withWatermark("ts", _lag(delay))
-        .transform(lambda d: counted_rows(d, size, delay))
-        .groupBy(w.alias("window"), *keys)
-        .agg(F.sum(F.col("score").cast("long")).alias("total_score"))
-        .select(F.col("window.start").alias("window_start"), *keys, "total_score")
-    )
+    return _window_totals(events, keys, size, delay)
 
 
 def start_user_leaderboard(
@@ -117,34 +121,21 @@ def start_final_window_totals(
 # ---- upsert tables ---------------------------------------------------------------------------
 
 def start_team_leaderboard_merge(
-    events: DataFrame, table_path: str, checkpoint: str, staging_root: str,
-    trigger: dict | None = None, **params,
+    events: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+    compact_every: int = COMPACT_EVERY, **params,
 ) -> StreamingQuery:
-    """Keep a table of current team window totals, upserting each micro-batch's updates.
-
-    The table is partitioned by the hour of the window, so a batch rewrites only the hours its
-    updates touch (recent windows, plus any within the lateness horizon).
-    """
-    return merge_sink(
-        team_leaderboard_stream(events, **params), table_path, ["window_start", "team"],
-        F.date_format(F.col("window_start"), "yyyyMMddHH"), "window_hour", checkpoint,
-        staging_root, "update", trigger,
-    )
+    """Keep a table of current team window totals; read it with ``read_upserted``."""
+    return upsert_sink(team_leaderboard_stream(events, **params), table_path,
+                       ["window_start", "team"], checkpoint, trigger, compact_every)
 
 
 def start_user_leaderboard_merge(
-    events: DataFrame, table_path: str, checkpoint: str, staging_root: str,
-    buckets: int = 16, trigger: dict | None = None,
+    events: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Keep a table of current all-time user totals, upserting each micro-batch's updates.
-
-    The table is partitioned by a hash bucket of the user name.
-    """
-    return merge_sink(
-        user_leaderboard_stream(events), table_path, ["user_name"],
-        hash_bucket(["user_name"], buckets), "user_bucket", checkpoint, staging_root,
-        "update", trigger,
-    )
+    """Keep a table of current all-time user totals; read it with ``read_upserted``."""
+    return upsert_sink(user_leaderboard_stream(events), table_path, ["user_name"], checkpoint,
+                       trigger, compact_every)
 
 
 # ---- spam filter -----------------------------------------------------------------------------

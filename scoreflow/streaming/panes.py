@@ -7,10 +7,9 @@ stages:
 1. Pane sums.  A built-in streaming aggregation by (window, team, timing, fired_at) in append
    mode emits each pane's sum exactly once, when it is complete.  Every row before close also
    stands for its window's ON_TIME pane (with no score), so that pane always exists.  The
-   watermark is on ``fired_at`` and lags it by the window size plus the delay: no pane fires
-   later than that after the rows that form it arrive, and rows arrive in arrival order, so a
-   pane is emitted only once every row that belongs to it has been counted, and no counted row
-   is ever late.  The aggregation combines rows map-side, so a busy team costs a hash-table
+   watermark follows ``arrival_ts``, and a pane fires no earlier than the rows that form it
+   arrive.  As rows come in the order of their arrival, a pane is emitted only once every row that
+   belongs to it has been counted, whatever the cadences.  The aggregation combines rows map-side, so a busy team costs a hash-table
    update per row, never Python.
 2. Running totals.  ``transformWithStateInPandas`` receives only the completed panes (a few
    per window and team), adds their sums in firing order to the running totals kept in state,
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from scoreflow.functions.time import duration_micros
+from scoreflow.functions.time import closes_by_watermark, duration_micros
 from scoreflow.operators.lateness import (
     ALLOWED_LATENESS,
     CLOSE_DELAY,
@@ -57,6 +56,8 @@ def pane_sums_stream(
     late: str = LATE_EVERY,
 ) -> DataFrame:
     """(window_start, team, timing, fired_at, pane_sum), each pane once when complete."""
+    # One millisecond behind, so that a row arriving at the very time its pane fires still counts.
+    events = events.withWatermark("arrival_ts", "1 millisecond")
     panes = assign_panes(events, size, delay, lateness, early, late)
     own = F.struct(F.col("timing").alias("timing"), F.col("fired_at").alias("fired_at"),
                    F.col("score").cast("long").alias("score"))
@@ -67,12 +68,10 @@ def pane_sums_stream(
         F.explode(
             F.when(F.col("timing") == "EARLY", F.array(own, on_time)).otherwise(F.array(own))
         ).alias("p"),
-    ).select("window_start", "team", "p.timing", "p.fired_at", "p.score")
-    lag_ms = (duration_micros(size) + duration_micros(delay)) // 1000 + 1
-    return (
-        tagged.withWatermark("fired_at", f"{lag_ms} milliseconds")
-        .groupBy("window_start", "team", "timing", "fired_at")
-        .agg(F.sum("score").alias("pane_sum"))
+    ).select("window_start", "team", "p.timing",
+             closes_by_watermark(F.col("p.fired_at"), "fired_at"), "p.score")
+    return tagged.groupBy("window_start", "team", "timing", "fired_at").agg(
+        F.sum("score").alias("pane_sum")
     )
 
 

@@ -5,7 +5,13 @@ import os
 from pyspark.sql import functions as F
 
 from scoreflow.operators.fields import project_fields
-from scoreflow.sinks.tables import append_table, latest_per_key, merge_into_table, write_update_log
+from scoreflow.sinks.tables import (
+    append_table,
+    compact,
+    latest_per_key,
+    read_upserted,
+    write_update_log,
+)
 from scoreflow.sinks.text import write_lines, write_lines_partitioned
 from scoreflow.sources.tables import read_text_files
 from scoreflow.sources.topics import (
@@ -52,19 +58,25 @@ def test_update_log_latest_per_key(spark, scratch):
     assert bag(got) == bag([("a", 5), ("b", 2), (None, 7)])
 
 
-def test_merge_into_table_upserts_and_is_idempotent(spark, scratch):
-    table = f"{scratch}/table"
-
-    def batch(rows):
-        return spark.createDataFrame(rows, "k string, v long").withColumn(
-            "part", F.when(F.col("k").isNull(), "z").otherwise(F.substring("k", 1, 1))
-        )
-
-    merge_into_table(batch([("a1", 1), ("b1", 2), (None, 3)]), table, ["k"], "part", f"{scratch}/s0")
-    merge_into_table(batch([("a1", 4), (None, 5)]), table, ["k"], "part", f"{scratch}/s1")
-    merge_into_table(batch([("a1", 4), (None, 5)]), table, ["k"], "part", f"{scratch}/s2")
-    got = spark.read.parquet(table).select("k", "v").collect()
-    assert bag(got) == bag([("a1", 4), ("b1", 2), (None, 5)])
+def test_upserted_table_stays_whole_when_a_compaction_stops(spark, scratch):
+    def update(batch_id, rows):
+        write_update_log(spark.createDataFrame(rows, "k string, v long"), batch_id, f"{scratch}/updates")
+
+    def current():
+        return bag(read_upserted(spark, scratch, ["k"]).collect())
+
+    update(0, [("a", 1), ("b", 2), (None, 3)])
+    update(1, [("a", 4), (None, 5)])
+    want = bag([("a", 4), ("b", 2), (None, 5)])
+    # A base without a version is one whose writing stopped: readers pass over it.
+    spark.createDataFrame([("a", 0)], "k string, v long").write.parquet(f"{scratch}/base/unfinished")
+    assert current() == want
+    for _ in range(2):  # the second is the same batch run again after a stop
+        update(1, [("a", 4), (None, 5)])
+        compact(spark, scratch, ["k"], 1)
+        assert current() == want
+    update(2, [("b", 7)])
+    assert current() == bag([("a", 4), ("b", 7), (None, 5)])
 
 
 def test_record_log_round_trip(spark, scratch):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scoreflow.operators import lateness, spam
 from scoreflow.operators.joins import windowed_join
-from scoreflow.sinks.tables import latest_per_key
+from scoreflow.sinks.tables import latest_per_key, read_upserted
 from scoreflow.sources.streams import read_event_stream
 from scoreflow.streaming import jobs
 from scoreflow.streaming.panes import start_team_leaderboard_panes
@@ -163,17 +163,70 @@ def test_event_ingest_exactly_once_across_restart(spark, scratch):
     assert bag(got) == bag([(u, t, s, ts(x), ts(a)) for u, t, s, x, a in rows])
 
 
-@pytest.mark.parametrize("buckets", [1, 4])
-def test_user_leaderboard_merge_table(spark, scratch, buckets):
+@pytest.mark.parametrize("compact_every", [1, 2, 50])
+def test_user_leaderboard_table_keeps_one_row_per_user(spark, scratch, compact_every):
     landing = f"{scratch}/in"
     land(spark, landing, 0, [("a", "red", 1, 1, 1), (None, "x", 2, 2, 2)])
-    land(spark, landing, 1, [("a", "red", 5, 3, 3), (None, "x", 1, 4, 4), ("c", "y", 1, 5, 5)])
+    land(spark, landing, 1, [("a", "red", 5, 3, 3), ("c", "y", 1, 5, 5)])
     run(jobs.start_user_leaderboard_merge(read_event_stream(spark, landing, 1), f"{scratch}/t",
-                                          f"{scratch}/ck", f"{scratch}/st", buckets, ONCE))
-    got = spark.read.parquet(f"{scratch}/t").select("user_name", "total_score").collect()
+                                          f"{scratch}/ck", ONCE, compact_every))
+    # Restarted with another setting.
+    land(spark, landing, 2, [(None, "x", 1, 6, 6)])
+    run(jobs.start_user_leaderboard_merge(read_event_stream(spark, landing, 1), f"{scratch}/t",
+                                          f"{scratch}/ck", ONCE, 3))
+    got = read_upserted(spark, f"{scratch}/t", ["user_name"]).collect()
     assert bag(got) == bag([("a", 6), (None, 3), ("c", 1)])
 
 
+def test_team_leaderboard_table_restarts_under_another_time_zone(spark, scratch):
+    landing = f"{scratch}/in"
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for i, other in enumerate(["UTC", "America/New_York"]):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            land(spark, landing, i, [("u", "red", i + 1, 10 + i, 10 + i)])
+            run(jobs.start_team_leaderboard_merge(read_event_stream(spark, landing, 1),
+                                                  f"{scratch}/t", f"{scratch}/ck", ONCE, 1))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    got = read_upserted(spark, f"{scratch}/t", ["window_start", "team"]).collect()
+    assert bag(got) == bag([(ts(0), "red", 3)])
+
+
+# Red 5 is dated an hour ahead of its arrival; the rows after it still belong to open windows.
+AHEAD = [("red", 4, 10, 10), ("red", 5, 3620, 20), ("red", 9, 30, 30), ("blue", 1, 70, 70)]
+
+
+def test_events_dated_ahead_close_no_window_early(spark, scratch):
+    landing = f"{scratch}/in"
+    for i, (t, s, x, a) in enumerate(AHEAD):
+        land(spark, landing, i, [("u", t, s, x, a)])
+    end_marker(spark, landing, 3620)
+    events = read_event_stream(spark, landing, 1)
+    run(jobs.start_final_window_totals(events, ["team"], f"{scratch}/f", f"{scratch}/ck1", ONCE))
+    run(jobs.start_team_leaderboard(events, f"{scratch}/l", f"{scratch}/ck2", ONCE))
+    run(start_team_leaderboard_panes(events, f"{scratch}/p", f"{scratch}/ck3", ONCE))
+    want = bag([(ts(0), "red", 13), (ts(3600), "red", 5), (ts(60), "blue", 1)])
+    assert bag(spark.read.parquet(f"{scratch}/f").collect()) == want
+    board = latest_per_key(spark, f"{scratch}/l", ["window_start", "team"]).where("team is not null")
+    assert bag(board.collect()) == want
+    batch = spark.createDataFrame([("u", t, s, ts(x), ts(a)) for t, s, x, a in AHEAD], DDL)
+    panes = lateness.team_leaderboard_panes(batch).drop("window_end").collect()
+    assert bag(spark.read.parquet(f"{scratch}/p").collect()) == bag(panes)
+
+
+def test_panes_with_a_long_late_cadence_match_batch_form(spark, scratch):
+    landing = f"{scratch}/in"
+    for i, (t, s, x, a) in enumerate(LATE_ROWS):
+        land(spark, landing, i, [("u", t, s, x, a)])
+    end_marker(spark, landing, 1900)
+    run(start_team_leaderboard_panes(read_event_stream(spark, landing, 1), f"{scratch}/out",
+                                     f"{scratch}/ck", ONCE, late="10 minutes"))
+    batch = spark.createDataFrame([("u", t, s, ts(x), ts(a)) for t, s, x, a in LATE_ROWS], DDL)
+    want = lateness.team_leaderboard_panes(batch, late="10 minutes").drop("window_end").collect()
+    assert bag(spark.read.parquet(f"{scratch}/out").collect()) == bag(want)
+
+
 def test_late_arrival_audit_stream_equals_batch(spark, scratch):
     landing = f"{scratch}/in"
     for i, (t, s, x, a) in enumerate(LATE_ROWS):
