@@ -2,11 +2,12 @@
 
 Spark has no Python aggregate with partial merging, so ``combine`` runs in two phases:
 
-1. ``mapInPandas`` folds each partition's rows into one accumulator per key (flushing early when
+1. ``mapInArrow`` folds each partition's rows into one accumulator per key (flushing early when
    a partition holds very many keys, so memory stays bounded);
-2. the partial rows are hash-partitioned by key and a second ``mapInPandas`` merges the
-   accumulators of each key and extracts the result, one Python call per Arrow batch rather than
-   one per key.
+2. the partial rows are hash-partitioned and sorted by key, and a second ``mapInArrow`` merges the
+   accumulators of one key after the other and extracts the results.
+
+Integers keep all their 64 bits, also beside nulls, which reach the caller as None.
 
 A key therefore reaches phase 2 with at most one accumulator per input partition (or per flush),
 however many rows it has, so a hot key does not load one task with its raw rows.  Results do not
@@ -21,8 +22,10 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 
@@ -54,7 +57,7 @@ class Aggregator:
             acc = self.add(acc, v)
         return acc
 
-    # Optional vectorised partials: given a batch with the key columns and the value column,
+    # Optional vectorised partials for batches without null values: given a batch with the key columns and the value column,
     # return one row per key with the accumulator fields (named as in accumulator_schema).
     add_frame = None
 
@@ -82,52 +85,56 @@ def combine(
     keys = list(keys)
     acc_schema = _fields(agg.accumulator_schema)
     acc_names = acc_schema.fieldNames()
-    key_ddl = _key_fields(df, keys)
-    partial_ddl = ", ".join(key_ddl + [f"{f.name} {f.dataType.simpleString()}" for f in acc_schema])
-
-    def to_frame(accs: dict) -> pd.DataFrame:
-        rows = [tuple(k) + tuple(a) for k, a in accs.items()]
-        return pd.DataFrame.from_records(rows, columns=keys + acc_names)
-
-    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if agg.add_frame is not None:
-            # One vectorised partial per batch; the merge phase combines a key's partials.
-            for pdf in batches:
-                if not pdf.empty:
-                    yield agg.add_frame(pdf, keys, value_col)[keys + acc_names]
-            return
+    partial_schema = StructType([df.schema[k] for k in keys] + acc_schema.fields)
+    result_schema = _fields(", ".join([*_key_fields(df, keys), f"{result_col} {agg.result_type}"]))
+    partial_arrow, result_arrow = to_arrow_schema(partial_schema), to_arrow_schema(result_schema)
+
+    def to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+        columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)]
+        return pa.RecordBatch.from_arrays(columns, schema=schema)
+
+    def clean(key: tuple) -> tuple:
+        return tuple(None if isinstance(x, float) and np.isnan(x) else x for x in key)
+
+    def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for k, g in pdf.groupby(keys, dropna=False, sort=False):
-                k = k if isinstance(k, tuple) else (k,)
-                k = tuple(None if (isinstance(x, float) and np.isnan(x)) else x for x in k)
-                acc = accs.get(k)
-                accs[k] = agg.add_all(agg.create() if acc is None else acc, g[value_col].to_numpy())
+        for batch in batches:
+            pdf = batch.to_pandas(integer_object_nulls=True)
+            if agg.add_frame is not None and not pdf[value_col].isna().any():
+                part = agg.add_frame(pdf, keys, value_col)[keys + acc_names]
+                for row in part.itertuples(index=False, name=None):
+                    k, acc = clean(row[: len(keys)]), row[len(keys):]
+                    accs[k] = agg.merge([accs[k], acc]) if k in accs else acc
+            else:
+                for k, g in pdf.groupby(keys, dropna=False, sort=False):
+                    k = clean(k)
+                    acc = accs[k] if k in accs else agg.create()
+                    accs[k] = agg.add_all(acc, g[value_col].to_numpy())
             if len(accs) >= flush_keys:
-                yield to_frame(accs)
+                yield to_batch([k + tuple(a) for k, a in accs.items()], partial_arrow)
                 accs = {}
         if accs:
-            yield to_frame(accs)
-
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        merged: dict = {}
-        for pdf in batches:
-            for row in pdf.itertuples(index=False, name=None):
-                k = tuple(None if (isinstance(x, float) and np.isnan(x)) else x
-                          for x in row[: len(keys)])
-                acc = tuple(row[len(keys):])
-                prev = merged.get(k)
-                merged[k] = acc if prev is None else agg.merge([prev, acc])
-        if merged:
-            rows = [k + (agg.extract(a),) for k, a in merged.items()]
-            yield pd.DataFrame.from_records(rows, columns=keys + [result_col])
-
-    partial = df.select(*keys, value_col).mapInPandas(partials, partial_ddl)
-    return partial.repartition(*keys).mapInPandas(
-        finish, ", ".join(key_ddl + [f"{result_col} {agg.result_type}"])
-    )
+            yield to_batch([k + tuple(a) for k, a in accs.items()], partial_arrow)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = acc = None
+        for batch in batches:
+            done = []
+            for row in zip(*[c.to_pylist() for c in batch.columns]):
+                k, part = row[: len(keys)], row[len(keys):]
+                if k == key:
+                    acc = agg.merge([acc, part])
+                else:
+                    if key is not None:
+                        done.append(key + (agg.extract(acc),))
+                    key, acc = k, part
+            if done:
+                yield to_batch(done, result_arrow)
+        if key is not None:
+            yield to_batch([key + (agg.extract(acc),)], result_arrow)
+
+    partial = df.select(*keys, value_col).mapInArrow(partials, partial_schema)
+    return partial.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(finish, result_schema)
 
 
 # NumPy ufuncs whose reduce has a vectorised pandas group-by equivalent.

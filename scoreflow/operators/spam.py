@@ -129,6 +129,16 @@ def user_totals_with_window_mean(events: DataFrame, size: str = SCORE_WINDOW) ->
     )
 
 
+def spam_users_history(events: DataFrame, size: str = SCORE_WINDOW) -> DataFrame:
+    """User windows flagged by either rule, with the total's share of the window mean."""
+    rows = scored_user_windows(events, size).select(
+        "user_name", "window_start", "total_score",
+        F.try_divide(F.col("total_score"), F.col("mean_total")).alias("mean_share"),
+        *[_flag(rule, SPAM_WEIGHT).alias(rule) for rule in ("documented", "as_written")],
+    )
+    return rows.where("documented OR as_written")
+
+
 def _flag(rule: str, weight: float) -> Column:
     return flag_condition(
         rule, F.col("total_score"), F.col("window_sum"), F.col("window_users"), weight

@@ -75,6 +75,11 @@ def spam_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spam.spam_window_summary(game_events(spark, data_dir), "documented")
 
 
+def spam_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the windows in which either rule flagged them, to compare the rules."""
+    return spam.spam_users_history(game_events(spark, data_dir))
+
+
 # Shared steps of the reference SQL: user totals per window over all teams and window stats.
 _USER_WINDOWS_SQL = """
 WITH ut AS (
@@ -158,3 +163,20 @@ SELECT window_start, count(*) AS users,
        CAST(coalesce(sum(total_score) FILTER (WHERE flag_documented), 0) AS BIGINT) AS flagged_score
 FROM scored GROUP BY ALL
 """
+
+SPAM_USERS_HISTORY_SQL = """
+WITH ut AS (
+  SELECT to_timestamp((epoch_ms(ts) // 60000) * 60) AS window_start, user_name,
+         CAST(sum(score) AS BIGINT) AS total_score
+  FROM game_events GROUP BY ALL
+), ws AS (
+  SELECT window_start, sum(total_score) AS s, count(total_score) AS n FROM ut GROUP BY ALL
+), f AS (
+  SELECT ut.*, CASE WHEN s <> 0 THEN total_score / (s / n) END AS mean_share,
+         coalesce(2 * total_score * n > 5 * s, false) AS documented,
+         coalesce(5 * total_score * n > 2 * s, false) AS as_written
+  FROM ut JOIN ws USING (window_start)
+)
+SELECT user_name, window_start, total_score, mean_share, documented, as_written
+FROM f WHERE documented OR as_written
+"""

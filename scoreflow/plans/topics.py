@@ -7,11 +7,12 @@
 
 from __future__ import annotations
 
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreflow.functions import reports
-from scoreflow.operators import aggregates, joins
+from scoreflow.operators import aggregates, custom, joins
 from scoreflow.plans.common import output_dir, result_with_lines
 from scoreflow.plans.files import RIGHT_PAIRS, pair_lines, word_lines
 from scoreflow.sources.tables import table_path
@@ -20,6 +21,7 @@ from scoreflow.sources.topics import (
     encode_records,
     publish_record_log,
     read_record_log,
+    snapshot,
 )
 
 CHATTER_TOPICS = ("chatter", "chatter_raw")
@@ -31,11 +33,8 @@ def topic_records(spark: SparkSession, data_dir: str, topics=None) -> DataFrame:
 
 
 def topic_snapshot_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record from the earliest offset, decoded to (topic, key long, value text).
-
-    The record log is a bounded snapshot: it ends at the offsets present when it was read.
-    """
-    return decode_records(topic_records(spark, data_dir))
+    """Every record from the earliest offset to the present end, as (topic, key long, value text)."""
+    return decode_records(snapshot(topic_records(spark, data_dir)))
 
 
 def topic_word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,6 +45,19 @@ def topic_word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return result_with_lines(counts, reports.pair_line(F.col("word"), F.col("n")), out)
 
 
+def phrases(record: dict) -> list[dict]:
+    """Each word of a body with the word after it; a word is a run of Unicode letters."""
+    words = regex.findall(r"\p{L}+", record["value"] or "")
+    return [{"first_word": a, "second_word": b} for a, b in zip(words, words[1:])]
+
+
+def topic_phrase_counts(spark: SparkSession, data_dir: str, split=phrases) -> DataFrame:
+    """Counts of the two-word phrases that ``split`` finds in each body of the chatter topics."""
+    bodies = decode_records(topic_records(spark, data_dir, CHATTER_TOPICS)).select("value")
+    found = custom.flat_map_rows(bodies, split, "first_word string, second_word string")
+    return found.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n"))
+
+
 def topic_file_join_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pair bodies of the pair topic joined with the right pair files on the body's key."""
     out = output_dir(spark, "topic_file_join", out_dir)

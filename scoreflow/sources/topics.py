@@ -46,6 +46,17 @@ def read_record_log(
     return df
 
 
+def snapshot(records: DataFrame) -> DataFrame:
+    """``records`` up to the offsets that each topic partition has now.
+
+    The end offsets, one row per topic partition, are taken first; records added later are not read.
+    """
+    place = ["topic", "partition"]
+    ends = records.groupBy(*place).agg(F.max("offset").alias("last"))
+    ends = records.sparkSession.createDataFrame(ends.collect(), ends.schema)
+    return records.join(ends, place).where("offset <= last").select(*records.columns)
+
+
 def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """(*keep, topic, key, value): key as a big-endian long, value as UTF-8 text."""
     return records.select(

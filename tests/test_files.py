@@ -177,3 +177,13 @@ def test_caller_aggregate_with_only_basic_parts(spark):
     df = spark.createDataFrame(rows, "key string, n int").repartition(4)
     got = custom.combine(df, ["key"], "n", _SpreadAgg(), "spread").collect()
     assert bag(got) == bag([("a", 8), ("b", 0), ("c", None)])
+
+
+def test_caller_aggregates_keep_64_bit_integers_beside_nulls(spark):
+    big = 2**53 + 1
+    rows = [("a", big), ("a", None), ("b", None), (None, -big), ("c", 1)]
+    df = spark.createDataFrame(rows, "key string, n long").coalesce(1)
+    got = custom.reduce_values(df, ["key"], "n", np.maximum, "m").collect()
+    assert bag(got) == bag([("a", big), ("b", None), (None, -big), ("c", 1)])
+    means = custom.combine(df, ["key"], "n", custom.MeanOfInts(), "mean", flush_keys=1).collect()
+    assert bag(means) == bag(df.groupBy("key").agg(F.avg("n")).collect())

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from scoreflow.plans import files, game, spam, topics
+from scoreflow.plans import files, game, players, spam, topics
 from tests.conftest import TABLES, bag
 
 CASES = [
@@ -52,6 +52,10 @@ CASES = [
     (files.word_pairs_parse, files.WORD_PAIRS_PARSE_SQL),
     (files.numbers_parse_quarantine, files.NUMBERS_PARSE_QUARANTINE_SQL),
     (files.longest_words, files.LONGEST_WORDS_SQL),
+    (players.player_sessions, players.PLAYER_SESSIONS_SQL),
+    (players.team_prize_ranking, players.TEAM_PRIZE_RANKING_SQL),
+    (players.redelivered_events_cleanup_job, players.REDELIVERED_EVENTS_SQL),
+    (spam.spam_users_history, spam.SPAM_USERS_HISTORY_SQL),
 ]
 
 
@@ -138,3 +142,33 @@ def test_publish_round_trip(spark, sf_dir):
     assert bag(keyed) == bag(want)
     unkeyed = topics.publish_unkeyed_records_job(spark, sf_dir).collect()
     assert bag(unkeyed) == bag([(None, v) for _, v in want])
+
+
+def test_merged_player_totals_match_plain_python(spark, folder):
+    import unicodedata
+
+    import pyarrow.parquet as pq
+
+    names, totals = {}, {}
+    for r in pq.read_table(f"{folder}/game_events.parquet", columns=["user_name", "score"]).to_pylist():
+        name, score = r["user_name"], r["score"]
+        player = None if name is None else unicodedata.normalize("NFC", name.strip(" ").casefold())
+        names.setdefault(player, set()).update([] if name is None else [name])
+        totals.setdefault(player, []).extend([] if score is None else [score])
+    want = [(p, len(names[p]), sum(totals[p]) if totals[p] else None) for p in names]
+    assert bag(players.merged_player_totals(spark, folder).collect()) == bag(want)
+
+
+def test_phrase_counts_match_plain_python(spark, folder):
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+    import regex
+
+    want = Counter()
+    for r in pq.read_table(f"{folder}/topic_records.parquet").to_pylist():
+        if r["topic"] in ("chatter", "chatter_raw") and r["value"]:
+            words = regex.findall(r"\p{L}+", r["value"].decode("utf-8", "replace"))
+            want.update(zip(words, words[1:]))
+    got = topics.topic_phrase_counts(spark, folder).collect()
+    assert bag(got) == bag([(*pair, n) for pair, n in want.items()])

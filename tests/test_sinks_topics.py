@@ -19,6 +19,7 @@ from scoreflow.sources.topics import (
     encode_records,
     publish_record_log,
     read_record_log,
+    snapshot,
 )
 from tests.conftest import bag
 
@@ -114,3 +115,12 @@ def test_append_goes_by_column_name(spark, scratch):
     append_table(spark.createDataFrame([("u", "red")], "user_name string, team string"), "t_by_name", f"{scratch}/t")
     append_table(spark.createDataFrame([("blue", "v")], "team string, user_name string"), "t_by_name", f"{scratch}/t")
     assert bag(spark.table("t_by_name").select("user_name", "team").collect()) == bag([("u", "red"), ("v", "blue")])
+
+
+def test_snapshot_ends_at_the_offsets_present_when_taken(spark, scratch):
+    one = encode_records(spark.createDataFrame([("a",)], "line string").coalesce(1), "line")
+    publish_record_log(one, scratch, "words")
+    taken = snapshot(read_record_log(spark, scratch))
+    publish_record_log(one, scratch, "words")
+    spark.catalog.refreshByPath(scratch)
+    assert taken.count() == 1 and read_record_log(spark, scratch).count() == 2
