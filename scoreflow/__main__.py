@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from scoreflow.plans import files, game, spam, topics
+from scoreflow.plans import files, game, players, spam, topics
 
 JOBS = {
     "game_events_ingest": game.game_events_ingest,
@@ -41,6 +41,11 @@ JOBS = {
     "exclude_flagged_events": spam.exclude_flagged_events,
     "clean_user_totals": spam.clean_user_totals,
     "spam_window_summary": spam.spam_window_summary,
+    "spam_users_history": spam.spam_users_history,
+    "player_sessions": players.player_sessions,
+    "team_prize_ranking": players.team_prize_ranking,
+    "merged_player_totals": players.merged_player_totals,
+    "redelivered_events_cleanup": players.redelivered_events_cleanup_job,
     "numbers_sum": files.numbers_sum,
     "numbers_max_floor": files.numbers_max_floor,
     "numbers_true_max": files.numbers_true_max,
@@ -62,6 +67,7 @@ JOBS = {
     "longest_words": files.longest_words,
     "topic_snapshot_decode": topics.topic_snapshot_decode,
     "topic_word_count": topics.topic_word_count_job,
+    "topic_phrase_counts": topics.topic_phrase_counts,
     "topic_file_join": topics.topic_file_join_job,
     "publish_keyed_records": topics.publish_keyed_records_job,
     "publish_unkeyed_records": topics.publish_unkeyed_records_job,

@@ -23,7 +23,7 @@ WORD_FEEDS = ("feed_a/", "feed_b/", "feed_c/")
 LINE_KEYS = ("file_path", "line_no")
 
 
-def pair_lines(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
+def pair_lines(spark: SparkSession, data_dir: str, prefix: str | tuple[str, ...] | None = None) -> DataFrame:
     return read_line_table(spark, table_path(data_dir, "pair_lines"), prefix)
 
 
@@ -31,7 +31,7 @@ def number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_line_table(spark, table_path(data_dir, "number_lines"))
 
 
-def word_lines(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
+def word_lines(spark: SparkSession, data_dir: str, prefix: str | tuple[str, ...] | None = None) -> DataFrame:
     return read_line_table(spark, table_path(data_dir, "word_lines"), prefix)
 
 
@@ -86,7 +86,7 @@ def join_pair_files_job(spark: SparkSession, data_dir: str, out_dir: str | None
     out = output_dir(spark, "join_pair_files", out_dir)
     left_lines = pair_lines(spark, data_dir, LEFT_PAIRS)
     right_lines = pair_lines(spark, data_dir, RIGHT_PAIRS)
-    _quarantine(left_lines.unionByName(right_lines), f"{out}/rejected")
+    _quarantine(pair_lines(spark, data_dir, (LEFT_PAIRS, RIGHT_PAIRS)), f"{out}/rejected")
     joined = joins.join_pairs(
         joins.parsed_pairs(left_lines, keep=LINE_KEYS),
         joins.parsed_pairs(right_lines),
@@ -173,14 +173,12 @@ def mean_of_numbers_job(spark: SparkSession, data_dir: str, out_dir: str | None
 def union_text_files_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The three word feeds concatenated, every line and repeat kept, written as text."""
     out = output_dir(spark, "union_text_files", out_dir)
-    feeds = [word_lines(spark, data_dir, feed).select("line") for feed in WORD_FEEDS]
-    return result_with_lines(text.union_all(*feeds), F.col("line"), out)
+    return result_with_lines(word_lines(spark, data_dir, WORD_FEEDS).select("line"), F.col("line"), out)
 
 
 def union_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each letter word over the union of the three feeds."""
-    feeds = [word_lines(spark, data_dir, feed).select("line") for feed in WORD_FEEDS]
-    return aggregates.word_count(text.union_all(*feeds), "line")
+    return aggregates.word_count(word_lines(spark, data_dir, WORD_FEEDS), "line")
 
 
 def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,9 +97,12 @@ def _check_schema(found: StructType, declared: StructType, path: str) -> None:
 def read_declared(
     spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet"
 ) -> DataFrame:
-    """Read files with a declared schema; a file whose columns do not fit fails the read."""
+    """Read files with a declared schema; columns of another type, in any file, fail the read.
+
+    Spark reads the footers in parallel.  A column must be present in one file at least.
+    """
     if fmt == "parquet":
-        _check_schema(spark.read.parquet(path).schema, schema, path)
+        _check_schema(spark.read.option("mergeSchema", "true").parquet(path).schema, schema, path)
     return spark.read.format(fmt).schema(schema).load(path)
 
 

@@ -1,5 +1,6 @@
 """Smaller operators and sinks: projections, literal tables, stream text sinks, flat maps."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from scoreflow.operators import custom, lateness, scores
@@ -118,3 +119,13 @@ def test_stream_stream_window_join(spark, scratch):
     q.awaitTermination()
     got = spark.read.parquet(f"{scratch}/out").collect()
     assert bag(got) == bag([(ts(0), "u", 1, 7), (ts(0), "u", 2, 7)])
+
+
+def test_a_second_file_with_another_column_type_fails_the_read(spark, scratch):
+    from scoreflow.sources.tables import LINE_SCHEMA, read_declared
+
+    spark.createDataFrame([("f", 1, "x")], LINE_SCHEMA).write.parquet(scratch + "/t")
+    other = spark.createDataFrame([("f", "one", "x")], "file_path string, line_no string, line string")
+    other.write.mode("append").parquet(scratch + "/t")
+    with pytest.raises(Exception, match="(?i)merge"):
+        read_declared(spark, scratch + "/t", LINE_SCHEMA)
