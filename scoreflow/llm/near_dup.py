@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreflow.llm.words import WordRows, mix
+from scoreflow.llm.words import WordRows, mix, slices
 from scoreflow.session import fresh_dir
 
 ORDERS = 16
@@ -52,15 +52,15 @@ class Shingles:
         self.rows = WordRows(lambda new: np.fromiter(map(xxhash.xxh3_64_intdigest, new), np.uint64, len(new)))
 
     def sets(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        split = [(t or "").encode("utf-8", "surrogatepass").lower().split() for t in texts]
-        h, starts = self.rows.look_up(split)
         n = self.words
-        joined = self._join(h, n)
-        for a, b in zip(starts, starts[1:]):
-            if b - a >= n:
-                yield np.unique(joined[a : b - n + 1])
-            else:
-                yield self._join(h[a:b], b - a) if b > a else np.empty(0, np.uint64)
+        for part in slices(texts):
+            h, starts = self.rows.look_up((t or "").encode("utf-8", "surrogatepass").lower().split() for t in part)
+            joined = self._join(h, n)
+            for a, b in zip(starts, starts[1:]):
+                if b - a >= n:
+                    yield np.unique(joined[a : b - n + 1])
+                else:
+                    yield self._join(h[a:b], b - a) if b > a else np.empty(0, np.uint64)
 
     @staticmethod
     def _join(h: np.ndarray, n: int) -> np.ndarray:

@@ -6,13 +6,14 @@ work (merging, hashing, scoring) once and then only indexes arrays.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_WORDS = 1_000_000
+SLICE_CHARS = 2_000_000
 
 
 class WordRows(dict):
@@ -61,6 +62,24 @@ class WordRows(dict):
         return self.rows[index], np.array(ends)
 
 
+def slices(texts: Iterable[str | None], size: int = SLICE_CHARS) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of at most ``size`` characters; a longer text stands alone.
+
+    A batch holds a fixed number of rows of any length.  Splitting it by length bounds what a task
+    holds for all words of a list.
+    """
+    part, held = [], 0
+    for text in texts:
+        length = len(text or "")
+        if part and held + length > size:
+            yield part
+            part, held = [], 0
+        part.append(text)
+        held += length
+    if part:
+        yield part
+
+
 def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum of ``values`` over each document; 0 for documents without words."""
     total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])
