@@ -34,7 +34,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreflow.llm.words import WordRows
+from scoreflow.llm.words import WordRows, slices
 
 SHARD_ITEMS = 20_000
 BLOCK = 16
@@ -165,8 +165,7 @@ def scan_texts(index: ItemIndex, overlap: float):
     step = max(index.longest, 8)
 
     def scan(texts: list[str | None]) -> dict[tuple[int, int], tuple[float, float, float]]:
-        split = [(t or "").lower().split() for t in texts]
-        words, starts = rows.look_up(split)
+        words, starts = rows.look_up((t or "").lower().split() for t in texts)
         heard = np.flatnonzero(words != silent)
         starts = np.searchsorted(heard, starts)
         words = words[heard]
@@ -211,9 +210,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overla
         def run(frames: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             scan = scan_texts(index.value, overlap)
             for frame in frames:
-                found = scan(frame["text"].tolist())
-                doc_ids = frame["doc_id"].tolist()
-                yield pd.DataFrame([(doc_ids[d], index.value.ids[i], *v) for (d, i), v in found.items()], columns=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
+                doc_ids, at = frame["doc_id"].tolist(), 0
+                for part in slices(frame["text"].tolist()):
+                    found = scan(part)
+                    yield pd.DataFrame([(doc_ids[at + d], index.value.ids[i], *v) for (d, i), v in found.items()], columns=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
+                    at += len(part)
 
         part = docs.select("doc_id", "text").mapInPandas(run, schema)
         leaks = part if leaks is None else leaks.unionByName(part)

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreflow.llm.words import WordRows, char_ngrams, sampled, sums
+from scoreflow.llm.words import WordRows, char_ngrams, sampled, slices, sums
 
 ORDERS = (3, 4, 5, 6)
 MAX_FEATURES = 200_000
@@ -58,7 +58,8 @@ class Classifier:
         rows = WordRows(self.word_scores)
 
         def score(texts: Iterator[str | None]) -> np.ndarray:
-            return 1 / (1 + np.exp(-np.clip(self.bias + sums(*rows.look_up(map(distinct_words, texts))), -30, 30)))
+            totals = [sums(*rows.look_up(map(distinct_words, part))) for part in slices(texts)]
+            return 1 / (1 + np.exp(-np.clip(self.bias + np.concatenate([np.empty(0), *totals]), -30, 30)))
 
         return score
 
