@@ -28,6 +28,7 @@ JOBS = {
     "multi_team_users": game.multi_team_users,
     "late_arrival_audit": game.late_arrival_audit,
     "arrival_delay_mix": game.arrival_delay_mix,
+    "late_score_corrections": game.late_score_corrections_job,
     "team_leaderboard_panes": game.team_leaderboard_panes,
     "triggered_team_report_lines": game.triggered_team_report_lines,
     "windowed_user_join": game.windowed_user_join_batch,

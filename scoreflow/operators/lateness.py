@@ -58,6 +58,23 @@ def late_arrival_audit(
     )
 
 
+def live_and_full_totals(
+    events: DataFrame,
+    size: str = TEAM_WINDOW,
+    delay: str = CLOSE_DELAY,
+    lateness: str = ALLOWED_LATENESS,
+) -> DataFrame:
+    """Per (window_start, team): the total of the rows that a live leaderboard counts, that of all
+    rows, and whether the live leaderboard has the pair at all (``published``)."""
+    b = _bounds(events, size, delay, lateness)
+    score, counted = F.col("score").cast("long"), F.col("arrival_ts") < F.col("expire_at")
+    return b.groupBy("window_start", "team").agg(
+        F.sum(F.when(counted, score)).alias("live_total"),
+        F.sum(score).alias("full_total"),
+        F.bool_or(counted).alias("published"),
+    )
+
+
 def counted_rows(
     events: DataFrame, size: str, delay: str, lateness: str | None = None
 ) -> DataFrame:

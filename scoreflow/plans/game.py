@@ -18,7 +18,7 @@ from scoreflow.operators import joins, lateness, scores
 from scoreflow.operators.fields import project_fields
 from scoreflow.operators.spam import count_rows
 from scoreflow.plans.common import materialize, output_dir, result_with_lines, save_metrics
-from scoreflow.sinks.tables import append_table
+from scoreflow.sinks.tables import append_table, merge_rows, write_update_log
 from scoreflow.sources.tables import (
     GAME_EVENT_SCHEMA,
     read_bounded_events,
@@ -142,6 +142,25 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_arrival_audit(game_events_with_arrival(spark, data_dir))
 
 
+def late_score_corrections_job(spark: SparkSession, data_dir: str, table: str | None = None,
+                               out_dir: str | None = None) -> DataFrame:
+    """Team totals that the live leaderboard has wrong because rows came too late to count.
+
+    The right totals are merged into ``table``, the folder of the team leaderboard that
+    ``start_team_leaderboard_merge`` keeps.  Without one, the job first writes the leaderboard as
+    the stream leaves it, to ``out_dir/leaderboard``.
+    """
+    out = output_dir(spark, "late-scores", out_dir)
+    totals = materialize(lateness.live_and_full_totals(game_events_with_arrival(spark, data_dir)), f"{out}/totals")
+    if table is None:
+        table = f"{out}/leaderboard"
+        live = totals.where("published").select("window_start", "team", F.col("live_total").alias("total_score"))
+        write_update_log(live, 0, f"{table}/updates")
+    wrong = totals.where("NOT published OR NOT live_total <=> full_total").drop("published")
+    merge_rows(wrong.select("window_start", "team", F.col("full_total").alias("total_score")), table, ["window_start", "team"])
+    return wrong
+
+
 def arrival_delay_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late rows arrive: rows and share per delay bucket, for choosing delay and lateness."""
     return lateness.arrival_delay_mix(game_events_with_arrival(spark, data_dir))
@@ -252,6 +271,20 @@ SELECT ws AS window_start, team,
 FROM b GROUP BY ALL
 """
 
+LATE_SCORE_CORRECTIONS_SQL = f"""
+WITH b AS (
+  SELECT {WINDOW_START_SQL} AS ws, team, score, arrival_ts FROM game_events
+), t AS (
+  SELECT ws AS window_start, team,
+    CAST(sum(score) FILTER (WHERE arrival_ts < ws + INTERVAL 1865 SECOND) AS BIGINT) AS live_total,
+    CAST(sum(score) AS BIGINT) AS full_total,
+    count(*) FILTER (WHERE arrival_ts < ws + INTERVAL 1865 SECOND) AS counted
+  FROM b GROUP BY ALL
+)
+SELECT window_start, team, live_total, full_total FROM t
+WHERE counted = 0 OR live_total IS DISTINCT FROM full_total
+"""
+
 WINDOWED_USER_JOIN_SQL = """
 WITH l AS (SELECT to_timestamp((epoch_ms(ts) // 20000) * 20) AS ws, user_name, score FROM game_events),
      r AS (SELECT to_timestamp((epoch_ms(ts) // 20000) * 20) AS ws, user_name, score FROM bounded_events)

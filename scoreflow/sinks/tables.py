@@ -73,7 +73,7 @@ def read_upserted(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFr
     """The current row of every key of an upserted table."""
     updates = spark.read.parquet(f"{path}/updates")
     versions = read_if_present(spark, f"{path}/versions")
-    newest = versions.orderBy(F.desc("through")).first() if versions else None
+    newest = versions.orderBy(F.desc("through"), F.desc("number")).first() if versions else None
     if newest is None:
         return _latest(updates, keys)
     base = spark.read.parquet(f"{path}/base/{newest['base']}")
@@ -84,9 +84,29 @@ def read_upserted(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFr
 
 def compact(spark: SparkSession, path: str, keys: Sequence[str], through: int) -> None:
     """Write a new base that holds all updates up to batch ``through``, then make it known."""
-    base = uuid.uuid4().hex
-    read_upserted(spark, path, keys).write.parquet(f"{path}/base/{base}")
-    version = spark.createDataFrame([(through, base)], "through long, base string")
+    _publish_base(read_upserted(spark, path, keys), path, through)
+
+
+def merge_rows(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Replace the rows of an upserted table that share a key with ``rows``, and add the new keys.
+
+    The result is a new base.  Updates that a stream writes later still win, so merge rows that the
+    stream no longer changes.
+    """
+    spark = rows.sparkSession
+    through = spark.read.parquet(f"{path}/updates").agg(F.max("batch_id")).first()[0]
+    current = read_upserted(spark, path, keys).withColumn("batch_id", F.lit(0))
+    merged = _latest(current.unionByName(rows.withColumn("batch_id", F.lit(1))), keys)
+    _publish_base(merged, path, through)
+
+
+def _publish_base(rows: DataFrame, path: str, through: int) -> None:
+    """Write ``rows`` as the table's newest base, holding all updates up to batch ``through``."""
+    spark, base = rows.sparkSession, uuid.uuid4().hex
+    rows.write.parquet(f"{path}/base/{base}")
+    versions = read_if_present(spark, f"{path}/versions")
+    number = versions.count() if versions else 0
+    version = spark.createDataFrame([(through, number, base)], "through long, number long, base string")
     version.coalesce(1).write.mode("append").parquet(f"{path}/versions")
 
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from scoreflow.plans import files, players, spam
+from scoreflow.plans import files, game, players, spam
+from scoreflow.sinks.tables import read_upserted
 from tests.conftest import bag
 
 
@@ -34,3 +35,11 @@ def test_metrics_match_the_result(spark, sf_dir, scratch):
     spam.clean_team_scores_job(spark, sf_dir, "documented", f"{scratch}/clean")
     flagged = spam.spam_users_documented(spark, sf_dir).count()
     assert spark.read.json(f"{scratch}/clean/metrics").first()["flagged_users"] == flagged
+
+
+def test_corrected_leaderboard_equals_the_batch_totals(spark, sf_dir, scratch):
+    wrong = game.late_score_corrections_job(spark, sf_dir, out_dir=f"{scratch}/late")
+    table = read_upserted(spark, f"{scratch}/late/leaderboard", ["window_start", "team"])
+    columns = ["window_start", "team", "total_score"]
+    want = game.windowed_team_scores_job(spark, sf_dir, f"{scratch}/totals").select(*columns)
+    assert wrong.count() and bag(table.select(*columns).collect()) == bag(want.collect())

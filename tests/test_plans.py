@@ -52,6 +52,7 @@ CASES = [
     (files.word_pairs_parse, files.WORD_PAIRS_PARSE_SQL),
     (files.numbers_parse_quarantine, files.NUMBERS_PARSE_QUARANTINE_SQL),
     (files.longest_words, files.LONGEST_WORDS_SQL),
+    (game.late_score_corrections_job, game.LATE_SCORE_CORRECTIONS_SQL),
     (players.player_sessions, players.PLAYER_SESSIONS_SQL),
     (players.team_prize_ranking, players.TEAM_PRIZE_RANKING_SQL),
     (players.redelivered_events_cleanup_job, players.REDELIVERED_EVENTS_SQL),
