@@ -9,10 +9,14 @@ have a Jaccard similarity of at least ``percent`` / 100, and groups are the conn
    are the candidates; in a crowded region the neighbours agree to a greater depth than in a sparse
    one, and no region needs a bucket of its own.  In every order a document is paired with the
    ``PARTNERS`` most alike of its ``REACH`` neighbours on either side.  Sorting is by range, so a large group of copies spreads over many
-   tasks.
+   tasks.  This joins most documents of a group cheaply; step 4 finds the links that it leaves.
 3. Candidates are confirmed on their full sets.  In each round every group asks its lowest
    neighbour, and only that pair is compared; pairs within one group need no comparison any more.
    After ``ROUNDS`` rounds all pairs left are compared.  The result is that of comparing them all.
+4. Documents whose signatures agree in one of ``BANDS`` bands form a crowd.  A crowd that lies within
+   one group is settled.  In every other one, all documents of different groups are compared on their
+   full sets, however many there are, until no two of its groups have a link.  A linked pair shares no
+   band once in some 300,000 times at 80%, and more rarely the more alike it is.
 
 Defined results: null, empty and blank texts have an empty set and are linked with nothing.  A text
 of fewer words than a shingle has one shingle, the whole text.  Letter case of A-Z is ignored.
@@ -27,7 +31,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreflow.llm.words import WordRows, mix, slices
@@ -41,6 +45,9 @@ PARTNERS = 2
 # A sketch of a linked pair agrees this rarely in fewer places: once in some 100,000 orders.
 SKETCH_SHARE = 0.55
 ROUNDS = 3
+BANDS = 32
+AGREEING = 5  # values in a band
+CROWD_SHINGLES = 250_000  # a larger crowd is compared part by part, each pair of parts in its own task
 BROADCAST_IDS = 1_000_000
 
 
@@ -210,8 +217,11 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").withColumn("linked", linked("left", "right")).drop("left", "right")
 
 
-def connect(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(id, group) for all ids in linked pairs; a group is named by its smallest id."""
+def connect(pairs: DataFrame, sets: DataFrame | None, percent: int) -> DataFrame:
+    """(id, group) for all ids in linked pairs; a group is named by its smallest id.
+
+    Without ``sets`` all pairs count as linked.
+    """
     spark, folder = pairs.sparkSession, fresh_dir(pairs.sparkSession, "groups")
     step = 0
 
@@ -225,11 +235,11 @@ def connect(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     moves = []
     rounds = 0
     while not edges.isEmpty():
-        if rounds == ROUNDS:
+        if sets is not None and rounds == ROUNDS:
             edges = saved(confirmed(edges, sets, percent).where("linked").drop("linked"))
         asked = edges.groupBy("high").agg(F.min(F.struct("low", (-F.col("alike")).alias("unlike"), "a", "b")).alias("e"))
         asked = asked.select("high", "e.low", "e.a", "e.b")
-        if rounds < ROUNDS:
+        if sets is not None and rounds < ROUNDS:
             asked = saved(confirmed(asked, sets, percent))
             refused = asked.where("not linked").select("a", "b")
             edges = edges.join(refused, ["a", "b"], "left_anti")
@@ -260,21 +270,96 @@ def connect(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return members
 
 
+def crowds(grouped: DataFrame) -> DataFrame:
+    """(crowd, one, other, id, group) of all crowds with several groups.
+
+    ``grouped`` has id, group, n_shingles and signature.  ``one`` and ``other`` are the parts of the
+    crowd that a row is compared in; a row of a crowd with many parts is there once for each other part.
+    """
+
+    def band(t: int) -> Column:
+        # The first half takes neighbouring values, the second half values that lie far apart.
+        places = [t * DEPTH + k for k in range(AGREEING)] if t < ORDERS else [t - ORDERS + ORDERS * k for k in range(AGREEING)]
+        return F.xxhash64(F.lit(t), *(F.substring("signature", 2 * at + 1, 2) for at in places))
+
+    rows = grouped.select("id", "group", "n_shingles", F.explode(F.array(*map(band, range(BANDS)))).alias("crowd"))
+    mixed = rows.groupBy("crowd").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.sum("n_shingles").alias("size"))
+    mixed = mixed.where("low < high").select("crowd", F.ceil(F.col("size") / CROWD_SHINGLES).alias("parts"))
+    own = F.pmod(F.xxhash64("id"), "parts")
+    others = F.when(F.col("parts") == 1, F.array(own)).otherwise(F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), own))
+    rows = rows.join(mixed, "crowd").select("crowd", "id", "group", own.alias("own"), F.explode(others).alias("with"))
+    return rows.select("crowd", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("other"), "id", "group")
+
+
+def links_between(groups: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Linked pairs of groups, enough to connect all groups that have a link.
+
+    A document is compared with all those of other groups at once.  The closest one found comes next,
+    as an original with many copies is the closest to each of them.  All documents outside the largest
+    group have their turn, so no pair of groups is left out.
+    """
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    label = np.unique(groups, return_inverse=True)[1]
+    marked, done, found, following = np.zeros(codes.max() + 1, np.int32), np.zeros(len(sets), bool), [], None
+    while True:
+        if following is None:
+            waiting = np.flatnonzero(~done & (label != np.bincount(label).argmax()))
+            if not len(waiting):
+                return found
+            following = waiting[0]
+        i, following = following, None
+        done[i] = True
+        own = codes[starts[i] : starts[i] + sizes[i]]
+        marked[own] = 1
+        both = np.add.reduceat(marked[codes], starts)
+        marked[own] = 0
+        linked = np.flatnonzero((label != label[i]) & (100 * both >= percent * (sizes[i] + sizes - both)))
+        if len(linked):
+            closest = linked[both[linked].argmax()]
+            following = None if done[closest] else closest
+            found += [(groups[i], group) for group in np.unique(groups[linked])]
+            label[np.isin(label, label[linked])] = label[i]
+
+
+def regroup(docs: DataFrame, grouped: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
+    """(set_id, group) of ``grouped`` after all links between groups within a crowd are found."""
+    spark = docs.sparkSession
+    crowds(grouped).write.parquet(f"{folder}/crowds")
+    rows = spark.read.parquet(f"{folder}/crowds")
+    shingle_sets(docs, rows.select("id").distinct(), words).write.parquet(f"{folder}/crowd-sets")
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(s, np.uint64) for s in frame["shingles"]]
+        found = np.array(links_between(frame["group"].to_numpy(), sets, percent), np.int64).reshape(-1, 2)
+        return pd.DataFrame({"a": found.min(axis=1), "b": found.max(axis=1)})
+
+    compared = rows.join(spark.read.parquet(f"{folder}/crowd-sets"), "id").groupBy("crowd", "one", "other")
+    compared.applyInPandas(compare, "a long, b long").distinct().withColumn("alike", F.lit(1.0)).write.parquet(f"{folder}/links")
+    moved = connect(spark.read.parquet(f"{folder}/links"), None, percent).select(F.col("id").alias("group"), F.col("group").alias("to"))
+    return grouped.join(moved, "group", "left").select("set_id", F.coalesce("to", "group").alias("group"))
+
+
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id (smallest doc_id of its group) and kept, for every row."""
     spark = docs.sparkSession
     folder = fresh_dir(spark, "near-dup")
     sign_documents(docs, words).write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
-    classes = signed.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
-    classes.select("set_id", F.col("first.doc_id").alias("id"), "first.signature").write.parquet(f"{folder}/classes")
+    classes = signed.where("set_id is not null").groupBy("set_id").agg(
+        F.min(F.struct("doc_id", "signature", "n_shingles")).alias("first")
+    )
+    classes.select("set_id", F.col("first.doc_id").alias("id"), "first.signature", "first.n_shingles").write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
     candidates(classes.select("id", "signature")).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     shingle_sets(docs, ids, words).write.parquet(f"{folder}/sets")
     members = connect(pairs, spark.read.parquet(f"{folder}/sets"), percent)
-    named = classes.join(members, "id", "left").select("set_id", F.coalesce("group", "id").alias("component_id"))
-    grouped = signed.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
-    component = F.coalesce("component_id", "doc_id")
-    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    grouped = classes.join(members, "id", "left").select("set_id", "id", F.coalesce("group", "id").alias("group"), "n_shingles", "signature")
+    grouped.write.parquet(f"{folder}/grouped")
+    named = regroup(docs, spark.read.parquet(f"{folder}/grouped"), words, percent, folder)
+    rows = signed.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
+    component = F.coalesce("group", "doc_id")
+    return rows.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
