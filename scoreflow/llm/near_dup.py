@@ -20,7 +20,8 @@ have a Jaccard similarity of at least ``percent`` / 100, and groups are the conn
 
 Defined results: null, empty and blank texts have an empty set and are linked with nothing.  A text
 of fewer words than a shingle has one shingle, the whole text.  Letter case of A-Z is ignored.
-Repeated rows and ids belong to the same group.
+Repeated rows and ids belong to the same group.  A row without a doc_id gets the group of the rows with
+the same set and is not kept beside them; if none of those has an id, it has no group and is kept.
 """
 
 from __future__ import annotations
@@ -348,9 +349,9 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     sign_documents(docs, words).write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
     classes = signed.where("set_id is not null").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "signature", "n_shingles")).alias("first")
+        F.min("doc_id").alias("id"), F.min(F.struct("signature", "n_shingles")).alias("first")
     )
-    classes.select("set_id", F.col("first.doc_id").alias("id"), "first.signature", "first.n_shingles").write.parquet(f"{folder}/classes")
+    classes.where("id is not null").select("set_id", "id", "first.*").write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
     candidates(classes.select("id", "signature")).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
@@ -362,4 +363,5 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     named = regroup(docs, spark.read.parquet(f"{folder}/grouped"), words, percent, folder)
     rows = signed.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
     component = F.coalesce("group", "doc_id")
-    return rows.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    kept = F.coalesce(F.col("doc_id") == component, component.isNull())
+    return rows.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
