@@ -13,7 +13,9 @@ only if the term maxima, and then those of its block, can reach the threshold.
 it are returned, none is cut off.
 
 Retrieved items are verified: the question and the answer (the last sentences, at least
-``ANSWER_WORDS`` words) must each share most of their three-word sequences with the passage.
+``ANSWER_WORDS`` words) must each share most of their three-word sequences with the passage.  One
+changed word takes up to three sequences from a short answer, so an answer of fewer than ``LONG_ANSWER``
+words may also be there in order with one word changed, added or left out.
 
 The index is sent to the executors in shards of at most ``SHARD_ITEMS`` items; a larger benchmark
 takes more passes over the documents.
@@ -39,6 +41,7 @@ from scoreflow.llm.words import WordRows, slices
 SHARD_ITEMS = 20_000
 BLOCK = 16
 ANSWER_WORDS = 5
+LONG_ANSWER = 10
 K1, B = 1.2, 0.75
 NOT_WORD = re.compile(r"[\W_]+")
 
@@ -52,8 +55,16 @@ def sequences(terms: list[str], n: int) -> set[tuple]:
     return {tuple(terms[i : i + n]) for i in range(len(terms) - n + 1)}
 
 
-def parts(text: str) -> list[tuple[int, set[tuple]]]:
-    """Sequences of the question and of the answer, with their length; a short text is both."""
+def with_one_change(words: list[str]) -> str:
+    """Pattern of the words in order with one of those inside changed, left out or joined by another."""
+    return "|".join(rf" {' '.join(words[:i])}(?: \w+){{0,2}} {' '.join(words[i + 1 :])} " for i in range(1, len(words) - 1))
+
+
+def parts(text: str) -> list[tuple[int, set[tuple], list[str]]]:
+    """Sequences of the question and of the answer, with their length, and the words of a short answer.
+
+    A short text is both.
+    """
     question = [t for t in map(terms_of, re.split(r"(?<=[.?!])\s+", text)) if t]
     answer: list[str] = []
     while question and len(answer) < ANSWER_WORDS:
@@ -62,7 +73,17 @@ def parts(text: str) -> list[tuple[int, set[tuple]]]:
     if len(asked) < 3:
         asked = answer = asked + answer
     n = min(3, len(answer))
-    return [(n, sequences(part, n)) for part in (asked, answer)]
+    short = answer if ANSWER_WORDS <= len(answer) < LONG_ANSWER else []
+    return [(n, sequences(asked, n), []), (n, sequences(answer, n), short)]
+
+
+def share(part: tuple[int, set[tuple], list[str]], passage: list[str]) -> float:
+    """How much of a part of an item is in the passage."""
+    size, wanted, short = part
+    found = len(wanted & sequences(passage, size)) / len(wanted)
+    if short and found < 1 and re.search(with_one_change(short), f" {' '.join(passage)} "):
+        return max(found, 1 - 1 / len(short))
+    return found
 
 
 class ItemIndex:
@@ -184,7 +205,7 @@ def scan_texts(index: ItemIndex, overlap: float):
                 if passage is None:
                     at = starts[owner[i]]
                     passage = terms_of(texts[owner[i]])[first[i] - at : last[i] - at]
-                shares = [len(part & sequences(passage, size)) / len(part) for size, part in index.parts[item]]
+                shares = [share(part, passage) for part in index.parts[item]]
                 if min(shares) >= overlap:
                     key = int(owner[i]), item
                     found[key] = max(found.get(key, (0.0, 0.0, 0.0)), (score, *shares))
