@@ -4,7 +4,8 @@ The patterns give the base findings.  Every other long run of key-like character
 A small convolutional network in numpy reads the candidate with the characters around it and adds
 those that look like secrets.  It learns from findings that the patterns label: candidates that
 they confirm against those that they leave.  Half of the confirmed ones are shown without their
-surroundings, so a bare key is recognised too.  The threshold is the highest one that still finds
+surroundings, so a bare key is recognised too.  A long candidate is read in overlapping windows, and the
+highest score counts.  The threshold is the highest one that still finds
 ``RECALL`` of the confirmed candidates kept apart for calibration.
 
 At most ``sample`` candidates are learned from; all are scored.
@@ -51,12 +52,15 @@ def base_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     return sorted(found, key=lambda s: (s[0], s[2])), runs
 
 
-def window(text: str, start: int, end: int) -> str:
-    """A candidate between its surroundings, at fixed places; the middle of a long one is left out."""
-    inside = text[start:end]
-    if len(inside) > INSIDE:
-        inside = inside[: INSIDE // 2] + inside[-INSIDE // 2 :]
-    return text[max(0, start - AROUND) : start].rjust(AROUND, "\0") + inside.ljust(INSIDE, "\0") + text[end : end + AROUND].ljust(AROUND, "\0")
+def passage(text: str, start: int, end: int) -> str:
+    """A whole candidate between its surroundings, at least ``WIDTH`` characters."""
+    return text[max(0, start - AROUND) : start].rjust(AROUND, "\0") + text[start:end].ljust(INSIDE, "\0") + text[end : end + AROUND].ljust(AROUND, "\0")
+
+
+def windows_of(passage: str) -> list[str]:
+    """Overlapping windows of ``WIDTH`` characters over all of a passage."""
+    last = len(passage) - WIDTH
+    return [passage[at : at + WIDTH] for at in (*range(0, last, INSIDE // 2), last)]
 
 
 def joined(spans: list[Span]) -> str:
@@ -66,7 +70,8 @@ def joined(spans: list[Span]) -> str:
 def scan(docs: DataFrame) -> DataFrame:
     """Per document: counts and spans of the base findings, and its candidates.
 
-    ``candidates`` holds "start:end:confirmed:window" for each key-like run.
+    ``candidates`` holds "start:end:confirmed:passage" for each key-like run.  Of a confirmed one, the
+    passage is the window at its first finding.
     """
 
     def look(text: str | None) -> tuple:
@@ -74,8 +79,12 @@ def scan(docs: DataFrame) -> DataFrame:
         found, runs = base_spans(text)
         candidates = []
         for start, end in runs:
-            hit = any(s < end and start < e for s, e, _ in found)
-            candidates.append(f"{start}:{end}:{int(hit)}:{window(text, start, end)}")
+            hit = next((s for s, e, _ in found if s < end and start < e), None)
+            around = passage(text, start, end)
+            if hit is not None:
+                at = min(max(hit - start, 0), len(around) - WIDTH)
+                around = around[at : at + WIDTH]
+            candidates.append(f"{start}:{end}:{int(hit is not None)}:{around}")
         return (*(sum(k == kind for _, _, k in found) for kind in range(3)), joined(found), candidates)
 
     names = ["n_assign", "n_access", "n_hex", "base", "candidates"]
@@ -125,6 +134,14 @@ class CharNetwork:
         parts = [self.forward(encode(windows[i : i + 512]))[-1] for i in range(0, len(windows), 512)]
         return np.concatenate(parts) if parts else np.empty(0)
 
+    def highest(self, passages: list[str]) -> np.ndarray:
+        """The highest score of each passage over its windows."""
+        if not passages:
+            return np.empty(0)
+        windows = [windows_of(p) for p in passages]
+        n = np.array([len(w) for w in windows])
+        return np.maximum.reduceat(self.scores([w for own in windows for w in own]), np.cumsum(n) - n)
+
     def gradients(self, codes: np.ndarray, label: np.ndarray) -> list[np.ndarray]:
         picked, patches, top, strongest, p = self.forward(codes)
         error = (p - label) / len(label)
@@ -162,12 +179,14 @@ def fit(windows: list[str], confirmed: np.ndarray, seed: int = 0, epochs: int =
 
 
 def train(scanned: DataFrame, sample: int = 6_000) -> CharNetwork | None:
-    """Learn from up to ``sample`` candidates of the documents in ``scanned``."""
+    """Learn from up to ``sample`` candidates of the documents in ``scanned``, with one window of each."""
     rows = scanned.select("doc_id", F.explode("candidates").alias("candidate"))
-    rows = rows.withColumn("confirmed", F.split("candidate", ":")[2] == "1")
-    parts = [rows.where(F.col("confirmed") == kind).orderBy(F.xxhash64("candidate"), "doc_id").limit(sample // 2).toPandas() for kind in (True, False)]
+    fields, drawn = F.split("candidate", ":", 4), F.xxhash64("candidate")
+    at = F.pmod(drawn, F.length(fields[3]) - WIDTH + 1).cast("int") + 1
+    rows = rows.select("doc_id", drawn.alias("drawn"), (fields[2] == "1").alias("confirmed"), fields[3].substr(at, F.lit(WIDTH)).alias("window"))
+    parts = [rows.where(F.col("confirmed") == kind).orderBy("drawn", "doc_id").limit(sample // 2).toPandas() for kind in (True, False)]
     found = pd.concat(parts).sample(frac=1, random_state=0)
-    return fit([c.split(":", 3)[3] for c in found["candidate"]], found["confirmed"].to_numpy())
+    return fit(found["window"].tolist(), found["confirmed"].to_numpy())
 
 
 def add_model_spans(scanned: DataFrame, network: CharNetwork | None) -> DataFrame:
@@ -185,7 +204,7 @@ def add_model_spans(scanned: DataFrame, network: CharNetwork | None) -> DataFram
         if net is None:
             return base
         open_ones = [[c for c in own if c.split(":", 3)[2] == "0"] for own in candidates]
-        score = iter(net.scores([c.split(":", 3)[3] for own in open_ones for c in own]))
+        score = iter(net.highest([c.split(":", 3)[3] for own in open_ones for c in own]))
         return pd.Series([merge(b, [c for c in own if next(score) >= net.threshold]) for b, own in zip(base, open_ones)], dtype=object)
 
     return scanned.withColumn("spans", spans("base", "candidates"))
