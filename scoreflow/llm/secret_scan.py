@@ -174,7 +174,7 @@ def fit(windows: list[str], confirmed: np.ndarray, seed: int = 0, epochs: int =
             square[i] = 0.99 * square[i] + 0.01 * g * g
             parameters[i] -= 0.01 * (mean[i] / (1 - 0.9**t)) / (np.sqrt(square[i] / (1 - 0.99**t)) + 1e-8)
     right = net.scores([w for w, h, c in zip(windows, held, confirmed) if h and c])
-    net.threshold = max(0.5, float(np.quantile(right, 1 - RECALL)))
+    net.threshold = float(np.quantile(right, 1 - RECALL, method="lower"))
     return net
 
 
