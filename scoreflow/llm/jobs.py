@@ -8,6 +8,7 @@ their id and mark them ``held_out``, so that their scores can be judged on them.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from scoreflow.llm import (
     decontaminate, exact_dedup, language_id, mixing, near_dup, quality_rules, secret_scan, token_counts, token_ids, toxicity,
+    vector_codes,
 )
 from scoreflow.session import fresh_dir
 
@@ -112,3 +114,20 @@ def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document: doc_id, n_bytes, n_tokens, over_limit (more than 512)."""
     counted = token_counts.count_tokens(documents(spark, data_dir), tokenizer("byte_bpe_50k.json"))
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of all embeddings: vec_id, code, error, label_error, codebooks_sha256.
+
+    ``label_error`` is the error of all vectors with the same label (null if it passes 64 bits).
+    """
+    vectors = vector_codes.integer_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    books = vector_codes.train(vectors)
+    folder = fresh_dir(spark, "codes")
+    vector_codes.encode(vectors, books).write.parquet(folder)
+    coded = spark.read.parquet(folder)
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
