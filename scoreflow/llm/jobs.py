@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scoreflow.llm import (
     decontaminate, exact_dedup, language_id, mixing, near_dup, quality_rules, secret_scan, token_counts, token_ids, toxicity,
-    vector_codes,
+    ranked_search, vector_codes,
 )
 from scoreflow.session import fresh_dir
 
@@ -131,3 +131,8 @@ def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
     )
+
+
+def rank_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents of each benchmark item: item_id, rank, doc_id, score."""
+    return ranked_search.rank_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
