@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scoreflow.llm import (
     decontaminate, exact_dedup, language_id, mixing, near_dup, quality_rules, secret_scan, token_counts, token_ids, toxicity,
-    ranked_search, vector_codes,
+    personal_data, ranked_search, vector_codes,
 )
 from scoreflow.session import fresh_dir
 
@@ -136,3 +136,9 @@ def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best documents of each benchmark item: item_id, rank, doc_id, score."""
     return ranked_search.rank_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data per document: doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans."""
+    found = personal_data.find_personal_data(documents(spark, data_dir))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
