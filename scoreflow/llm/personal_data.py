@@ -145,15 +145,16 @@ def count_documents(docs: DataFrame, terms: DataFrame) -> DataFrame:
     wanted[places.toPandas()["place"]] = True
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, counts, known = np.unpackbits(shared.value), Counter(), {}
 
-        def counted() -> pd.DataFrame:
-            return pd.DataFrame({"term": list(counts), "documents": list(counts.values())})
+        def counted() -> pa.RecordBatch:
+            columns = [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["term", "documents"])
 
-        for frame in frames:
-            for text in frame["text"]:
-                own = {w.lower() for w in set(WORD.findall(text))}
+        for batch in batches:
+            for text in batch.column(0):
+                own = {w.lower() for w in set(WORD.findall(text.as_py()))}
                 own |= {w[0] + "…" for w in own}
                 for w in own:
                     if (keep := known.get(w)) is None:
@@ -166,7 +167,7 @@ def count_documents(docs: DataFrame, terms: DataFrame) -> DataFrame:
                 known.clear()
         yield counted()
 
-    parts = docs.where("text is not null").select("text").mapInPandas(run, "term string, documents long")
+    parts = docs.where("text is not null").select("text").mapInArrow(run, "term string, documents long")
     return parts.groupBy("term").agg(F.sum("documents").alias("documents"))
 
 
