@@ -1,11 +1,16 @@
 """Run one job from the command line.
 
     python -m scoreflow JOB DATA_DIR [--master local[8]] [--work DIR] [--show N]
+    python -m scoreflow STREAM LANDING_DIR --out DIR [--once]
     python -m scoreflow --list
 
 DATA_DIR holds one Parquet file per input table.  Results are printed; jobs that write
 reports or tables put them under the work folder (``--work``, or the session's
 ``spark.checkpoint.dir``).
+
+A stream reads event files as they land in LANDING_DIR and writes to ``--out`` until it is stopped.
+Started again with the same folders, it goes on where it was.  With ``--once`` it ends when it has
+read the files that are there; results that are still open wait for the next run.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ import argparse
 import sys
 
 from scoreflow.plans import files, game, players, spam, topics
+from scoreflow.sources.streams import read_event_stream
+from scoreflow.streaming import jobs, live, panes
 
 JOBS = {
     "game_events_ingest": game.game_events_ingest,
@@ -74,29 +81,57 @@ JOBS = {
     "publish_unkeyed_records": topics.publish_unkeyed_records_job,
 }
 
+STREAMS = {
+    "live_leaderboard": live.start_live_leaderboard,
+    "user_leaderboard_stream": jobs.start_user_leaderboard,
+    "user_leaderboard_merge": jobs.start_user_leaderboard_merge,
+    "team_leaderboard_stream": jobs.start_team_leaderboard,
+    "team_leaderboard_merge": jobs.start_team_leaderboard_merge,
+    "team_leaderboard_panes_stream": panes.start_team_leaderboard_panes,
+    "late_arrival_audit_stream": jobs.start_late_arrival_audit,
+}
+# These write a result only once its window or pane has closed, also while nothing arrives.
+CLOSED_BY_CLOCK = {"live_leaderboard", "team_leaderboard_panes_stream"}
+
+
+def run_stream(spark, name: str, landing: str, out: str, once: bool) -> None:
+    """Run a stream until it is stopped, or once over the files that are there."""
+    events = read_event_stream(spark, landing)
+    trigger = {"availableNow": True} if once else {"processingTime": jobs.UPDATE_EVERY}
+    if name in CLOSED_BY_CLOCK and not once:
+        events = live.with_clock(events)
+    started = STREAMS[name](events, out, f"{out}/_checkpoint", trigger=trigger)
+    for query in started if isinstance(started, list) else [started]:
+        query.awaitTermination()
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m scoreflow", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
-    parser.add_argument("data_dir", nargs="?", help="folder with one Parquet file per table")
+    parser.add_argument("data_dir", nargs="?", help="folder with one Parquet file per table, or where event files land")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--work", default=None, help="shared work folder for job output")
+    parser.add_argument("--out", default=None, help="output folder of a stream")
+    parser.add_argument("--once", action="store_true", help="end a stream when it has read all files")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        for name, fn in JOBS.items():
+        for name, fn in (JOBS | STREAMS).items():
             doc = (fn.__doc__ or "").strip().split("\n")[0]
             print(f"{name:32s} {doc}")
         return 0
-    if args.job not in JOBS or not args.data_dir:
-        parser.error("give a job from --list and a data folder")
+    if args.job not in JOBS | STREAMS or not args.data_dir or (args.job in STREAMS and not args.out):
+        parser.error("give a job from --list and a data folder, and for a stream also --out")
 
     from scoreflow.session import build_session
 
     spark = build_session(master=args.master)
     if args.work:
         spark.sparkContext.setCheckpointDir(args.work)
+    if args.job in STREAMS:
+        run_stream(spark, args.job, args.data_dir, args.out, args.once)
+        return 0
     result = JOBS[args.job](spark, args.data_dir)
     result.show(args.show, truncate=False)
     return 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS = {"ms": 1_000, "s": 1_000_000, "m": 60_000_000, "h": 3_600_000_000}
@@ -42,9 +42,22 @@ def closes_by_watermark(column: Column, name: str) -> Column:
     return column.alias(name, metadata={"spark.watermarkDelayMs": 0})
 
 
-def plus(ts: Column, duration: str) -> Column:
-    """``ts`` moved forward by ``duration``."""
-    return ts + F.expr(f"INTERVAL {duration_micros(duration)} MICROSECONDS")
+def by_arrival(events: DataFrame, behind: str) -> DataFrame:
+    """A stream whose watermark follows ``arrival_ts``, staying ``behind`` it.
+
+    Clock ticks in the stream move the watermark and are dropped after that.
+    """
+    events = events.withWatermark("arrival_ts", behind)
+    if "_tick" in events.columns:
+        # Spark moves a filter before the watermark unless it compares the watermark's column.
+        least = F.when(F.col("_tick"), F.lit("9999-12-31")).otherwise(F.lit("0001-01-01"))
+        events = events.where(F.col("arrival_ts") >= least.cast("timestamp")).drop("_tick")
+    return events
+
+
+def plus(ts: Column, duration: str, back: bool = False) -> Column:
+    """``ts`` moved forward (or ``back``) by ``duration``."""
+    return ts + F.expr(f"INTERVAL {-duration_micros(duration) if back else duration_micros(duration)} MICROSECONDS")
 
 
 def ceil_to_multiple(ts: Column, period: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreflow.functions.text import (
@@ -137,3 +137,16 @@ def ingest_ints(
 def drop_keys(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Only the values of keyed records, repeats kept."""
     return df.select(value_col)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """(file_path, line_no, line) from the lines of file parts that ``read_text_files`` gives.
+
+    Lines stay where they are: only the size of each part is grouped, and running sums over the parts
+    of a file give the number that each of them starts with.  Pass a written table, as two scans of
+    the same files may cut them into other parts.
+    """
+    parts = lines.groupBy("file_path", "part").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select("file_path", "part", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(parts, ["file_path", "part"]).select("file_path", (F.col("row") + F.col("shift")).alias("line_no"), "line")

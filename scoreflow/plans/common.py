@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from scoreflow.session import fresh_dir
@@ -12,6 +14,11 @@ def output_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else fresh_dir(spark, name)
 
 
+def fresh_table(prefix: str) -> str:
+    """A new table name for one run of a job."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back: lineage is cut and nothing runs twice."""
     df.write.mode("errorifexists").parquet(path)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from scoreflow.functions import reports
 from scoreflow.functions.text import parse_int32, parse_pair
 from scoreflow.operators import aggregates, custom, joins, text
-from scoreflow.plans.common import materialize, output_dir, result_with_lines, save_metrics
+from scoreflow.plans.common import fresh_table, materialize, output_dir, result_with_lines, save_metrics
+from scoreflow.sinks.tables import append_table
 from scoreflow.sinks.text import write_lines, write_lines_partitioned
-from scoreflow.sources.tables import read_line_table, table_path
+from scoreflow.sources.tables import read_line_table, read_text_files, table_path
 
 LEFT_PAIRS = "pairs/left/"
 RIGHT_PAIRS = "pairs/right/"
@@ -47,6 +48,23 @@ def valid_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.parse_numbers(number_lines(spark, data_dir)).where("ok").select("n")
 
 
+# ---- ingest ----------------------------------------------------------------------------------
+
+def text_files_ingest_job(spark: SparkSession, folder: str, table: str | None = None,
+                          location: str | None = None) -> DataFrame:
+    """Load a folder tree of text files into a warehouse table of numbered lines.
+
+    The table (file_path, line_no, line) is what the other file jobs read.  It is created when
+    missing and appended to.  Returns the lines of this run.
+    """
+    table = table or fresh_table("text_lines")
+    location = location or output_dir(spark, "text_lines", None)
+    parts = materialize(read_text_files(spark, folder), output_dir(spark, "text_parts", None))
+    lines = text.number_lines(parts)
+    append_table(lines, table, location)
+    return lines
+
+
 # ---- pairs -----------------------------------------------------------------------------------
 
 def pairs_parse_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

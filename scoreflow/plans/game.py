@@ -7,8 +7,6 @@ jobs count every row, however late it arrived; the arrival-time jobs judge laten
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from scoreflow.functions.time import plus
 from scoreflow.operators import joins, lateness, scores
 from scoreflow.operators.fields import project_fields
 from scoreflow.operators.spam import count_rows
-from scoreflow.plans.common import materialize, output_dir, result_with_lines, save_metrics
+from scoreflow.plans.common import fresh_table, materialize, output_dir, result_with_lines, save_metrics
 from scoreflow.sinks.tables import append_table, merge_rows, write_update_log
 from scoreflow.sources.tables import (
     GAME_EVENT_SCHEMA,
@@ -38,20 +36,16 @@ def game_events_with_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _table_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
-
-
 def game_events_ingest(spark: SparkSession, data_dir: str, table: str | None = None,
                        location: str | None = None) -> DataFrame:
     """Load the game event files, with the declared schema, into a warehouse table.
 
-    The table is created when missing and appended to; values are loaded unaltered.  Returns
-    the table's content.
+    The table is created when missing and appended to; values are loaded unaltered.  A file that
+    lacks a declared column fails the job before anything is loaded.  Returns the table's content.
     """
-    table = table or _table_name("game_events")
+    table = table or fresh_table("game_events")
     location = location or output_dir(spark, "game_events_ingest", None)
-    df = read_declared(spark, table_path(data_dir, "game_events"), GAME_EVENT_SCHEMA)
+    df = read_declared(spark, table_path(data_dir, "game_events"), GAME_EVENT_SCHEMA, every_file=True)
     append_table(df, table, location)
     return spark.table(table)
 
@@ -107,7 +101,7 @@ def team_scores_table_append(spark: SparkSession, data_dir: str, table: str | No
 
     Returns the rows this run appended.
     """
-    table = table or _table_name("team_scores")
+    table = table or fresh_table("team_scores")
     location = location or output_dir(spark, "team_scores_table", None)
     rows = project_fields(scores.windowed_team_scores(game_events(spark, data_dir)), TEAM_SCORE_FIELDS)
     rows = materialize(rows, output_dir(spark, "team_scores_appended", None))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from scoreflow.functions.time import duration_micros
 from scoreflow.operators import custom, scores
-from scoreflow.plans.common import materialize, output_dir, save_metrics
-from scoreflow.plans.game import _table_name, game_events, game_events_with_arrival
+from scoreflow.plans.common import fresh_table, materialize, output_dir, save_metrics
+from scoreflow.plans.game import game_events, game_events_with_arrival
 from scoreflow.sinks.tables import append_table
 
 SESSION_GAP = "5 minutes"
@@ -85,7 +85,7 @@ def redelivered_events_cleanup_job(spark: SparkSession, data_dir: str, table: st
         copies, F.coalesce(F.sum(F.col("deliveries") - 1), F.lit(0)).alias("dropped_copies")
     )
     loaded = materialize(once, f"{out}/events")
-    append_table(loaded, table or _table_name("events_once"), f"{out}/table")
+    append_table(loaded, table or fresh_table("events_once"), f"{out}/table")
     save_metrics(spark, copies.get, f"{out}/metrics")
     return loaded
 

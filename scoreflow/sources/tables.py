@@ -9,6 +9,8 @@ Parquet scan by Catalyst.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -95,15 +97,22 @@ def _check_schema(found: StructType, declared: StructType, path: str) -> None:
 
 
 def read_declared(
-    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet"
+    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", every_file: bool = False
 ) -> DataFrame:
     """Read files with a declared schema; columns of another type, in any file, fail the read.
 
-    Spark reads the footers in parallel.  A column must be present in one file at least.
+    Spark reads the footers in parallel.  A column must be present in one file at least, or in each
+    of them with ``every_file``.
     """
     if fmt == "parquet":
         _check_schema(spark.read.option("mergeSchema", "true").parquet(path).schema, schema, path)
-    return spark.read.format(fmt).schema(schema).load(path)
+    declared = spark.read.format(fmt).schema(schema).load(path)
+    if every_file:
+        files = [unquote(f) for f in declared.inputFiles()]
+        with ThreadPoolExecutor(16) as pool:
+            for file, found in zip(files, pool.map(lambda f: spark.read.format(fmt).load(f).schema, files)):
+                _check_schema(found, schema, file)
+    return declared
 
 
 def read_game_events(
@@ -136,10 +145,23 @@ def read_line_table(
     return df.where(cond)
 
 
-def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row per line of plain text files or globs: (file_path, line)."""
-    return spark.read.text(paths).select(
-        F.input_file_name().alias("file_path"), F.col("value").alias("line")
+def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all text files in a folder tree: file_path (within the folder), part, row, line.
+
+    A line ends at a line feed, a carriage return, or both in this order.  Large files are read in
+    parts: ``part`` is where a line's part begins in its file, and ``row`` grows by one from line to
+    line of a part.  ``operators.text.number_lines`` turns them into line numbers.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    # Spark gives locations as URLs, but leaves a plus sign as it is.
+    location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    files = spark.read.option("recursiveFileLookup", "true").text(folder)
+    return files.select(
+        F.substring(location, len(root) + 2, 2**31 - 1).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreflow.functions.time import closes_by_watermark, duration_micros, tumbling_window
+from scoreflow.functions.time import by_arrival, closes_by_watermark, duration_micros, tumbling_window
 from scoreflow.operators import aggregates, joins, spam
 from scoreflow.operators.lateness import counted_rows, late_arrival_audit
 from scoreflow.sinks.tables import COMPACT_EVERY, update_log_sink, upsert_sink
@@ -45,7 +45,7 @@ def _window_totals(
     """
     window = closes_by_watermark(tumbling_window("ts", size), "window")
     return (
-        events.withWatermark("arrival_ts", _lag(delay, *([lateness] if lateness else [])))
+        by_arrival(events, _lag(delay, *([lateness] if lateness else [])))
         .transform(lambda d: counted_rows(d, size, delay, lateness))
         .select(window, *keys, "score")
         .groupBy("window", *keys)
@@ -188,29 +188,6 @@ def windowed_user_join_stream(
     return joins.windowed_join(counted, bounded, size)
 
 
-def windowed_join_streams(
-    left: DataFrame, right: DataFrame, size: str = JOIN_WINDOW, delay: str = CLOSE_DELAY
-) -> DataFrame:
-    """Both sides streaming: pair same-user events in the same window.  Append mode.
-
-    Each side has a watermark on ``ts`` lagging by ``delay``; join state for a window is
-    dropped once both watermarks pass its end, since no later row can match it.
-    """
-    lw = left.withWatermark("ts", _lag(delay)).select(
-        tumbling_window("ts", size).alias("window"), "user_name", F.col("score").alias("left_score")
-    )
-    rw = right.withWatermark("ts", _lag(delay)).select(
-        tumbling_window("ts", size).alias("r_window"), F.col("user_name").alias("r_user"),
-        F.col("score").alias("right_score"),
-    )
-    joined = lw.join(
-        rw, (F.col("window") == F.col("r_window")) & (F.col("user_name") == F.col("r_user")), "inner"
-    )
-    return joined.select(
-        F.col("window.start").alias("window_start"), "user_name", "left_score", "right_score"
-    )
-
-
 def start_windowed_user_join(
     events: DataFrame, bounded: DataFrame, out: str, metrics_out: str, checkpoint: str,
     trigger: dict | None = None, **params,

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from scoreflow.functions.time import closes_by_watermark, duration_micros
+from scoreflow.functions.time import by_arrival, closes_by_watermark, duration_micros
 from scoreflow.operators.lateness import (
     ALLOWED_LATENESS,
     CLOSE_DELAY,
@@ -57,7 +58,7 @@ def pane_sums_stream(
 ) -> DataFrame:
     """(window_start, team, timing, fired_at, pane_sum), each pane once when complete."""
     # One millisecond behind, so that a row arriving at the very time its pane fires still counts.
-    events = events.withWatermark("arrival_ts", "1 millisecond")
+    events = by_arrival(events, "1 millisecond")
     panes = assign_panes(events, size, delay, lateness, early, late)
     own = F.struct(F.col("timing").alias("timing"), F.col("fired_at").alias("fired_at"),
                    F.col("score").cast("long").alias("score"))
@@ -153,31 +154,34 @@ ROCKSDB_CONF = {
 }
 
 
-def start_team_leaderboard_panes(
-    events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, **params
-) -> StreamingQuery:
-    """Append labelled panes to Parquet files (exactly-once file sink).
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside run on the RocksDB state store, which stateful processors need.
 
-    The query runs on the RocksDB state store, which its stateful processor needs.  A query
-    takes a copy of the session's settings when it starts, so the session's own settings are
+    A query takes a copy of the session's settings when it starts, so the session's own settings are
     put back right after.  A query restarted from a checkpoint keeps the store it first used.
     """
-    spark: SparkSession = events.sparkSession
     saved = {k: spark.conf.get(k, None) for k in ROCKSDB_CONF}
     for k, v in ROCKSDB_CONF.items():
         spark.conf.set(k, v)
     try:
-        writer = (
-            team_leaderboard_panes_stream(events, **params)
-            .writeStream.outputMode("append").format("parquet")
-            .option("path", out).option("checkpointLocation", checkpoint)
-        )
-        if trigger:
-            writer = writer.trigger(**trigger)
-        return writer.start()
+        yield
     finally:
         for k, v in saved.items():
             if v is None:
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def start_team_leaderboard_panes(
+    events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, **params
+) -> StreamingQuery:
+    """Append labelled panes to Parquet files (exactly-once file sink)."""
+    with rocksdb_state(events.sparkSession):
+        writer = (
+            team_leaderboard_panes_stream(events, **params)
+            .writeStream.outputMode("append").format("parquet")
+            .option("path", out).option("checkpointLocation", checkpoint)
+        )
+        return (writer.trigger(**trigger) if trigger else writer).start()

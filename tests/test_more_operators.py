@@ -100,27 +100,6 @@ def test_ingest_error_policies(spark):
         ingest_ints(nums, "fail")[0].collect()
 
 
-def test_stream_stream_window_join(spark, scratch):
-    from scoreflow.streaming.jobs import windowed_join_streams
-
-    def land_side(name, rows):
-        for i, (s, x) in enumerate(rows):
-            spark.createDataFrame([("u", "t", s, ts(x), ts(x))],
-                                  "user_name string, team string, score int, ts timestamp, "
-                                  "arrival_ts timestamp").coalesce(1).write.parquet(
-                f"{scratch}/{name}/b-{i:03d}")
-        return read_event_stream(spark, f"{scratch}/{name}", 1)
-
-    left = land_side("l", [(1, 1), (2, 19), (3, 20)])
-    right = land_side("r", [(7, 5), (8, 40)])
-    q = (windowed_join_streams(left, right).writeStream.format("parquet")
-         .option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = spark.read.parquet(f"{scratch}/out").collect()
-    assert bag(got) == bag([(ts(0), "u", 1, 7), (ts(0), "u", 2, 7)])
-
-
 def test_a_second_file_with_another_column_type_fails_the_read(spark, scratch):
     from scoreflow.sources.tables import LINE_SCHEMA, read_declared
 

@@ -4,6 +4,8 @@ import pytest
 
 from scoreflow import __main__ as cli
 from scoreflow.session import fresh_dir, work_root
+from scoreflow.sinks.tables import read_upserted
+from tests.test_streaming import land
 
 
 class _Conf:
@@ -43,10 +45,17 @@ def test_fresh_dirs_differ():
 def test_cli_lists_every_job_with_a_description(capsys):
     assert cli.main(["--list"]) == 0
     lines = capsys.readouterr().out.strip().splitlines()
-    assert len(lines) == len(cli.JOBS)
+    assert len(lines) == len(cli.JOBS) + len(cli.STREAMS)
     assert all(len(line.split(None, 1)) == 2 for line in lines)
 
 
 def test_cli_runs_a_job(spark, sf_dir, capsys):
     assert cli.main(["numbers_true_max", sf_dir, "--show", "1"]) == 0
     assert "max_value" in capsys.readouterr().out
+
+
+def test_cli_runs_a_stream_and_goes_on_with_new_files(spark, scratch):
+    for i, row in enumerate([("ann", "red", 2, 5, 5), ("ann", "red", 4, 30, 30)]):
+        land(spark, f"{scratch}/in", i, [row])
+        assert cli.main(["user_leaderboard_merge", f"{scratch}/in", "--out", f"{scratch}/out", "--once"]) == 0
+    assert [r.total_score for r in read_upserted(spark, f"{scratch}/out", ["user_name"]).collect()] == [6]
