@@ -1,28 +1,33 @@
 """Warehouse tables: create-if-missing appends, per-batch update logs and keyed upserts.
 
-A table that a stream upserts is a Parquet folder with three parts:
+A table that a stream upserts is a folder with three parts:
 
 - ``updates/batch_id=N``: the rows that micro-batch N changed, with their new values;
 - ``base/<id>``: one row per key, compacted from everything up to some batch;
-- ``versions``: one row per finished base, written after it.
-
-Readers take the newest finished base and the updates after it.  Nothing that a reader may see is
-ever replaced by something else, so a stop at any moment leaves the table whole.  Updates hold
-absolute values, not increments, so a batch that is run again changes nothing.  Bases that a newer
-one follows, and the updates they hold, can be removed by the storage's retention rules.
+- ``versions/<n>``: small files, numbered without gaps; each names a base and the last batch in it.
+
+Readers take the newest version's base and the finished updates after it.  A writer of a new base
+starts from the newest version and publishes its own under the next number.  The storage lets only
+one writer take a number; another one starts again from the version that won.  So a correction that
+is merged while a stream compacts its table is never lost, and neither is a batch that is still
+being written.
+
+Nothing that a reader may see is ever replaced by something else, so a stop at any moment leaves the
+table whole.  Updates hold absolute values, not increments, so a batch that is run again changes
+nothing.  Bases that a newer one follows, and the updates they hold, can be removed by the storage's
+retention rules.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreflow.sources.tables import read_if_present
-
 
 def append_table(df: DataFrame, table: str, path: str | None = None) -> None:
     """Append ``df`` to ``table`` by column name, creating it (at ``path`` when given) if missing."""
@@ -69,45 +74,92 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
 COMPACT_EVERY = 50
 
 
+class _Versions:
+    """The version files and finished batches of an upserted table, on the storage that Spark uses."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.hadoop, self.path = spark.sparkContext._jvm.org.apache.hadoop.fs, path
+        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self.store = self.hadoop.Path(path).getFileSystem(self.conf)
+        self.no_options = spark.sparkContext._gateway.new_array(self.hadoop.Options.Rename, 0)
+
+    def _names(self, pattern: str) -> list[str]:
+        found = self.store.globStatus(self.hadoop.Path(f"{self.path}/{pattern}")) or []
+        return [status.getPath().toString() for status in found]
+
+    def last_batch(self) -> int:
+        """The newest batch that is written to its end."""
+        done = self._names("updates/batch_id=*/_SUCCESS")
+        return max((int(name.split("/")[-2].removeprefix("batch_id=")) for name in done), default=-1)
+
+    def newest(self) -> tuple[int, int, str | None]:
+        """Number of the newest version, the last batch in its base, and the base; 0, -1, None if there is none."""
+        number = max((int(name.rsplit("/", 1)[-1]) for name in self._names("versions/[0-9]*")), default=0)
+        if not number:
+            return 0, -1, None
+        file = self.store.open(self.hadoop.Path(f"{self.path}/versions/{number}"))
+        through, base = file.readUTF().split()
+        file.close()
+        return number, int(through), base
+
+    def publish(self, number: int, through: int, base: str) -> bool:
+        """Whether the version got its number; False if another writer has it."""
+        own, place = (self.hadoop.Path(f"{self.path}/{name}") for name in (f"versions/.{base}", f"versions/{number}"))
+        file = self.store.create(own, False)
+        file.writeUTF(f"{through} {base}")
+        file.close()
+        try:
+            # Without options, renaming never replaces a file.
+            self.hadoop.FileContext.getFileContext(self.store.getUri(), self.conf).rename(own, place, self.no_options)
+        except Py4JJavaError:
+            if self.store.exists(place):
+                return False
+            raise
+        return True
+
+
+def _rows_at(spark: SparkSession, path: str, keys: Sequence[str], through: int, base: str | None, last: int) -> DataFrame:
+    """The row of every key in a base and the updates after it, up to batch ``last``."""
+    # The partition filter keeps compacted updates from being read.
+    rows = spark.read.parquet(f"{path}/updates").where(F.col("batch_id").between(through + 1, last))
+    if base:
+        rows = spark.read.parquet(f"{path}/base/{base}").withColumn("batch_id", F.lit(through)).unionByName(rows)
+    return _latest(rows, keys)
+
+
 def read_upserted(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The current row of every key of an upserted table."""
-    updates = spark.read.parquet(f"{path}/updates")
-    versions = read_if_present(spark, f"{path}/versions")
-    newest = versions.orderBy(F.desc("through"), F.desc("number")).first() if versions else None
-    if newest is None:
-        return _latest(updates, keys)
-    base = spark.read.parquet(f"{path}/base/{newest['base']}")
-    base = base.withColumn("batch_id", F.lit(newest["through"]))
-    # The partition filter keeps compacted updates from being read.
-    return _latest(base.unionByName(updates.where(F.col("batch_id") > newest["through"])), keys)
+    versions = _Versions(spark, path)
+    _, through, base = versions.newest()
+    return _rows_at(spark, path, keys, through, base, versions.last_batch())
+
+
+def rewrite(spark: SparkSession, path: str, keys: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
+    """Publish ``change`` of the current rows as the table's new base, from whatever is newest then."""
+    versions = _Versions(spark, path)
+    while True:
+        (number, through, base), last = versions.newest(), versions.last_batch()
+        new = uuid.uuid4().hex
+        change(_rows_at(spark, path, keys, through, base, last)).write.parquet(f"{path}/base/{new}")
+        if versions.publish(number + 1, last, new):
+            return
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str], through: int) -> None:
-    """Write a new base that holds all updates up to batch ``through``, then make it known."""
-    _publish_base(read_upserted(spark, path, keys), path, through)
+def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    """Write a new base that holds all finished updates."""
+    rewrite(spark, path, keys, lambda rows: rows)
 
 
 def merge_rows(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Replace the rows of an upserted table that share a key with ``rows``, and add the new keys.
 
-    The result is a new base.  Updates that a stream writes later still win, so merge rows that the
-    stream no longer changes.
+    Updates that a stream writes later still win, so merge rows that the stream no longer changes.
     """
-    spark = rows.sparkSession
-    through = spark.read.parquet(f"{path}/updates").agg(F.max("batch_id")).first()[0]
-    current = read_upserted(spark, path, keys).withColumn("batch_id", F.lit(0))
-    merged = _latest(current.unionByName(rows.withColumn("batch_id", F.lit(1))), keys)
-    _publish_base(merged, path, through)
 
+    def merged(current: DataFrame) -> DataFrame:
+        return _latest(current.withColumn("batch_id", F.lit(0)).unionByName(rows.withColumn("batch_id", F.lit(1))), keys)
 
-def _publish_base(rows: DataFrame, path: str, through: int) -> None:
-    """Write ``rows`` as the table's newest base, holding all updates up to batch ``through``."""
-    spark, base = rows.sparkSession, uuid.uuid4().hex
-    rows.write.parquet(f"{path}/base/{base}")
-    versions = read_if_present(spark, f"{path}/versions")
-    number = versions.count() if versions else 0
-    version = spark.createDataFrame([(through, number, base)], "through long, number long, base string")
-    version.coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    rewrite(rows.sparkSession, path, keys, merged)
 
 
 def upsert_sink(
@@ -119,7 +171,7 @@ def upsert_sink(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_update_log(batch, batch_id, f"{path}/updates")
         if (batch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, path, keys, batch_id)
+            compact(batch.sparkSession, path, keys)
 
     writer = (
         df.writeStream.outputMode("update")

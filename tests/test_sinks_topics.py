@@ -9,7 +9,9 @@ from scoreflow.sinks.tables import (
     append_table,
     compact,
     latest_per_key,
+    merge_rows,
     read_upserted,
+    rewrite,
     write_update_log,
 )
 from scoreflow.sinks.text import write_lines, write_lines_partitioned
@@ -74,12 +76,41 @@ def test_upserted_table_stays_whole_when_a_compaction_stops(spark, scratch):
     assert current() == want
     for _ in range(2):  # the second is the same batch run again after a stop
         update(1, [("a", 4), (None, 5)])
-        compact(spark, scratch, ["k"], 1)
+        compact(spark, scratch, ["k"])
         assert current() == want
     update(2, [("b", 7)])
     assert current() == bag([("a", 4), ("b", 7), (None, 5)])
 
 
+def test_a_correction_and_a_compaction_at_the_same_time_both_stay(spark, scratch):
+    def table(rows):
+        return spark.createDataFrame(rows, "k string, v long")
+
+    write_update_log(table([("a", 1), ("b", 2)]), 0, f"{scratch}/updates")
+    compactions = []
+
+    def corrected(current):
+        if not compactions:  # the stream goes on and compacts its table before the correction is published
+            write_update_log(table([("b", 9)]), 1, f"{scratch}/updates")
+            compactions.append(compact(spark, scratch, ["k"]))
+        return current.where("k != 'a'").unionByName(table([("a", 99)]))
+
+    rewrite(spark, scratch, ["k"], corrected)
+    assert bag(read_upserted(spark, scratch, ["k"]).collect()) == bag([("a", 99), ("b", 9)])
+    compact(spark, scratch, ["k"])
+    assert bag(read_upserted(spark, scratch, ["k"]).collect()) == bag([("a", 99), ("b", 9)])
+
+
+def test_a_batch_that_is_still_being_written_is_read_later(spark, scratch):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    write_update_log(rows, 0, f"{scratch}/updates")
+    rows.withColumn("v", F.lit(7).cast("long")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/updates/batch_id=1")
+    merge_rows(spark.createDataFrame([("c", 3)], "k string, v long"), scratch, ["k"])
+    assert bag(read_upserted(spark, scratch, ["k"]).collect()) == bag([("a", 1), ("b", 2), ("c", 3)])
+    write_update_log(rows.withColumn("v", F.lit(7).cast("long")), 1, f"{scratch}/updates")  # the batch ends
+    assert bag(read_upserted(spark, scratch, ["k"]).collect()) == bag([("a", 7), ("b", 7), ("c", 3)])
+
+
 def test_record_log_round_trip(spark, scratch):
     lines = spark.createDataFrame(
         [(1, "late train"), (2, ""), (-2, "Café 你好"), (2, "")], "line_no long, line string"
