@@ -17,8 +17,9 @@ Retrieved items are verified: the question and the answer (the last sentences, a
 changed word takes up to three sequences from a short answer, so an answer of fewer than ``LONG_ANSWER``
 words may also be there in order with one word changed, added or left out.
 
-The index is sent to the executors in shards of at most ``SHARD_ITEMS`` items; a larger benchmark
-takes more passes over the documents.
+The index is sent to the executors in shards of about ``SHARD_ITEMS`` items; a larger benchmark
+takes more passes over the documents.  Rarity and mean length are taken from all items first, so the
+shards give the same leaks and scores as one index.
 
 Defined results: null and empty texts match nothing, and so do items of fewer than two words.  Letter case
 and punctuation are ignored.  Repeated items are found separately, repeated documents in each row.
@@ -30,6 +31,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -51,6 +53,12 @@ def terms_of(text: str | None) -> list[str]:
     return [t for t in (NOT_WORD.sub("", w) for w in (text or "").lower().split()) if t]
 
 
+def pairs_of(text: str | None) -> list[str]:
+    """Pairs of neighbouring words."""
+    terms = terms_of(text)
+    return [f"{a} {b}" for a, b in zip(terms, terms[1:])]
+
+
 def sequences(terms: list[str], n: int) -> set[tuple]:
     return {tuple(terms[i : i + n]) for i in range(len(terms) - n + 1)}
 
@@ -86,10 +94,28 @@ def share(part: tuple[int, set[tuple], list[str]], passage: list[str]) -> float:
     return found
 
 
+@dataclass
+class ItemStatistics:
+    """Of a set of items: their number, their mean length in pairs, and how many hold each pair."""
+
+    items: int
+    mean: float
+    spread: dict[str, int]
+
+    @classmethod
+    def of(cls, texts: list[str]) -> ItemStatistics:
+        bags = [own for own in map(pairs_of, texts) if own]
+        return cls(len(bags), float(np.mean([len(own) for own in bags])) if bags else 1.0, Counter(p for own in bags for p in set(own)))
+
+
 class ItemIndex:
-    """Inverted index of test items with word, block and item weights as shares of the self-score."""
+    """Inverted index of test items with word, block and item weights as shares of the self-score.
+
+    ``statistics`` are those of all items, where the index holds a part of them.
+    """
 
-    def __init__(self, items: list[tuple[object, str]], threshold: float = 0.5):
+    def __init__(self, items: list[tuple[object, str]], threshold: float = 0.5, statistics: ItemStatistics | None = None):
+        known = statistics or ItemStatistics.of([text for _, text in items])
         self.threshold = threshold
         worded = [(item_id, text, terms_of(text)) for item_id, text in items]
         self.words: dict[str, int] = {}
@@ -100,15 +126,15 @@ class ItemIndex:
         self.ids = [b[0] for b in bags]
         self.parts = [parts(b[1]) for b in bags]
         self.longest = max((len(b[2]) + 1 for b in bags), default=2)
-        mean = np.mean([len(b[2]) for b in bags]) if bags else 1.0
-        spread = Counter(t for b in bags for t in set(b[2]))
-        rarity = {t: float(np.log1p((len(bags) - n + 0.5) / (n + 0.5))) for t, n in spread.items()}
+        name = list(self.words)
+        spread = {t: known.spread[f"{name[t // len(name)]} {name[t % len(name)]}"] for b in bags for t in set(b[2])}
+        rarity = {t: float(np.log1p((known.items - n + 0.5) / (n + 0.5))) for t, n in spread.items()}
         self.keys = np.array(sorted(spread), np.int64)
         self.number = {t: i for i, t in enumerate(self.keys.tolist())}
         self.items: list[list[int]] = [[] for _ in spread]
         self.weights: list[list[float]] = [[] for _ in spread]
         for item, (_, _, terms) in enumerate(bags):
-            room = K1 * (1 - B + B * len(terms) / mean)
+            room = K1 * (1 - B + B * len(terms) / known.mean)
             own = {t: rarity[t] * n * (K1 + 1) / (n + room) for t, n in Counter(terms).items()}
             total = sum(own.values())
             for t, weight in own.items():
@@ -223,10 +249,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overla
     schema = f"doc_id long, item_id {items.schema['item_id'].dataType.simpleString()}, score double, question_overlap double, answer_overlap double"
     rows = items.where("text is not null").select("item_id", "text")
     shards = max(1, -(-rows.count() // SHARD_ITEMS))
+    pairs = rows.select(F.pmod(F.xxhash64("text", "item_id"), F.lit(shards)).alias("shard"), F.pandas_udf(lambda texts: texts.map(pairs_of), "array<string>")("text").alias("pairs"))
+    size = pairs.where("size(pairs) > 0").agg(F.count("*"), F.avg(F.size("pairs"))).first()
+    each = pairs.select("shard", F.explode(F.array_distinct("pairs")).alias("pair"))
+    spread = each.groupBy("pair").agg(F.count("*").alias("n"), F.collect_set("shard").alias("shards"))
     leaks = None
     for shard in range(shards):
         own = rows.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(shards)) == shard).orderBy("text", "item_id").collect()
-        index = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in own], threshold))
+        held = spread.where(F.array_contains("shards", F.lit(shard).cast("long"))).select("pair", "n").collect()
+        statistics = ItemStatistics(size[0], size[1] or 1.0, dict(map(tuple, held)))
+        index = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in own], threshold, statistics))
 
         def run(frames: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             scan = scan_texts(index.value, overlap)
