@@ -47,8 +47,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source reaches its target weight."""
     copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"])
-    repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return docs.join(copies, "doc_id").withColumn("copies", repeated).select(docs.columns)
+    each = copies.select("doc_id", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("_copy"))
+    return docs.join(each, "doc_id").select(docs.columns)
 
 
 def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
