@@ -17,7 +17,9 @@ depend on partitioning or row order as long as ``merge`` is associative and comm
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from decimal import Decimal
 from typing import Any
 
 import numpy as np
@@ -26,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 
@@ -73,30 +76,22 @@ def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[str]:
     return [f"{k} {df.schema[k].dataType.simpleString()}" for k in keys]
 
 
-def combine(
-    df: DataFrame,
-    keys: Sequence[str],
-    value_col: str,
-    agg: Aggregator,
-    result_col: str = "result",
-    flush_keys: int = 100_000,
-) -> DataFrame:
-    """Per-key result of a caller-written mergeable aggregate (see module docstring)."""
-    keys = list(keys)
+def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)]
+    return pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
+def _partials(df: DataFrame, keys: list[str], value_col: str, agg: Aggregator, flush_keys: int) -> DataFrame:
+    """One accumulator per key and partition (or flush): the keys, then the accumulator's fields."""
     acc_schema = _fields(agg.accumulator_schema)
     acc_names = acc_schema.fieldNames()
-    partial_schema = StructType([df.schema[k] for k in keys] + acc_schema.fields)
-    result_schema = _fields(", ".join([*_key_fields(df, keys), f"{result_col} {agg.result_type}"]))
-    partial_arrow, result_arrow = to_arrow_schema(partial_schema), to_arrow_schema(result_schema)
-
-    def to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-        columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)]
-        return pa.RecordBatch.from_arrays(columns, schema=schema)
+    schema = StructType([df.schema[k] for k in keys] + acc_schema.fields)
+    arrow = to_arrow_schema(schema)
 
     def clean(key: tuple) -> tuple:
         return tuple(None if isinstance(x, float) and np.isnan(x) else x for x in key)
 
-    def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
         for batch in batches:
             pdf = batch.to_pandas(integer_object_nulls=True)
@@ -111,10 +106,26 @@ def combine(
                     acc = accs[k] if k in accs else agg.create()
                     accs[k] = agg.add_all(acc, g[value_col].to_numpy())
             if len(accs) >= flush_keys:
-                yield to_batch([k + tuple(a) for k, a in accs.items()], partial_arrow)
+                yield _to_batch([k + tuple(a) for k, a in accs.items()], arrow)
                 accs = {}
         if accs:
-            yield to_batch([k + tuple(a) for k, a in accs.items()], partial_arrow)
+            yield _to_batch([k + tuple(a) for k, a in accs.items()], arrow)
+
+    return df.select(*keys, value_col).mapInArrow(run, schema)
+
+
+def combine(
+    df: DataFrame,
+    keys: Sequence[str],
+    value_col: str,
+    agg: Aggregator,
+    result_col: str = "result",
+    flush_keys: int = 100_000,
+) -> DataFrame:
+    """Per-key result of a caller-written mergeable aggregate (see module docstring)."""
+    keys = list(keys)
+    result_schema = _fields(", ".join([*_key_fields(df, keys), f"{result_col} {agg.result_type}"]))
+    result_arrow = to_arrow_schema(result_schema)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = acc = None
@@ -129,14 +140,36 @@ def combine(
                         done.append(key + (agg.extract(acc),))
                     key, acc = k, part
             if done:
-                yield to_batch(done, result_arrow)
+                yield _to_batch(done, result_arrow)
         if key is not None:
-            yield to_batch([key + (agg.extract(acc),)], result_arrow)
+            yield _to_batch([key + (agg.extract(acc),)], result_arrow)
 
-    partial = df.select(*keys, value_col).mapInArrow(partials, partial_schema)
+    partial = _partials(df, keys, value_col, agg, flush_keys)
     return partial.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(finish, result_schema)
 
 
+def combine_stream(
+    df: DataFrame, keys: Sequence[str], value_col: str, agg: Aggregator, result_col: str = "result", flush_keys: int = 100_000
+) -> DataFrame:
+    """The same over a stream: the results of all keys that a micro-batch changes.  Update mode.
+
+    State holds one accumulator per key.  A micro-batch folds its rows into partials first, so a hot
+    key reaches its state with one accumulator per task.
+    """
+    keys = list(keys)
+    names = _fields(agg.accumulator_schema).fieldNames()
+
+    def merge(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        parts = [tuple(None if pd.isna(v) else v for v in row) for f in frames for row in f[names].itertuples(index=False, name=None)]
+        acc = agg.merge([state.get, *parts] if state.exists else parts)
+        state.update(tuple(acc))
+        yield pd.DataFrame({**{k: [v] for k, v in zip(keys, key)}, result_col: [agg.extract(acc)]})
+
+    schema = ", ".join([*_key_fields(df, keys), f"{result_col} {agg.result_type}"])
+    partial = _partials(df, keys, value_col, agg, flush_keys)
+    return partial.groupBy(*keys).applyInPandasWithState(merge, schema, agg.accumulator_schema, "update", GroupStateTimeout.NoTimeout)
+
+
 # NumPy ufuncs whose reduce has a vectorised pandas group-by equivalent.
 _GROUPED_REDUCERS = {np.maximum: "max", np.minimum: "min", np.add: "sum"}
 
@@ -247,6 +280,34 @@ def flat_map_rows(
     return df.mapInPandas(run, schema)
 
 
+def flat_map_batches(
+    df: DataFrame,
+    fn: Callable[..., dict[str, Sequence]],
+    schema: str,
+    setup: Callable[[], Any] | None = None,
+    flush: Callable[[Any], dict[str, Sequence]] | None = None,
+) -> DataFrame:
+    """Any number of output rows from whole Arrow batches, without a call per row.
+
+    ``fn(batch)`` receives a ``pyarrow.RecordBatch`` and returns the output columns by name.  With
+    ``setup``, which runs once per partition, it receives its result as well, and ``flush`` may give
+    more rows from it at the end.
+    """
+    arrow = to_arrow_schema(_fields(schema))
+
+    def output(columns: dict[str, Sequence]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in arrow], schema=arrow)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = [setup()] if setup else []
+        for batch in batches:
+            yield output(fn(batch, *state))
+        if flush:
+            yield output(flush(*state))
+
+    return df.mapInArrow(run, schema)
+
+
 class MeanOfInts(Aggregator):
     """Mean as a mergeable aggregate: accumulator (sum, count), result sum / count."""
 
@@ -279,3 +340,31 @@ class MeanOfInts(Aggregator):
 
     def extract(self, acc: tuple) -> Any:
         return acc[0] / acc[1] if acc[1] else None
+
+
+class ScoreProfile(Aggregator):
+    """Number, mean, spread and best of integer scores, exact until the last division."""
+
+    accumulator_schema = "n long, total decimal(38,0), squares decimal(38,0), best int"
+    result_type = "struct<scored_actions: long, mean_score: double, score_deviation: double, best_score: int>"
+
+    def create(self) -> tuple:
+        return (0, Decimal(0), Decimal(0), None)
+
+    def add(self, acc: tuple, value: Any) -> tuple:
+        return acc if pd.isna(value) else self.merge([acc, (1, Decimal(int(value)), Decimal(int(value) ** 2), int(value))])
+
+    def add_all(self, acc: tuple, values: np.ndarray) -> tuple:
+        scores = [int(v) for v in values if not pd.isna(v)]
+        return self.merge([acc, (len(scores), Decimal(sum(scores)), Decimal(sum(v * v for v in scores)), max(scores, default=None))])
+
+    def merge(self, accs: Iterable[tuple]) -> tuple:
+        n, total, squares, best = zip(*accs)
+        return (int(sum(n)), sum(total), sum(squares), max((int(b) for b in best if b is not None), default=None))
+
+    def extract(self, acc: tuple) -> dict | None:
+        n, total, squares = int(acc[0]), int(acc[1]), int(acc[2])
+        if not n:
+            return None
+        deviation = math.sqrt((n * squares - total * total) / (n * n))
+        return {"scored_actions": n, "mean_score": total / n, "score_deviation": deviation, "best_score": acc[3]}

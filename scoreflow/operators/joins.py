@@ -1,11 +1,11 @@
 """Equi-joins: key/value pairs, topic bodies against files, and same-window event pairs.
 
-Left pair files are skewed: a few hot accounts hold a large share of the lines.  ``join_pairs``
-therefore splits hot keys explicitly.  A key is hot when it has more than ``rows_per_task`` left
-rows, so there is at most one hot key per ``rows_per_task`` rows, which is what lets their list be
-broadcast.  The left rows of a hot key are dealt into parts of about that size, and so are its right
-rows; each pair of parts meets in a task of its own.  No task gets more than ``rows_per_task`` rows of
-either side, however large the key.  Every other key joins unchanged.
+A few accounts hold a large share of the pair lines, on either side or on both.  A key makes as many
+rows as its left rows times its right rows, so ``join_pairs`` splits each key whose product exceeds
+``rows_per_task`` over a grid: its left rows are dealt into parts, so are its right rows, and each pair
+of parts meets in a task of its own.  The grid has about the shape of the key, which keeps the copies of
+rows few.  No task makes many more than ``rows_per_task`` rows of a key, whichever side is hot.  Every
+other key joins unchanged, and where none is hot the join is a plain one.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from scoreflow.functions.text import parse_pair
 from scoreflow.functions.time import tumbling_window
 
 JOIN_WINDOW = "20 seconds"
+ROWS_PER_TASK = 100_000_000  # rows that one key may make in one task
+BROADCAST_KEYS = 100_000  # more split keys than these are joined, not sent to every task
 
 
 def parsed_pairs(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
@@ -28,29 +30,37 @@ def parsed_pairs(lines: DataFrame, line_col: str = "line", keep: Sequence[str] =
 
 
 def hot_keys(left: DataFrame, right: DataFrame, key: str, rows_per_task: int) -> DataFrame:
-    """(key, _lefts, _rights) for keys with over ``rows_per_task`` left rows: parts of each side."""
+    """(key, _lefts, _rights) for keys that make over ``rows_per_task`` rows: parts of each side."""
 
-    def parts(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_task)).cast("int").alias(name))
+    def sizes(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias(name))
 
-    return parts(left, "_lefts").where("_lefts > 1").join(parts(right, "_rights"), key)
+    both = sizes(left, "_l").join(sizes(right, "_r"), key).withColumn("_tasks", F.col("_l") * F.col("_r") / rows_per_task)
+    lefts = F.greatest(F.lit(1), F.least(F.col("_l"), F.ceil("_tasks"), F.round(F.sqrt(F.col("_tasks") * F.col("_l") / F.col("_r")))))
+    parts = both.where("_tasks > 1").withColumn("_lefts", lefts).withColumn("_rights", F.ceil(F.col("_tasks") / F.col("_lefts")))
+    return parts.select(key, F.col("_lefts").cast("int").alias("_lefts"), F.col("_rights").cast("int").alias("_rights"))
 
 
 def skewed_inner_join(
     left: DataFrame, right: DataFrame, key: str, left_id: Sequence[str], right_id: Sequence[str],
-    rows_per_task: int = 2_000_000,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Inner join on ``key`` with hot keys split on both sides.
 
     ``left_id`` and ``right_id`` identify a row (e.g. file and line number), so its part is a pure
     function of the row and a retried task sends every row to the same part again.
     """
-    hot = F.broadcast(hot_keys(left, right, key, rows_per_task))
+    hot = hot_keys(left, right, key, rows_per_task)
+    found = hot.limit(BROADCAST_KEYS + 1).collect()
+    if not found:
+        return left.drop(*left_id).join(right.drop(*right_id), key)
+    if len(found) <= BROADCAST_KEYS:
+        hot = F.broadcast(left.sparkSession.createDataFrame(found, hot.schema))
 
     def dealt(df: DataFrame, row_id: Sequence[str], own: str, other: str, mine: str, copied: str) -> DataFrame:
         part = F.coalesce(F.pmod(F.xxhash64(*row_id), F.col(own)).cast("int"), F.lit(0))
         copies = F.sequence(F.lit(0), F.coalesce(F.col(other), F.lit(1)) - 1)
-        return df.join(hot, key, "left").withColumn(mine, part).withColumn(copied, F.explode(copies)).drop(own, other)
+        return df.join(hot, key, "left").withColumn(mine, part).withColumn(copied, F.explode(copies)).drop(own, other, *row_id)
 
     lhs = dealt(left, left_id, "_lefts", "_rights", "_left", "_right")
     rhs = dealt(right, right_id, "_rights", "_lefts", "_right", "_left")
@@ -58,16 +68,17 @@ def skewed_inner_join(
 
 
 def join_pairs(
-    left: DataFrame, right: DataFrame, salt_cols: Sequence[str] | None = None, rows_per_task: int = 2_000_000
+    left: DataFrame, right: DataFrame, left_id: Sequence[str] = (), right_id: Sequence[str] = (), rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Inner equi-join of parsed pairs: (key, left_value, right_value), m x n rows per key.
 
-    ``salt_cols`` identify a left row; with them, hot keys are split.
+    ``left_id`` and ``right_id`` are the columns that identify a row of each side; with them, hot keys
+    are split.
     """
-    lhs = left.withColumnRenamed("value", "left_value")
-    rhs = right.select("key", F.col("value").alias("right_value"))
-    if salt_cols:
-        joined = skewed_inner_join(lhs, rhs, "key", salt_cols, ["right_value"], rows_per_task)
+    lhs = left.select("key", F.col("value").alias("left_value"), *left_id)
+    rhs = right.select("key", F.col("value").alias("right_value"), *right_id)
+    if left_id and right_id:
+        joined = skewed_inner_join(lhs, rhs, "key", left_id, right_id, rows_per_task)
     else:
         joined = lhs.join(rhs, "key", "inner")
     return joined.select("key", "left_value", "right_value")

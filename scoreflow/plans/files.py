@@ -99,7 +99,7 @@ def group_pair_values_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 def join_pair_files_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Inner join of left and right pair files, written as 'key:K   value:KV{L, R}' lines.
 
-    Hot left keys are salted over sub-keys so no task receives a hot key's whole share.
+    Keys that are hot on either side are split, so that no task makes a hot key's whole share.
     """
     out = output_dir(spark, "join_pair_files", out_dir)
     left_lines = pair_lines(spark, data_dir, LEFT_PAIRS)
@@ -107,8 +107,9 @@ def join_pair_files_job(spark: SparkSession, data_dir: str, out_dir: str | None
     _quarantine(pair_lines(spark, data_dir, (LEFT_PAIRS, RIGHT_PAIRS)), f"{out}/rejected")
     joined = joins.join_pairs(
         joins.parsed_pairs(left_lines, keep=LINE_KEYS),
-        joins.parsed_pairs(right_lines),
-        salt_cols=LINE_KEYS,
+        joins.parsed_pairs(right_lines, keep=LINE_KEYS),
+        LINE_KEYS,
+        LINE_KEYS,
     )
     return result_with_lines(
         joined,

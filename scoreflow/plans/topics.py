@@ -7,6 +7,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from scoreflow.functions import reports
 from scoreflow.operators import aggregates, custom, joins
 from scoreflow.plans.common import output_dir, result_with_lines
-from scoreflow.plans.files import RIGHT_PAIRS, pair_lines, word_lines
+from scoreflow.plans.files import LINE_KEYS, RIGHT_PAIRS, pair_lines, word_lines
 from scoreflow.sources.tables import table_path
 from scoreflow.sources.topics import (
     decode_records,
@@ -45,16 +46,21 @@ def topic_word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return result_with_lines(counts, reports.pair_line(F.col("word"), F.col("n")), out)
 
 
-def phrases(record: dict) -> list[dict]:
+def phrases(bodies: pa.RecordBatch) -> dict[str, list[str]]:
     """Each word of a body with the word after it; a word is a run of Unicode letters."""
-    words = regex.findall(r"\p{L}+", record["value"] or "")
-    return [{"first_word": a, "second_word": b} for a, b in zip(words, words[1:])]
+    text = "\0".join(body.replace("\0", " ") for body in bodies.column("value").to_pylist() if body)
+    words = regex.findall(r"\p{L}+|\0", text)  # a zero ends a body
+    found = [pair for pair in zip(words, words[1:]) if "\0" not in pair]
+    return {"first_word": [a for a, _ in found], "second_word": [b for _, b in found]}
 
 
 def topic_phrase_counts(spark: SparkSession, data_dir: str, split=phrases) -> DataFrame:
-    """Counts of the two-word phrases that ``split`` finds in each body of the chatter topics."""
+    """Counts of the two-word phrases that ``split`` finds in the bodies of the chatter topics.
+
+    ``split`` takes a batch of bodies and returns the columns first_word and second_word.
+    """
     bodies = decode_records(topic_records(spark, data_dir, CHATTER_TOPICS)).select("value")
-    found = custom.flat_map_rows(bodies, split, "first_word string, second_word string")
+    found = custom.flat_map_batches(bodies, split, "first_word string, second_word string")
     return found.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -64,8 +70,8 @@ def topic_file_join_job(spark: SparkSession, data_dir: str, out_dir: str | None
     place = ["partition", "offset"]
     bodies = decode_records(topic_records(spark, data_dir, [PAIR_TOPIC]), keep=place)
     left = joins.parsed_pairs(bodies, "value", keep=place)
-    right = joins.parsed_pairs(pair_lines(spark, data_dir, RIGHT_PAIRS))
-    joined = joins.join_pairs(left, right, salt_cols=place)
+    right = joins.parsed_pairs(pair_lines(spark, data_dir, RIGHT_PAIRS), keep=LINE_KEYS)
+    joined = joins.join_pairs(left, right, place, LINE_KEYS)
     return result_with_lines(
         joined, reports.joined_line(F.col("key"), F.col("left_value"), F.col("right_value")), out
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreflow.functions.time import by_arrival, closes_by_watermark, duration_micros, tumbling_window
-from scoreflow.operators import aggregates, joins, spam
+from scoreflow.operators import aggregates, custom, joins, spam
 from scoreflow.operators.lateness import counted_rows, late_arrival_audit
 from scoreflow.sinks.tables import COMPACT_EVERY, update_log_sink, upsert_sink
 from scoreflow.sources.topics import decode_records
@@ -118,6 +118,14 @@ def start_final_window_totals(
     return _writer(df, checkpoint, "append", trigger).format("parquet").option("path", out).start()
 
 
+def start_player_profiles(
+    events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, agg: custom.Aggregator | None = None
+) -> StreamingQuery:
+    """Keep a caller-written aggregate of each player's scores; changed ones go to an update log."""
+    profiles = custom.combine_stream(events, ["user_name"], "score", agg or custom.ScoreProfile(), "profile")
+    return update_log_sink(profiles.where("profile IS NOT NULL").select("user_name", "profile.*"), out, checkpoint, "update", trigger)
+
+
 # ---- upsert tables ---------------------------------------------------------------------------
 
 def start_team_leaderboard_merge(

@@ -24,7 +24,8 @@ def left(spark):
 
 @pytest.fixture()
 def right(spark):
-    return joins.parsed_pairs(lines(spark, "pairs/right/", ["a,x", "a,y", "b,z", "d,w"]))
+    return joins.parsed_pairs(lines(spark, "pairs/right/", ["a,x", "a,y", "b,z", "d,w"]),
+                              keep=("file_path", "line_no"))
 
 
 def test_group_values(left):
@@ -41,23 +42,29 @@ def test_group_values_keeps_repeats_sorted_by_code_point(spark):
 def test_join_pairs_plain_and_salted(left, right):
     want = bag([("a", "1", "x"), ("a", "1", "y"), ("a", "2", "x"), ("a", "2", "y"), ("b", "3", "z")])
     assert bag(joins.join_pairs(left, right).collect()) == want
-    salted = joins.join_pairs(left, right, salt_cols=("file_path", "line_no"), rows_per_task=1)
+    row_id = ("file_path", "line_no")
+    salted = joins.join_pairs(left, right, row_id, row_id, rows_per_task=1)
     assert bag(salted.collect()) == want
 
 
-def test_salted_join_on_hot_key_matches_plain_join(spark):
-    # One key holds most left lines, as hot accounts do.
-    vals = [f"hot,{i % 7}" for i in range(2000)] + [f"k{i},{i}" for i in range(300)]
-    lhs = joins.parsed_pairs(lines(spark, "l/", vals), keep=("file_path", "line_no"))
-    rhs = joins.parsed_pairs(lines(spark, "r/", ["hot,A", "hot,B"] * 200 + [f"k{i},r" for i in range(0, 300, 3)]))
+@pytest.mark.parametrize("lefts, rights, grid", [
+    (2000, 400, (115, 24)),  # hot on both sides
+    (2000, 1, (7, 1)),
+    (1, 2000, (1, 7)),  # hot on the right only
+    (17, 17, None),
+])
+def test_no_task_makes_a_hot_keys_whole_share(spark, lefts, rights, grid):
+    row_id = ("file_path", "line_no")
+    others = [f"k{i},{i}" for i in range(50)]
+    lhs = joins.parsed_pairs(lines(spark, "l/", [f"hot,{i % 7}" for i in range(lefts)] + others), keep=row_id)
+    rhs = joins.parsed_pairs(lines(spark, "r/", ["hot,A"] * rights + others[::3]), keep=row_id)
+    found = [tuple(r) for r in joins.hot_keys(lhs, rhs, "key", 300).collect()]
+    assert found == ([("hot", *grid)] if grid else [])
+    if grid:
+        assert -(-lefts // grid[0]) * -(-rights // grid[1]) <= 2 * 300
     plain = joins.join_pairs(lhs, rhs)
-    salted = joins.join_pairs(lhs, rhs, salt_cols=("file_path", "line_no"), rows_per_task=300)
-    assert bag(salted.collect()) == bag(plain.collect())
-    # The hot key is dealt into ceil(2000 / 300) = 7 by ceil(400 / 300) = 2 parts; others stay whole.
-    hot = joins.hot_keys(lhs, rhs, "key", 300).collect()
-    assert [tuple(r) for r in hot] == [("hot", 7, 2)]
-    counts = joins.joined_pair_counts(lhs, rhs)
-    assert counts.agg(F.sum("joined_rows")).first()[0] == plain.count() == 800_100
+    assert bag(joins.join_pairs(lhs, rhs, row_id, row_id, 300).collect()) == bag(plain.collect())
+    assert joins.joined_pair_counts(lhs, rhs).agg(F.sum("joined_rows")).first()[0] == lefts * rights + 17
 
 
 def test_key_value_counts(left, spark):

@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreflow.operators import custom, lateness, scores
+from scoreflow.sinks.tables import latest_per_key
 from scoreflow.sinks.text import write_lines_stream
 from scoreflow.sources.streams import read_event_stream
 from scoreflow.sources.tables import BOUNDED_EVENT_SCHEMA, from_values, read_text_files
+from scoreflow.streaming.jobs import start_player_profiles
 from tests.conftest import bag, ts
+from tests.test_streaming import ONCE, land, run
 
 
 def test_key_scores_and_literal_rows(spark):
@@ -108,3 +111,30 @@ def test_a_second_file_with_another_column_type_fails_the_read(spark, scratch):
     other.write.mode("append").parquet(scratch + "/t")
     with pytest.raises(Exception, match="(?i)merge"):
         read_declared(spark, scratch + "/t", LINE_SCHEMA)
+
+
+def test_batches_of_any_number_of_rows_with_setup_and_flush(spark):
+    def repeated(batch, seen):
+        seen["rows"] += len(batch)
+        return {"word": [w for w, n in zip(*[c.to_pylist() for c in batch.columns]) for _ in range(n)]}
+
+    words = spark.createDataFrame([("a", 2), ("b", 0), ("c", 1)], "word string, n int").coalesce(1)
+    found = custom.flat_map_batches(words, repeated, "word string", lambda: {"rows": 0}, lambda seen: {"word": [f"{seen['rows']} rows"]})
+    assert [r.word for r in found.collect()] == ["a", "a", "c", "3 rows"]
+    none = custom.flat_map_batches(words.limit(0), lambda batch: {"word": ["x"] * len(batch)}, "word string")
+    assert none.count() == 0
+
+
+def test_profiles_of_a_stream_equal_the_batch_after_a_restart(spark, scratch):
+    big = 2**31 - 1
+    rows = [("a", "t", s, 1, i) for i, s in enumerate([2, 4, None, 6])]
+    rows += [("b", "t", s, 1, 9) for s in (big, big, -big - 1)] + [("c", "t", None, 1, 9), (None, "t", 5, 1, 9), (None, "t", 5, 1, 9)]
+    for part in (0, 1):
+        land(spark, f"{scratch}/in", part, rows[part::2])
+        run(start_player_profiles(read_event_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck", ONCE))
+    got = {r.user_name: (r.scored_actions, r.mean_score, round(r.score_deviation, 6), r.best_score) for r in latest_per_key(spark, f"{scratch}/out", ["user_name"]).collect()}
+    assert got["a"] == (3, 4.0, 1.632993, 6) and got[None] == (2, 5.0, 0.0, 5)
+    assert got["b"][0] == 3 and got["b"][3] == big and "c" not in got
+    events = spark.read.parquet(f"{scratch}/in/batch-0000", f"{scratch}/in/batch-0001")
+    batch = custom.combine(events, ["user_name"], "score", custom.ScoreProfile(), "profile").where("profile IS NOT NULL")
+    assert {r.user_name: (r.scored_actions, r.mean_score, round(r.score_deviation, 6), r.best_score) for r in batch.select("user_name", "profile.*").collect()} == got
