@@ -22,7 +22,7 @@ import struct
 import sys
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -132,6 +132,37 @@ class Unpacker:
         return ids
 
 
+class WordIds(dict):
+    """Ids of words as bytes, each worked out when it is first looked up.
+
+    Plain words go straight to the tokenizer's model, without the marks that follow them.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], model, shortcut: bool):
+        self.encode, self.model, self.shortcut = encode, model, shortcut
+        self.symbols, self.marks = byte_symbols(), {}
+
+    def stem(self, word: bytes) -> bytes:
+        """Ids of a word in lower case that has letters only."""
+        text = word.decode()
+        tokens = self.model.tokenize(text if text.isascii() else "".join([self.symbols[b] for b in word]))
+        return array("I", [t.id for t in tokens]).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        if self.shortcut and word.isalpha():  # ASCII letters
+            lower = word.lower()
+            ids = self.stem(word) if lower == word else self[lower]
+        elif self.shortcut and (match := PLAIN_WORD(text := word.decode("utf-8", "surrogatepass"))):
+            letters, tail = match[1].lower().encode(), match[2]
+            if tail and tail not in self.marks:
+                self.marks[tail] = self.encode(tail)
+            ids = (self.stem(letters) if letters == word else self[letters]) + (self.marks[tail] if tail else b"")
+        else:
+            ids = self.encode(word.decode("utf-8", "surrogatepass"))
+        self[word] = ids
+        return ids
+
+
 def text_encoder(spec: str, end_id: int):
     """Function from a list of texts to the ids of each, as little-endian 32-bit integers.
 
@@ -154,37 +185,17 @@ def text_encoder(spec: str, end_id: int):
     if whole != b"".join(words):
         return lambda texts: [ids + end for ids in encode([t or "" for t in texts])]
 
-    model, symbols, stems, marks = tokenizer.model, byte_symbols(), {}, {None: b""}
-
-    def plain(match: re.Match) -> bytes:
-        stem, tail = match.groups()
-        stem = stem.lower()
-        if (ids := stems.get(stem)) is None:
-            tokens = model.tokenize(stem if stem.isascii() else "".join([symbols[b] for b in stem.encode()]))
-            ids = stems[stem] = array("I", [t.id for t in tokens]).tobytes()
-        if tail not in marks:
-            marks[tail] = encode([tail])[0]
-        return ids + marks[tail]
+    def known_words(shortcut: bool) -> WordIds:
+        return WordIds(lambda word: encode([word])[0], tokenizer.model, shortcut)
 
     probes = ["Éducation,", "words***", "THAT!!", "größer.", "token"]
-    shortcut = sys.byteorder == "little" and [plain(PLAIN_WORD(w)) for w in probes] == encode(probes)
-    known: dict[bytes, bytes] = {}
+    tried = known_words(True)
+    known = known_words(sys.byteorder == "little" and [tried[w.encode()] for w in probes] == encode(probes))
 
     def by_word(texts: list[str | None]) -> list[bytes]:
         if len(known) > MAX_CACHED:
             known.clear()
-            stems.clear()
-        split = [(t or "").encode("utf-8", "surrogatepass").split() for t in texts]
-        rest = []
-        for word in {w for words in split for w in words if w not in known}:
-            text = word.decode("utf-8", "surrogatepass")
-            if shortcut and (match := PLAIN_WORD(text)):
-                known[word] = plain(match)
-            else:
-                rest.append((word, text))
-        if rest:
-            known.update(zip([w for w, _ in rest], encode([t for _, t in rest])))
-        return [b"".join(map(known.__getitem__, words)) + end for words in split]
+        return [b"".join(map(known.__getitem__, (t or "").encode("utf-8", "surrogatepass").split())) + end for t in texts]
 
     return by_word
 
