@@ -51,6 +51,7 @@ JOBS = {
     "spam_window_summary": spam.spam_window_summary,
     "spam_users_history": spam.spam_users_history,
     "player_sessions": players.player_sessions,
+    "player_retention_cohorts": players.player_retention_cohorts,
     "team_prize_ranking": players.team_prize_ranking,
     "merged_player_totals": players.merged_player_totals,
     "redelivered_events_cleanup": players.redelivered_events_cleanup_job,

@@ -90,6 +90,23 @@ def redelivered_events_cleanup_job(spark: SparkSession, data_dir: str, table: st
     return loaded
 
 
+def player_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many players of each first hour come back in the hours after it.
+
+    The events shrink to one row per player and hour before anything else is grouped.
+    """
+    hour = F.floor(F.unix_seconds("ts") / F.lit(3600)).alias("hour")
+    hours = game_events(spark, data_dir).where("user_name IS NOT NULL").select("user_name", hour).distinct()
+    first = F.min("hour").over(Window.partitionBy("user_name"))
+    active = hours.withColumn("cohort", first).groupBy("cohort", (F.col("hour") - F.col("cohort")).alias("hours_later")).agg(F.count(F.lit(1)).alias("active_players"))
+    # All players of a cohort are active in its first hour.
+    players = F.max("active_players").over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_players", players).select(
+        F.timestamp_seconds(F.col("cohort") * 3600).alias("cohort_hour"), "hours_later", "cohort_players", "active_players",
+        (F.col("active_players") / F.col("cohort_players")).alias("retention"),
+    )
+
+
 PLAYER_SESSIONS_SQL = """
 WITH e AS (
   SELECT user_name, ts, score, CASE WHEN ts < lag(ts) OVER u + INTERVAL 5 MINUTE THEN 0 ELSE 1 END AS starts
@@ -114,3 +131,14 @@ SELECT *, rank() OVER (PARTITION BY window_start ORDER BY total_score DESC) AS p
 REDELIVERED_EVENTS_SQL = """
 SELECT user_name, team, score, ts, arrival_ts, count(*) AS deliveries FROM game_events GROUP BY ALL
 """
+
+PLAYER_RETENTION_SQL = """
+WITH h AS (SELECT DISTINCT user_name, epoch_ms(ts) // 3600000 AS hour FROM game_events WHERE user_name IS NOT NULL),
+     c AS (SELECT user_name, hour, min(hour) OVER (PARTITION BY user_name) AS cohort FROM h),
+     s AS (SELECT cohort, hour - cohort AS later, count(*) AS active FROM c GROUP BY ALL)
+SELECT to_timestamp(cohort * 3600) AS cohort_hour, later AS hours_later,
+       max(active) OVER (PARTITION BY cohort ORDER BY later ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS cohort_players,
+       active AS active_players,
+       active / max(active) OVER (PARTITION BY cohort ORDER BY later ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS retention
+FROM s
+"""

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scoreflow.functions.time import by_arrival, closes_by_watermark, duration_micros, tumbling_window
 from scoreflow.operators import aggregates, custom, joins, spam
 from scoreflow.operators.lateness import counted_rows, late_arrival_audit
-from scoreflow.sinks.tables import COMPACT_EVERY, update_log_sink, upsert_sink
+from scoreflow.sinks.tables import COMPACT_EVERY, read_upserted, update_log_sink, upsert_sink
 from scoreflow.sources.topics import decode_records
 
 SCORE_WINDOW = "1 minute"
@@ -288,3 +288,26 @@ def start_topic_file_join(
 ) -> StreamingQuery:
     joined = topic_file_join_stream(records, right_pairs)
     return _writer(joined, checkpoint, "append", trigger).format("parquet").option("path", out).start()
+
+
+def newest_messages_stream(records: DataFrame) -> DataFrame:
+    """The newest message of every topic and key so far, also one without a body.  Update mode.
+
+    The latest timestamp wins, then the greatest partition and offset, so an older message that is
+    read later changes nothing.
+    """
+    newest = F.max(F.struct("timestamp", "partition", "offset", "value")).alias("newest")
+    messages = records.where("key IS NOT NULL").groupBy("topic", "key").agg(newest)
+    return messages.select("topic", "key", "newest.value", F.col("newest.timestamp").alias("updated_at"))
+
+
+def start_topic_table_sync(
+    records: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
+    """Keep a table of the newest message per topic and key; read it with ``read_synced_topics``."""
+    return upsert_sink(newest_messages_stream(records), table_path, ["topic", "key"], checkpoint, trigger, compact_every)
+
+
+def read_synced_topics(spark: SparkSession, table_path: str) -> DataFrame:
+    """(topic, key, value, updated_at) of all keys whose newest message has a body; the others are deleted."""
+    return read_upserted(spark, table_path, ["topic", "key"]).where("value IS NOT NULL")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scoreflow.functions import reports
 from scoreflow.functions.time import plus
 from scoreflow.operators import joins, lateness
-from scoreflow.sources.streams import read_event_stream
+from scoreflow.sources.streams import read_event_stream, read_record_stream
 from scoreflow.streaming import jobs, live
 from tests.conftest import bag, ts
 from tests.test_streaming import DDL, ONCE, end_marker, land, run
@@ -114,3 +114,17 @@ def test_windows_of_an_idle_stream_close_by_the_clock(spark, scratch):
     finally:
         query.stop()
     assert [tuple(r) for r in found] == [("red", 5)]
+
+
+def test_an_older_message_never_brings_a_deleted_key_back(spark, scratch):
+    schema = "topic string, partition int, offset long, key binary, value binary, timestamp timestamp"
+    batches = [
+        [("t", 0, 1, b"a", b"old", ts(1)), ("t", 0, 2, b"b", b"", ts(1)), ("t", 0, 3, None, b"x", ts(9))],
+        [("t", 1, 1, b"a", None, ts(5)), ("u", 0, 1, b"a", b"\xff", ts(2))],
+        [("t", 2, 9, b"a", b"late", ts(4)), ("t", 2, 8, b"b", b"same time", ts(1))],
+    ]
+    for i, rows in enumerate(batches):  # a restart after each batch
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/log/{i}")
+        run(jobs.start_topic_table_sync(read_record_stream(spark, f"{scratch}/log"), f"{scratch}/table", f"{scratch}/ck", ONCE, compact_every=2))
+    rows = jobs.read_synced_topics(spark, f"{scratch}/table").collect()
+    assert sorted((r.topic, bytes(r.key), bytes(r.value)) for r in rows) == [("t", b"b", b"same time"), ("u", b"a", b"\xff")]

@@ -54,6 +54,7 @@ CASES = [
     (files.longest_words, files.LONGEST_WORDS_SQL),
     (game.late_score_corrections_job, game.LATE_SCORE_CORRECTIONS_SQL),
     (players.player_sessions, players.PLAYER_SESSIONS_SQL),
+    (players.player_retention_cohorts, players.PLAYER_RETENTION_SQL),
     (players.team_prize_ranking, players.TEAM_PRIZE_RANKING_SQL),
     (players.redelivered_events_cleanup_job, players.REDELIVERED_EVENTS_SQL),
     (spam.spam_users_history, spam.SPAM_USERS_HISTORY_SQL),
