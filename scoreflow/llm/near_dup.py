@@ -14,9 +14,12 @@ have a Jaccard similarity of at least ``percent`` / 100, and groups are the conn
    neighbour, and only that pair is compared; pairs within one group need no comparison any more.
    After ``ROUNDS`` rounds all pairs left are compared.  The result is that of comparing them all.
 4. Documents whose signatures agree in one of ``BANDS`` bands form a crowd.  A crowd that lies within
-   one group is settled.  In every other one, all documents of different groups are compared on their
-   full sets, however many there are, until no two of its groups have a link.  A linked pair shares no
-   band once in some 300,000 times at 80%, and more rarely the more alike it is.
+   one group is settled.  In every other one, documents of different groups are compared on their full
+   sets until no two of its groups have a link.  Bands have no value in common, so a linked pair
+   shares none of them once in some 300,000 times at 80%, and more rarely the more alike it is.
+5. The documents of large crowds, such as pages of one template, meet by their rarest shingles instead.
+   A linked pair always has one of these in common, so no link is lost, and pages that share only
+   the template never meet.
 
 Defined results: null, empty and blank texts have an empty set and are linked with nothing.  A text
 of fewer words than a shingle has one shingle, the whole text.  Letter case of A-Z is ignored.
@@ -46,9 +49,10 @@ PARTNERS = 2
 # A sketch of a linked pair agrees this rarely in fewer places: once in some 100,000 orders.
 SKETCH_SHARE = 0.55
 ROUNDS = 3
-BANDS = 32
-AGREEING = 5  # values in a band
-CROWD_SHINGLES = 250_000  # a larger crowd is compared part by part, each pair of parts in its own task
+BANDS = 24
+AGREEING = ORDERS * DEPTH // BANDS  # values in a band
+CROWD_SHINGLES = 250_000  # documents of larger crowds are compared where they share a rare shingle
+FREQUENCY_BITS = 18  # shingles are counted in this many bits of their hash
 BROADCAST_IDS = 1_000_000
 
 
@@ -272,32 +276,99 @@ def connect(pairs: DataFrame, sets: DataFrame | None, percent: int) -> DataFrame
 
 
 def crowds(grouped: DataFrame) -> DataFrame:
-    """(crowd, one, other, id, group) of all crowds with several groups.
+    """(crowd, id, group, n_shingles, size) of all crowds with several groups; size counts shingles.
 
-    ``grouped`` has id, group, n_shingles and signature.  ``one`` and ``other`` are the parts of the
-    crowd that a row is compared in; a row of a crowd with many parts is there once for each other part.
+    ``grouped`` has id, group, n_shingles and signature.
     """
 
     def band(t: int) -> Column:
-        # The first half takes neighbouring values, the second half values that lie far apart.
-        places = [t * DEPTH + k for k in range(AGREEING)] if t < ORDERS else [t - ORDERS + ORDERS * k for k in range(AGREEING)]
-        return F.xxhash64(F.lit(t), *(F.substring("signature", 2 * at + 1, 2) for at in places))
+        return F.xxhash64(F.lit(t), F.substring("signature", 2 * AGREEING * t + 1, 2 * AGREEING))
 
     rows = grouped.select("id", "group", "n_shingles", F.explode(F.array(*map(band, range(BANDS)))).alias("crowd"))
     mixed = rows.groupBy("crowd").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.sum("n_shingles").alias("size"))
-    mixed = mixed.where("low < high").select("crowd", F.ceil(F.col("size") / CROWD_SHINGLES).alias("parts"))
-    own = F.pmod(F.xxhash64("id"), "parts")
-    others = F.when(F.col("parts") == 1, F.array(own)).otherwise(F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), own))
-    rows = rows.join(mixed, "crowd").select("crowd", "id", "group", own.alias("own"), F.explode(others).alias("with"))
-    return rows.select("crowd", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("other"), "id", "group")
+    return rows.join(mixed.where("low < high").select("crowd", "size"), "crowd")
 
 
-def links_between(groups: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Linked pairs of groups, enough to connect all groups that have a link.
+def places(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
+
+
+def shingle_frequencies(sets: DataFrame) -> np.ndarray:
+    """How many of the shingles in ``sets`` fall in each place; its length is fixed."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros(2**FREQUENCY_BITS, np.int64)
+        for frame in frames:
+            for s in frame["shingles"]:
+                np.add.at(n, places(np.frombuffer(s, np.uint64)), 1)
+        used = np.flatnonzero(n)
+        yield pd.DataFrame({"place": used, "n": n[used]})
+
+    counted = sets.select("shingles").mapInPandas(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(2**FREQUENCY_BITS, np.int64)
+    frequency[counted["place"]] = counted["n"]
+    return frequency
+
+
+def rarest(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The rarest shingles of a set, rarest first, and how many of them it needs as the smaller one.
+
+    Of a linked pair, one of the larger set's rarest shingles is among those that the smaller one needs.
+    """
+    n = len(shingles)
+    order = np.lexsort((shingles, frequency[places(shingles)]))
+    needed = n + 1 - -(-2 * percent * n // (100 + percent))
+    return shingles[order[: n + 1 - -(-percent * n // 100)]], needed
+
+
+def meetings(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(crowd, one, other, id, group, turn) for the documents (id, group) of large crowds.
+
+    A crowd is now a rare shingle.  Documents with ``turn`` are those that need it as the smaller set,
+    and they are compared with all others.  Where too many share a shingle, both sides are dealt to
+    parts, and ``one`` and ``other`` name a part of each.
+    """
+    sets = rows.join(sets, "id")
+    shared = rows.sparkSession.sparkContext.broadcast(shingle_frequencies(sets))
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for document, group, s in zip(frame["id"], frame["group"], frame["shingles"]):
+                s = np.frombuffer(s, np.uint64)
+                rare, needed = rarest(s, shared.value, percent)
+                turn = np.arange(len(rare)) < needed
+                yield pd.DataFrame({"crowd": rare.view(np.int64), "id": document, "group": group, "n_shingles": len(s), "turn": turn})
+
+    met = sets.select("id", "group", "shingles").mapInPandas(run, "crowd long, id long, group long, n_shingles long, turn boolean")
+    folder = fresh_dir(rows.sparkSession, "meetings")
+    met.write.parquet(folder)
+    met = rows.sparkSession.read.parquet(folder)
+    mixed = met.groupBy("crowd").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"),
+        F.ceil(F.sum(F.when(F.col("turn"), F.col("n_shingles"))) / CROWD_SHINGLES).alias("ones"),
+        F.ceil(F.sum("n_shingles") / CROWD_SHINGLES).alias("others"),
+    )
+    met = met.join(mixed.where("low < high and ones > 0").drop("low", "high"), "crowd")
+    met = met.withColumns({"one": F.pmod(F.xxhash64("id"), "ones"), "other": F.pmod(F.xxhash64("id", F.lit(1)), "others")})
+    zero = F.lit(0).cast("long")
+
+    def cell(one: Column, other: Column, turn: bool) -> Column:
+        return F.struct(one.alias("one"), other.alias("other"), F.lit(turn).alias("turn"))
+
+    asking = F.transform(F.sequence(zero, F.col("others") - 1), lambda other: cell(F.col("one"), other, True))
+    asked = F.filter(F.sequence(zero, F.col("ones") - 1), lambda one: ~F.col("turn") | (one != F.col("one")))
+    asked = F.transform(asked, lambda one: cell(one, F.col("other"), False))
+    # A document with a turn is in its own part of ``one`` for every other part, and there once.
+    asked = F.when(F.col("turn"), F.concat(asking, asked)).otherwise(asked)
+    return met.select("crowd", "id", "group", F.explode(asked).alias("cell")).select("crowd", "cell.*", "id", "group")
+
+
+def links_between(groups: np.ndarray, turn: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Linked pairs of groups, enough to connect all groups that have a link with a document in ``turn``.
 
     A document is compared with all those of other groups at once.  The closest one found comes next,
-    as an original with many copies is the closest to each of them.  All documents outside the largest
-    group have their turn, so no pair of groups is left out.
+    as an original with many copies is the closest to each of them.  Where all documents have a turn,
+    those of the largest group need none, as every other one is compared with them.
     """
     sizes = np.array([len(s) for s in sets])
     starts = np.cumsum(sizes) - sizes
@@ -306,7 +377,7 @@ def links_between(groups: np.ndarray, sets: list[np.ndarray], percent: int) -> l
     marked, done, found, following = np.zeros(codes.max() + 1, np.int32), np.zeros(len(sets), bool), [], None
     while True:
         if following is None:
-            waiting = np.flatnonzero(~done & (label != np.bincount(label).argmax()))
+            waiting = np.flatnonzero(~done & turn & (not turn.all() or label != np.bincount(label).argmax()))
             if not len(waiting):
                 return found
             following = waiting[0]
@@ -319,7 +390,7 @@ def links_between(groups: np.ndarray, sets: list[np.ndarray], percent: int) -> l
         linked = np.flatnonzero((label != label[i]) & (100 * both >= percent * (sizes[i] + sizes - both)))
         if len(linked):
             closest = linked[both[linked].argmax()]
-            following = None if done[closest] else closest
+            following = closest if turn[closest] and not done[closest] else None
             found += [(groups[i], group) for group in np.unique(groups[linked])]
             label[np.isin(label, label[linked])] = label[i]
 
@@ -330,13 +401,20 @@ def regroup(docs: DataFrame, grouped: DataFrame, words: int, percent: int, folde
     crowds(grouped).write.parquet(f"{folder}/crowds")
     rows = spark.read.parquet(f"{folder}/crowds")
     shingle_sets(docs, rows.select("id").distinct(), words).write.parquet(f"{folder}/crowd-sets")
+    sets = spark.read.parquet(f"{folder}/crowd-sets")
+    zero = F.lit(0).cast("long")
+    large = rows.where(F.col("size") > CROWD_SHINGLES).select("id", "group").distinct()
+    rows = rows.where(F.col("size") <= CROWD_SHINGLES)
+    rows = rows.select("crowd", zero.alias("one"), zero.alias("other"), F.lit(True).alias("turn"), "id", "group")
+    if not large.isEmpty():
+        rows = rows.unionByName(meetings(large, sets, percent))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, np.uint64) for s in frame["shingles"]]
-        found = np.array(links_between(frame["group"].to_numpy(), sets, percent), np.int64).reshape(-1, 2)
+        found = np.array(links_between(frame["group"].to_numpy(), frame["turn"].to_numpy(bool), sets, percent), np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": found.min(axis=1), "b": found.max(axis=1)})
 
-    compared = rows.join(spark.read.parquet(f"{folder}/crowd-sets"), "id").groupBy("crowd", "one", "other")
+    compared = rows.join(sets, "id").groupBy("crowd", "one", "other")
     compared.applyInPandas(compare, "a long, b long").distinct().withColumn("alike", F.lit(1.0)).write.parquet(f"{folder}/links")
     moved = connect(spark.read.parquet(f"{folder}/links"), None, percent).select(F.col("id").alias("group"), F.col("group").alias("to"))
     return grouped.join(moved, "group", "left").select("set_id", F.coalesce("to", "group").alias("group"))
