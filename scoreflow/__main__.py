@@ -90,9 +90,11 @@ STREAMS = {
     "team_leaderboard_merge": jobs.start_team_leaderboard_merge,
     "team_leaderboard_panes_stream": panes.start_team_leaderboard_panes,
     "late_arrival_audit_stream": jobs.start_late_arrival_audit,
+    "live_clean_leaderboard": jobs.start_live_clean_leaderboard,
+    "active_players": jobs.start_active_players,
 }
 # These write a result only once its window or pane has closed, also while nothing arrives.
-CLOSED_BY_CLOCK = {"live_leaderboard", "team_leaderboard_panes_stream"}
+CLOSED_BY_CLOCK = {"live_leaderboard", "team_leaderboard_panes_stream", "active_players"}
 
 
 def run_stream(spark, name: str, landing: str, out: str, once: bool) -> None:

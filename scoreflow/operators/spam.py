@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from scoreflow.operators.scores import SCORE_WINDOW, user_team_window_totals, with_window
+from scoreflow.session import fresh_dir
 
 SPAM_WEIGHT = 2.5
 
@@ -230,6 +231,17 @@ def team_totals(remaining: DataFrame) -> DataFrame:
     )
 
 
+def revised_team_totals(uwt: DataFrame, rule: str, weight: float = SPAM_WEIGHT) -> DataFrame:
+    """(window_start, team, total_score, present) of every team in per-(window, user, team) totals.
+
+    ``total_score`` leaves flagged users out.  ``present`` is false for a team of which nobody is left.
+    """
+    stays = ~_removed(rule, weight)
+    return score_team_totals(uwt).groupBy("window_start", "team").agg(
+        F.sum(F.when(stays, F.col("team_total"))).alias("total_score"), F.bool_or(stays).alias("present")
+    )
+
+
 def clean_team_scores(
     events: DataFrame, rule: str, size: str = SCORE_WINDOW, weight: float = SPAM_WEIGHT,
     flagged_metric: Observation | None = None,
@@ -242,8 +254,14 @@ def exclude_flagged_events(
     events: DataFrame, rule: str = "documented", size: str = SCORE_WINDOW,
     weight: float = SPAM_WEIGHT,
 ) -> DataFrame:
-    """Input events, repeats kept, minus those of users flagged in the event's window."""
-    flagged = flagged_users(events, rule, size, weight)
+    """Input events, repeats kept, minus those of users flagged in the event's window.
+
+    The flagged users are written first, so that Spark knows their size: it broadcasts a short list
+    and leaves the events where they are, and joins by key otherwise.
+    """
+    folder = fresh_dir(events.sparkSession, "flagged-users")
+    flagged_users(events, rule, size, weight).select("window_start", "user_name").write.parquet(folder)
+    flagged = events.sparkSession.read.parquet(folder)
     windowed = with_window(events, size).drop("window_end")
     kept = exclude_keys(windowed, flagged, ["window_start", "user_name"])
     return kept.select(*events.columns, "window_start")

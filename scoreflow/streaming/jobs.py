@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreflow.functions.time import by_arrival, closes_by_watermark, duration_micros, tumbling_window
+from scoreflow.functions.time import by_arrival, closes_by_watermark, duration_micros, plus, tumbling_window
 from scoreflow.operators import aggregates, custom, joins, spam
 from scoreflow.operators.lateness import counted_rows, late_arrival_audit
-from scoreflow.sinks.tables import COMPACT_EVERY, read_upserted, update_log_sink, upsert_sink
+from scoreflow.sinks.tables import COMPACT_EVERY, compact, read_upserted, update_log_sink, upsert_sink, write_update_log
 from scoreflow.sources.topics import decode_records
 
 SCORE_WINDOW = "1 minute"
@@ -23,6 +23,8 @@ CLOSE_DELAY = "5 seconds"
 ALLOWED_LATENESS = "30 minutes"
 UPDATE_EVERY = "10 seconds"
 JOIN_WINDOW = "20 seconds"
+ACTIVE_SPAN = "5 minutes"
+ACTIVE_EVERY = "1 minute"
 
 
 def _lag(*durations: str) -> str:
@@ -183,6 +185,67 @@ def start_clean_team_scores(
     return _writer(uwt, checkpoint, "append", trigger).foreachBatch(per_batch).start()
 
 
+def start_live_clean_leaderboard(
+    events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, rule: str = "documented",
+    size: str = SCORE_WINDOW, delay: str = CLOSE_DELAY, lateness: str = ALLOWED_LATENESS, compact_every: int = COMPACT_EVERY,
+) -> StreamingQuery:
+    """Spam-filtered team totals that late rows keep revising; read them with ``read_clean_leaderboard``.
+
+    ``out/parts`` holds the current total of every window, user and team.  A late row can flag or
+    clear a user and so change any team of its window.  Each micro-batch therefore judges all users
+    of the windows it touched anew, and publishes all their teams to ``out/teams``.  Both tables hold
+    absolute values, so a batch that is run again changes nothing.
+    """
+    parts, keys = f"{out}/parts", ["window_start", "user_name", "team"]
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_update_log(batch, batch_id, f"{parts}/updates")
+        touched = spark.read.parquet(f"{parts}/updates/batch_id={batch_id}").select("window_start").distinct()
+        oldest, newest = touched.agg(*(F.unix_micros(f("window_start")) for f in (F.min, F.max))).first()
+        # The bounds reach the scan, so files of older windows are skipped.
+        within = F.col("window_start").between(*(F.timestamp_micros(F.lit(t).cast("long")) for t in (oldest, newest)))
+        current = read_upserted(spark, parts, keys).where(within).join(touched, "window_start", "left_semi")
+        write_update_log(spam.revised_team_totals(current, rule), batch_id, f"{out}/teams/updates")
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, parts, keys)
+            compact(spark, f"{out}/teams", ["window_start", "team"])
+
+    totals = _window_totals(events, ["user_name", "team"], size, delay, lateness)
+    return _writer(totals, checkpoint, "update", trigger).foreachBatch(per_batch).start()
+
+
+def read_clean_leaderboard(spark: SparkSession, out: str) -> DataFrame:
+    """(window_start, team, total_score) of all teams with somebody left, as of now."""
+    return read_upserted(spark, f"{out}/teams", ["window_start", "team"]).where("present").drop("present")
+
+
+# ---- active players --------------------------------------------------------------------------
+
+def start_active_players(
+    events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+    span: str = ACTIVE_SPAN, every: str = ACTIVE_EVERY, delay: str = CLOSE_DELAY,
+) -> StreamingQuery:
+    """Different players of the last ``span``, counted once per ``every`` when the window closes.
+
+    A row counts in each of its windows that it reaches before window end + delay.  The state holds
+    one row per open window and player, so no window's names ever gather in one place.  A closed
+    window's players come in one micro-batch, which counts them and writes its own folder
+    ``out/batch_id=N``.
+    """
+    rows = by_arrival(events, _lag(delay)).select("user_name", "arrival_ts", F.window("ts", span, every).alias("w"))
+    rows = rows.where(F.col("arrival_ts") < plus(F.col("w.end"), delay))
+    players = rows.select(closes_by_watermark(F.col("w"), "window"), "user_name").groupBy("window", "user_name").agg(F.count(F.lit(1)).alias("actions"))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        # Rows without a name are left out only here, as they tell the time like all others.
+        counted = batch.where("user_name IS NOT NULL").groupBy("window").agg(F.count(F.lit(1)).alias("active_players"))
+        counted = counted.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "active_players")
+        write_update_log(counted, batch_id, out)
+
+    return _writer(players, checkpoint, "append", trigger).foreachBatch(per_batch).start()
+
+
 # ---- joins -----------------------------------------------------------------------------------
 
 def windowed_user_join_stream(

@@ -1,5 +1,7 @@
 """Streaming jobs on small streams built by the tests, one landing file per micro-batch."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -289,3 +291,64 @@ def test_stream_static_join_resumes_without_repeats(spark, scratch):
                                           f"{scratch}/out", f"{scratch}/m", f"{scratch}/ck", ONCE))
     got = spark.read.parquet(f"{scratch}/out").drop("batch_id").collect()
     assert bag(got) == bag([(ts(0), "u", 1, 7), (ts(20), "u", 2, 8), (ts(20), "u", 3, 8)])
+
+
+def random_batches(seed, batches, rows):
+    """Batches of (user, team, score, ts, arrival) in order of arrival; some rows come minutes late."""
+    draw, at, out = random.Random(seed), 0, []
+    for _ in range(batches):
+        batch = []
+        for _ in range(rows):
+            at += draw.choice([0, 0, 1, 2, 5])
+            late = draw.choice([0, 0, 2, 50, 66, 400, 1900])
+            score = draw.choice([None, 0, 1, 2, 30])
+            batch.append((draw.choice(["a", "A", "b", "c", "d", None]), draw.choice(["red", "blue", None]), score, max(0, at - late), at))
+        out.append(batch)
+        at += 1
+    return out
+
+
+def run_with_restarts(spark, scratch, batches, start):
+    """Land the batches in two halves and start the stream once for each."""
+    cut = len(batches) // 2
+    for half in (range(cut), range(cut, len(batches))):
+        for i in half:
+            land(spark, f"{scratch}/in", i, batches[i])
+        if half.stop == len(batches):
+            end_marker(spark, f"{scratch}/in", batches[-1][-1][4])
+        run(start(read_event_stream(spark, f"{scratch}/in", 1)))
+
+
+def test_live_clean_leaderboard_is_revised_by_late_rows(spark, scratch):
+    # Without b's late 40 points a is flagged; with them b is, and blue, where only b plays, is withdrawn.
+    rows = [("a", "red", 20, 1, 1), *((u, "red", 1, 2, 2) for u in "cdefg"), ("b", "blue", 1, 3, 3)]
+    late = [("b", "blue", 100, 4, 900)]
+    for i, batch in enumerate((rows, late)):
+        land(spark, f"{scratch}/in", i, batch)
+        run(jobs.start_live_clean_leaderboard(read_event_stream(spark, f"{scratch}/in", 1), f"{scratch}/out", f"{scratch}/ck", ONCE))
+        got = jobs.read_clean_leaderboard(spark, f"{scratch}/out").collect()
+        assert bag(got) == bag([[(ts(0), "red", 5), (ts(0), "blue", 1)], [(ts(0), "red", 25)]][i])
+
+
+@pytest.mark.parametrize("compact_every", [2, 50])
+def test_live_clean_leaderboard_equals_batch_filter(spark, scratch, compact_every):
+    batches = random_batches(5, 6, 60)
+    run_with_restarts(spark, scratch, batches, lambda events: jobs.start_live_clean_leaderboard(
+        events, f"{scratch}/out", f"{scratch}/ck", ONCE, compact_every=compact_every))
+    events = spark.createDataFrame([(u, t, s, ts(x), ts(a)) for b in batches for u, t, s, x, a in b], DDL)
+    counted = lateness.counted_rows(events, "1 minute", "5 seconds", "30 minutes")
+    want = spam.clean_team_scores(counted, "documented").collect()
+    got = jobs.read_clean_leaderboard(spark, f"{scratch}/out").where(F.col("window_start") < F.lit(ts(80_000))).collect()
+    assert bag(got) == bag(want)
+
+
+def test_active_players_are_counted_once_per_window(spark, scratch):
+    batches = random_batches(6, 6, 60)
+    run_with_restarts(spark, scratch, batches, lambda events: jobs.start_active_players(events, f"{scratch}/out", f"{scratch}/ck", ONCE))
+    names = {}
+    for user, _, _, x, arrival in (row for b in batches for row in b):
+        for start in range(x // 60 * 60 - 240, x // 60 * 60 + 1, 60):
+            if user is not None and arrival < start + 305:
+                names.setdefault(start, set()).add(user)
+    got = spark.read.parquet(f"{scratch}/out").drop("batch_id").collect()
+    assert bag(got) == bag([(ts(start), ts(start + 300), len(users)) for start, users in names.items()])
