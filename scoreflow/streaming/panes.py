@@ -13,10 +13,9 @@ stages:
    update per row, never Python.
 2. Running totals.  ``transformWithStateInPandas`` receives only the completed panes (a few
    per window and team), adds their sums in firing order to the running totals kept in state,
-   and emits each pane with its running total.  State is keyed by (team, hour of the window)
-   and holds the totals of that hour's open windows, so each micro-batch makes one call per
-   team-hour rather than one per window.  An event-time timer at each window's expiry drops
-   its total.
+   and emits each pane with its running total.  Windows and teams are spread over ``BUCKETS``
+   keys, each of which holds the totals of its open windows.  A micro-batch so makes one call per
+   bucket, which adds up all its panes at once, however many windows they belong to.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +42,6 @@ from scoreflow.operators.lateness import (
     assign_panes,
 )
 
-PANE_OUTPUT_SCHEMA = (
-    "window_start timestamp, team string, timing string, fired_at timestamp, total_score long"
-)
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -76,47 +73,71 @@ def pane_sums_stream(
     )
 
 
-KEY_SPAN_MS = 3_600_000
+BUCKETS = 64
+TIMINGS = sorted(TIMING_ORDER, key=TIMING_ORDER.get)
+
+
+def nullable(values: np.ndarray, known: np.ndarray) -> pd.arrays.IntegerArray:
+    """64-bit integers that are null where not ``known``."""
+    return pd.arrays.IntegerArray(values.astype(np.int64), ~known)
 
 
 class RunningPaneTotals(StatefulProcessor):
-    """Per (team, hour): add completed pane sums in firing order to each window's total."""
+    """Per bucket of windows and teams: add completed pane sums in firing order to running totals."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        # window_ms -> [running total or None, expire_ms], as JSON.
+        # Team, window, expiry, total and whether it has a score, of every open window, as JSON.
         self.totals = handle.getValueState("totals", StructType([StructField("j", StringType())]))
 
-    def _load(self) -> dict:
-        return json.loads(self.totals.get()[0]) if self.totals.exists() else {}
+    def _keep(self, held: list, watermark: int) -> None:
+        """Keep the windows that can still get panes, with one timer for the last of them to expire."""
+        held = [h for h in held if h[2] > watermark]
+        if held:
+            self.totals.update((json.dumps(held),))
+            self.handle.registerTimer(max(h[2] for h in held))
+        elif self.totals.exists():
+            self.totals.clear()
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        totals = self._load()
-        panes = pd.concat(list(rows), ignore_index=True)
-        panes = panes.assign(_order=panes["timing"].map(TIMING_ORDER)).sort_values(
-            ["window_ms", "fired_at", "_order"]
+        held = json.loads(self.totals.get()[0]) if self.totals.exists() else []
+        new = pd.concat(list(rows), ignore_index=True)
+        # The totals so far stand before all panes of their window.
+        team = pd.Series([h[0] for h in held] + new["team"].tolist(), dtype=object)
+        window, expires, fired, timing, total, scored = (
+            np.concatenate([np.array(old, np.int64), new[name].to_numpy(np.int64)])
+            for name, old in (
+                ("window", [h[1] for h in held]), ("expires", [h[2] for h in held]), ("fired", [0] * len(held)),
+                ("timing", [0] * len(held)), ("pane_sum", [h[3] for h in held]), ("scored", [h[4] for h in held]),
+            )
         )
-        out = []
-        for r in panes.itertuples(index=False):
-            w = str(int(r.window_ms))
-            if w not in totals:
-                totals[w] = [None, int(r.expire_ms)]
-                self.handle.registerTimer(int(r.expire_ms))
-            if r.pane_sum is not None and not pd.isna(r.pane_sum):
-                totals[w][0] = (totals[w][0] or 0) + int(r.pane_sum)
-            out.append((r.window_start, r.team, r.timing, r.fired_at, totals[w][0]))
-        self.totals.update((json.dumps(totals),))
-        yield pd.DataFrame.from_records(
-            out, columns=["window_start", "team", "timing", "fired_at", "total_score"]
-        ).astype({"total_score": "Int64"})
+        number = pd.factorize(team, use_na_sentinel=False)[0]
+        order = np.lexsort((fired, timing, window, number))
+        first = np.flatnonzero(np.diff(number[order], prepend=-1) | np.diff(window[order], prepend=window[order[0]] - 1))
+        sizes = np.diff(first, append=len(order))
+        running = []
+        for values in (total[order], scored[order]):
+            sums = np.cumsum(values)
+            running.append(sums - np.repeat(sums[first] - values[first], sizes))
+        total, scored = running[0], running[1] > 0
+        last = order[first + sizes - 1]
+        ends = first + sizes - 1
+        self._keep(
+            [[None if pd.isna(t) else t, *rest] for t, *rest in zip(
+                team[last], window[last].tolist(), expires[last].tolist(), total[ends].tolist(), scored[ends].astype(int).tolist()
+            )],
+            timerValues.getCurrentWatermarkInMs(),
+        )
+        out = order >= len(held)
+        own = order[out]
+        yield pd.DataFrame({
+            "window": window[own], "team": team.to_numpy()[own], "timing": timing[own], "fired": fired[own],
+            "total_score": nullable(total[out], scored[out]),
+        })
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        expired = expiredTimerInfo.getExpiryTimeInMs()
-        totals = {w: v for w, v in self._load().items() if v[1] > expired}
-        if totals:
-            self.totals.update((json.dumps(totals),))
-        else:
-            self.totals.clear()
+        if self.totals.exists():
+            self._keep(json.loads(self.totals.get()[0]), timerValues.getCurrentWatermarkInMs())
         return iter([])
 
     def close(self) -> None:
@@ -136,14 +157,23 @@ def team_leaderboard_panes_stream(
     Needs the RocksDB state store (``ROCKSDB_CONF``), as ``start_team_leaderboard_panes`` sets.
     """
     expiry_ms = (duration_micros(size) + duration_micros(delay) + duration_micros(lateness)) // 1000
+    timings = F.array(*map(F.lit, TIMINGS))
     sums = pane_sums_stream(events, size, delay, lateness, early, late).select(
-        "*",
-        F.unix_millis("window_start").alias("window_ms"),
-        (F.unix_millis("window_start") + F.lit(expiry_ms)).alias("expire_ms"),
-        F.floor(F.unix_millis("window_start") / F.lit(KEY_SPAN_MS)).cast("long").alias("key_hour"),
+        F.pmod(F.xxhash64("window_start", "team"), F.lit(BUCKETS)).alias("bucket"),
+        "team",
+        F.unix_micros("window_start").alias("window"),
+        (F.unix_millis("window_start") + F.lit(expiry_ms)).alias("expires"),
+        F.unix_micros("fired_at").alias("fired"),
+        F.array_position(timings, F.col("timing")).alias("timing"),
+        F.coalesce("pane_sum", F.lit(0)).alias("pane_sum"),
+        F.col("pane_sum").isNotNull().cast("long").alias("scored"),
+    )
+    panes = sums.groupBy("bucket").transformWithStateInPandas(
+        RunningPaneTotals(), "window long, team string, timing long, fired long, total_score long", "Append", "EventTime"
     )
-    return sums.groupBy("team", "key_hour").transformWithStateInPandas(
-        RunningPaneTotals(), PANE_OUTPUT_SCHEMA, "Append", "EventTime"
+    return panes.select(
+        F.timestamp_micros("window").alias("window_start"), "team", F.element_at(timings, F.col("timing").cast("int")).alias("timing"),
+        F.timestamp_micros("fired").alias("fired_at"), "total_score",
     )
 
 
