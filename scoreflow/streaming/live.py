@@ -4,9 +4,9 @@ The leaderboard writes two reports as text lines while events stream in: the lab
 team window, and the running total of every user.  A user's pane opens with the first row outside
 the user's earlier panes and fires ``USER_PANE`` after that row arrived.
 
-Scores are first summed per user and arrival time with a built-in aggregation.  A keyed state then
-holds one row per user: when the open pane fires, and the total so far.  Busy users reach it with one
-row per millisecond, however many events they make.  File sinks with commit logs write the lines, so
+Users are spread over ``USER_BUCKETS`` keys, whose state holds per user when the open pane fires, and
+the total so far.  A micro-batch makes one call per bucket, which cuts all its rows into panes at once.
+Rows come in the order of their arrival, so they need no state of their own.  File sinks with commit logs write the lines, so
 a restart neither loses nor repeats any.
 
 State is closed by a watermark that follows arrival times.  It stands still while nothing arrives.
@@ -16,9 +16,12 @@ stream close as well.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Observation, Row
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
@@ -27,9 +30,10 @@ from scoreflow.functions import reports
 from scoreflow.functions.time import by_arrival, closes_by_watermark, duration_micros, plus, tumbling_window
 from scoreflow.operators.lateness import TEAM_WINDOW, counted_rows
 from scoreflow.sinks.text import write_lines_stream
-from scoreflow.streaming.panes import rocksdb_state, team_leaderboard_panes_stream
+from scoreflow.streaming.panes import nullable, rocksdb_state, team_leaderboard_panes_stream
 
 USER_PANE = "10 seconds"
+USER_BUCKETS = 64
 TEAM_REPORT, USER_REPORT = "triggered_team_score", "triggered_user_score"
 
 
@@ -46,38 +50,71 @@ def with_clock(events: DataFrame, behind: str = "30 seconds") -> DataFrame:
 
 
 class UserPanes(StatefulProcessor):
-    """Per user: when the open pane fires, and the total so far."""
+    """Per bucket of users: when each user's open pane fires, and the total so far."""
 
     def __init__(self, length_ms: int):
         self.length = length_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.open = handle.getValueState("open", "fires_at long, total long")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        fires_at, total = self.open.get() or (None, None)
-        for at, score in sorted((row.at, row.score) for row in rows):
-            if fires_at is not None and at >= fires_at:
-                yield Row(user_name=key[0], fired=fires_at, total_score=total)
-                fires_at = None
-            if fires_at is None:
-                fires_at = at + self.length
-            if score is not None:
-                total = (total or 0) + score
-        # All rows up to the watermark are here.
-        if fires_at <= timerValues.getCurrentWatermarkInMs():
-            yield Row(user_name=key[0], fired=fires_at, total_score=total)
-            fires_at = None
-        else:
-            self.handle.registerTimer(fires_at)
-        self.open.update((fires_at, total))
-
-    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
-        fires_at, total = self.open.get()
-        if fires_at == expiredTimerInfo.getExpiryTimeInMs():  # else a later row has fired the pane
-            self.open.update((None, total))
-            yield Row(user_name=key[0], fired=fires_at, total_score=total)
+        # User, firing time of the open pane and total so far, as JSON.
+        self.users = handle.getValueState("users", "j string")
+
+    def _load(self) -> dict:
+        held = json.loads(self.users.get()[0]) if self.users.exists() else []
+        return {user: (fires, total) for user, fires, total in held}
+
+    def _keep(self, users: dict) -> None:
+        self.users.update((json.dumps([[user, *state] for user, state in users.items()]),))
+        if waiting := [fires for fires, _ in users.values() if fires is not None]:
+            self.handle.registerTimer(min(waiting))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        users, watermark, new = self._load(), timerValues.getCurrentWatermarkInMs(), pd.concat(list(rows), ignore_index=True)
+        number, names = pd.factorize(new["user_name"], use_na_sentinel=False)
+        at = new["at"].to_numpy(np.int64)
+        order = np.lexsort((at, number))
+        number, at = number[order], at[order]
+        # Users one after another on one line of time: a pane that opens at a row ends before row ``after``.
+        place = number * (at.max() - at.min() + self.length + 1) + at - at.min()
+        after = np.searchsorted(place, place + self.length).tolist()
+        scores, scored = (np.concatenate([[0], np.cumsum(new[name].to_numpy(np.int64)[order])]) for name in ("score", "scored"))
+        starts = np.searchsorted(number, np.arange(len(names) + 1)).tolist()
+        owner, fired, total, known = [], [], [], []
+        for name, start, end in zip(names, starts, starts[1:]):
+            name = None if pd.isna(name) else name
+            fires, before = users.get(name, (None, None))
+            row = start if fires is None else start + int(np.searchsorted(at[start:end], fires))
+            panes = [] if fires is None else [(fires, row)]
+            while row < end:
+                fires, row = int(at[row]) + self.length, after[row]
+                panes.append((fires, row))
+            ends = np.array([row for _, row in panes])
+            sums = scores[ends] - scores[start] + (before or 0)
+            has = (scored[ends] > scored[start]) | (before is not None)
+            # All rows up to the watermark are here.
+            done = len(panes) - (fires > watermark)
+            owner += [name] * done
+            fired += [fires for fires, _ in panes[:done]]
+            total.append(sums[:done])
+            known.append(has[:done])
+            users[name] = (fires if fires > watermark else None, int(sums[-1]) if has[-1] else None)
+        self._keep(users)
+        yield self._panes(owner, fired, np.concatenate(total), np.concatenate(known))
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        users, watermark = self._load(), timerValues.getCurrentWatermarkInMs()
+        due = [(user, *state) for user, state in users.items() if state[0] is not None and state[0] <= watermark]
+        if due:  # else later rows have fired the panes
+            names, fired, totals = zip(*due)
+            self._keep(users | {user: (None, total) for user, _, total in due})
+            yield self._panes(names, fired, np.array([t or 0 for t in totals], np.int64), np.array([t is not None for t in totals]))
+
+    @staticmethod
+    def _panes(names: Sequence, fired: Sequence, total: np.ndarray, known: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({
+            "user_name": pd.Series(names, dtype=object), "fired": np.array(fired, np.int64), "total_score": nullable(total, known)
+        })
 
     def close(self) -> None:
         pass
@@ -89,9 +126,12 @@ def user_panes_stream(events: DataFrame, after: str = USER_PANE) -> DataFrame:
     No row is too late.  The total is that of the user's scores in this and all earlier panes.  Needs
     the RocksDB state store (``rocksdb_state``).
     """
-    # One millisecond behind, so that all rows of one arrival time are summed together.
-    arrivals = by_arrival(events, "1 millisecond").groupBy("user_name", "arrival_ts").agg(F.sum(F.col("score").cast("long")).alias("score"))
-    panes = arrivals.select("user_name", F.unix_millis("arrival_ts").alias("at"), "score").groupBy("user_name").transformWithState(
+    # One millisecond behind, as more rows of the latest arrival time may follow.
+    rows = by_arrival(events, "1 millisecond").select(
+        F.pmod(F.xxhash64("user_name"), F.lit(USER_BUCKETS)).alias("bucket"), "user_name", F.unix_millis("arrival_ts").alias("at"),
+        F.coalesce(F.col("score").cast("long"), F.lit(0)).alias("score"), F.col("score").isNotNull().cast("long").alias("scored"),
+    )
+    panes = rows.groupBy("bucket").transformWithStateInPandas(
         UserPanes(duration_micros(after) // 1000), "user_name string, fired long, total_score long", "Append", "EventTime"
     )
     return panes.select("user_name", F.timestamp_millis("fired").alias("fired_at"), "total_score")
