@@ -25,12 +25,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreflow.llm.words import WordRows, mix, sampled, slices, sums
+from scoreflow.llm.words import WordRows, mix, slices, sums
 from scoreflow.session import fresh_dir
 
 ORDER = 4
 MAX_RUNS = 2_000_000
-CALIBRATION_TEXTS = 1_000
 WORDS_AT_ONCE = 20_000
 WORDS_COUNTED = 200_000  # distinct words that a task gathers before it counts their runs
 ACCEPTED_SHARE = 0.999
@@ -205,14 +204,22 @@ class LanguageModels:
         return predict
 
 
+def quantile(rows: DataFrame, column: str, share: float) -> float:
+    """The exact quantile over all rows, between the two values next to it; only the rows above it are sorted."""
+    count = rows.count()
+    below, part = divmod((count - 1) * share, 1)
+    above = rows.select(column).orderBy(F.desc(column)).limit(count - int(below)).orderBy(column).limit(2).collect()
+    return above[0][0] + part * (above[-1][0] - above[0][0])
+
+
 def train(docs: DataFrame) -> LanguageModels | None:
     """Learn from all documents (doc_id, text, lang); None when no text has a language."""
     models = learn(count_runs(docs))
     if models is None:
         return None
-    texts = sampled(docs.where("lang is not null").select("doc_id", "text"), CALIBRATION_TEXTS).toPandas()["text"].tolist()
-    found = models.predictor()(texts)
-    models.limit = float(found["cross_entropy"].quantile(ACCEPTED_SHARE))
+    folder = fresh_dir(docs.sparkSession, "cross-entropies")
+    identify_languages(docs.where("lang is not null").select("text"), models).select("cross_entropy").write.parquet(folder)
+    models.limit = quantile(docs.sparkSession.read.parquet(folder), "cross_entropy", ACCEPTED_SHARE)
     return models
 
 
