@@ -8,7 +8,8 @@ surroundings, so a bare key is recognised too.  A long candidate is read in over
 highest score counts.  The threshold is the highest one that still finds
 ``RECALL`` of the confirmed candidates kept apart for calibration.
 
-At most ``sample`` candidates are learned from; all are scored.
+All windows of all candidates are learned from.  They are dealt out to tasks of about ``PART`` windows.
+In each round every task goes on from the same network over all its windows, and the results are averaged.
 
 Defined results: null and empty texts have no spans.  Spans count code points, end exclusive.
 """
@@ -16,6 +17,7 @@ Defined results: null and empty texts have no spans.  Spans count code points, e
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,6 +36,9 @@ ACCESS, HEX = re.compile(r"AKIA[A-Z0-9]{16,}"), re.compile(r"[0-9a-f]{24,}")
 AROUND, INSIDE = 24, 48
 WIDTH = AROUND * 2 + INSIDE
 RECALL = 0.98
+ROUNDS = 12
+PART = 20_000
+STEP = 128  # windows between two changes of the network
 
 Span = tuple[int, int, int]  # start, end, place of its kind in KINDS
 
@@ -120,15 +125,16 @@ class CharNetwork:
         return cls(r.normal(0, 0.3, (128, size)), r.normal(0, 0.2, (span * size, filters)), np.zeros(filters), r.normal(0, 0.2, filters), np.zeros(1))
 
     def forward(self, codes: np.ndarray) -> tuple:
+        """Where each filter responds most, how strongly, and the score."""
         size = self.vectors.shape[1]
         span = len(self.filters) // size
         places = codes.shape[1] - span + 1
-        picked = codes[:, np.arange(places)[:, None] + np.arange(span)]
-        patches = self.vectors[picked].reshape(len(codes), places, span * size)
-        response = patches @ self.filters + self.shift
+        response = self.shift
+        for k in range(span):  # what each character adds at place k of the filters
+            response = response + (self.vectors @ self.filters[k * size : (k + 1) * size])[codes[:, k : k + places]]
         top = response.argmax(axis=1)
         strongest = np.maximum(np.take_along_axis(response, top[:, None], 1)[:, 0], 0)
-        return picked, patches, top, strongest, 1 / (1 + np.exp(-np.clip(strongest @ self.weights + self.bias, -30, 30)))
+        return top, strongest, 1 / (1 + np.exp(-np.clip(strongest @ self.weights + self.bias, -30, 30)))
 
     def scores(self, windows: list[str]) -> np.ndarray:
         parts = [self.forward(encode(windows[i : i + 512]))[-1] for i in range(0, len(windows), 512)]
@@ -143,50 +149,137 @@ class CharNetwork:
         return np.maximum.reduceat(self.scores([w for own in windows for w in own]), np.cumsum(n) - n)
 
     def gradients(self, codes: np.ndarray, label: np.ndarray) -> list[np.ndarray]:
-        picked, patches, top, strongest, p = self.forward(codes)
+        top, strongest, p = self.forward(codes)
         error = (p - label) / len(label)
         flow = error[:, None] * self.weights * (strongest > 0)
-        at = patches[np.arange(len(codes))[:, None], top]  # rows x filters x (span * size)
-        to_patch = (flow[:, :, None] * self.filters.T).reshape(*top.shape, -1, self.vectors.shape[1])
-        vectors = np.zeros_like(self.vectors)
-        np.add.at(vectors, picked[np.arange(len(codes))[:, None], top], to_patch)
+        size = self.vectors.shape[1]
+        # The characters below each filter at its strongest place: rows x filters x span.
+        picked = codes[np.arange(len(codes))[:, None, None], top[:, :, None] + np.arange(len(self.filters) // size)]
+        at = self.vectors[picked].reshape(*top.shape, -1)
+        to_patch = (flow[:, :, None] * self.filters.T).reshape(-1, size)
+        vectors = np.stack([np.bincount(picked.reshape(-1), column, len(self.vectors)) for column in to_patch.T], axis=1)
         return [vectors, np.einsum("nf,nfd->df", flow, at), flow.sum(0), strongest.T @ error, error.sum(keepdims=True)]
 
 
-def fit(windows: list[str], confirmed: np.ndarray, seed: int = 0, epochs: int = 12) -> CharNetwork | None:
-    """Train with Adam and set the threshold on every fifth example; None without both kinds."""
+class Training:
+    """A network with the running means of its gradients and of their squares (Adam)."""
+
+    def __init__(self, seed: int = 0):
+        net = CharNetwork.fresh(seed)
+        self.parameters = [net.vectors, net.filters, net.shift, net.weights, net.bias]
+        self.mean, self.square = ([np.zeros_like(p) for p in self.parameters] for _ in range(2))
+        self.steps = 0
+
+    def network(self) -> CharNetwork:
+        return CharNetwork(*self.parameters)
+
+    def read(self, windows: list[str], confirmed: np.ndarray, times: tuple[int, int], seed: int) -> None:
+        """Go over all windows in random order, ``times`` as often over those that are not and are confirmed."""
+        draw, net = np.random.default_rng(seed), self.network()
+        order = draw.permutation(np.concatenate([np.repeat(np.flatnonzero(confirmed == k), times[k]) for k in (0, 1)]))
+        for some in np.array_split(order, -(-len(order) // STEP)) if len(order) else []:
+            codes = encode([windows[i] for i in some])
+            bare = draw.random(len(some)) < 0.5
+            codes[bare, :AROUND] = codes[bare, AROUND + INSIDE :] = 0
+            self.steps += 1
+            for p, mean, square, g in zip(self.parameters, self.mean, self.square, net.gradients(codes, confirmed[some])):
+                mean += 0.1 * (g - mean)
+                square += 0.01 * (g * g - square)
+                p -= 0.01 * (mean / (1 - 0.9**self.steps)) / (np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
+
+    def values(self) -> np.ndarray:
+        return np.concatenate([a.reshape(-1) for a in (*self.parameters, *self.mean, *self.square)])
+
+    def replace(self, values: np.ndarray, steps: int) -> None:
+        arrays = [*self.parameters, *self.mean, *self.square]
+        for a, new in zip(arrays, np.split(values, np.cumsum([a.size for a in arrays])[:-1])):
+            a[...] = new.reshape(a.shape)
+        self.steps = steps
+
+
+def alike(others: int, confirmed: int) -> tuple[int, int]:
+    """How often to show each kind so that both weigh about the same."""
+    most = max(others, confirmed)
+    return round(most / others), round(most / confirmed)
+
+
+def fit(windows: list[str], confirmed: np.ndarray, seed: int = 0, epochs: int = ROUNDS) -> CharNetwork | None:
+    """Learn from windows at hand and set the threshold on every fifth; None without both kinds."""
     confirmed = np.asarray(confirmed, float)
     held = np.arange(len(windows)) % 5 == 0
     if len(set(confirmed[held])) < 2 or len(set(confirmed[~held])) < 2:
         return None
-    codes, draw, net = encode(windows), np.random.default_rng(seed), CharNetwork.fresh(seed)
-    bare = codes.copy()
-    bare[:, :AROUND] = bare[:, AROUND + INSIDE :] = 0
-    parameters = [net.vectors, net.filters, net.shift, net.weights, net.bias]
-    mean, square, t = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters], 0
-    rows = [np.flatnonzero(~held & (confirmed == k)) for k in (0, 1)]
-    for _ in range(epochs * max(1, len(windows) // 128)):
-        some = np.concatenate([draw.choice(r, 64) for r in rows])  # both kinds alike
-        batch = np.where(draw.random(len(some))[:, None] < 0.5, bare[some], codes[some])
-        t += 1
-        for i, g in enumerate(net.gradients(batch, confirmed[some])):
-            mean[i] = 0.9 * mean[i] + 0.1 * g
-            square[i] = 0.99 * square[i] + 0.01 * g * g
-            parameters[i] -= 0.01 * (mean[i] / (1 - 0.9**t)) / (np.sqrt(square[i] / (1 - 0.99**t)) + 1e-8)
+    known, labels = [w for w, h in zip(windows, held) if not h], confirmed[~held]
+    training, times = Training(seed), alike(int((labels == 0).sum()), int(labels.sum()))
+    for number in range(epochs):
+        training.read(known, labels, times, number)
+    net = training.network()
     right = net.scores([w for w, h, c in zip(windows, held, confirmed) if h and c])
     net.threshold = float(np.quantile(right, 1 - RECALL, method="lower"))
     return net
 
 
-def train(scanned: DataFrame, sample: int = 6_000) -> CharNetwork | None:
-    """Learn from up to ``sample`` candidates of the documents in ``scanned``, with one window of each."""
-    rows = scanned.select("doc_id", F.explode("candidates").alias("candidate"))
-    fields, drawn = F.split("candidate", ":", 4), F.xxhash64("candidate")
-    at = F.pmod(drawn, F.length(fields[3]) - WIDTH + 1).cast("int") + 1
-    rows = rows.select("doc_id", drawn.alias("drawn"), (fields[2] == "1").alias("confirmed"), fields[3].substr(at, F.lit(WIDTH)).alias("window"))
-    parts = [rows.where(F.col("confirmed") == kind).orderBy("drawn", "doc_id").limit(sample // 2).toPandas() for kind in (True, False)]
-    found = pd.concat(parts).sample(frac=1, random_state=0)
-    return fit(found["window"].tolist(), found["confirmed"].to_numpy())
+def examples(scanned: DataFrame) -> DataFrame:
+    """All windows of all candidates: window, confirmed, held (kept apart for calibration)."""
+
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, rows = ["window", "confirmed", "held"], []
+        for frame in frames:
+            for candidate in (c for own in frame["candidates"] for c in own):
+                _, _, confirmed, around = candidate.split(":", 3)
+                held = zlib.crc32(around.encode("utf-8", "surrogatepass")) % 5 == 0
+                for window in windows_of(around):
+                    rows.append((window, confirmed == "1", held))
+                    if len(rows) == 5_000:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows = []
+        yield pd.DataFrame(rows, columns=names)
+
+    return scanned.select("candidates").mapInPandas(cut, "window string, confirmed boolean, held boolean")
+
+
+def train(scanned: DataFrame) -> CharNetwork | None:
+    """Learn from all candidates of the documents in ``scanned``; None without both kinds."""
+    windows = examples(scanned)
+    n = {(r.held, r.confirmed): r["count"] for r in windows.groupBy("held", "confirmed").count().collect()}
+    if len(n) < 4:
+        return None
+    times, training = alike(n[False, False], n[False, True]), Training()
+    # Sorted, so that reruns read them in the same order.
+    dealt = windows.repartition(1 + sum(n.values()) // PART).sortWithinPartitions("window", "confirmed").persist()
+    try:
+        for number in range(ROUNDS):
+            _next_round(dealt.where("not held"), training, times, number)
+        net = training.network()
+        net.threshold = _threshold(dealt.where("held and confirmed"), net)
+    finally:
+        dealt.unpersist()
+    return net
+
+
+def _next_round(known: DataFrame, training: Training, times: tuple[int, int], number: int) -> None:
+    """Replace the training's state by the average of what all tasks make of it, by their windows."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = pd.concat(list(frames) or [pd.DataFrame({"window": [], "confirmed": []})])
+        training.read(own["window"].tolist(), own["confirmed"].to_numpy(float), times, number)
+        yield pd.DataFrame({"n": [len(own)], "steps": [training.steps], "state": [training.values().tobytes()]})
+
+    parts = known.select("window", "confirmed").mapInPandas(run, "n long, steps long, state binary").where("n > 0").toPandas()
+    states = np.stack([np.frombuffer(state) for state in parts["state"]])
+    training.replace(np.average(states, axis=0, weights=parts["n"]), int(parts["steps"].max()))
+
+
+def _threshold(right: DataFrame, net: CharNetwork) -> float:
+    """The score that ``RECALL`` of the windows reach, rounded down to four decimals."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"score": np.floor(net.scores(frame["window"].tolist()) * 10_000).astype(int)})
+
+    counts = right.select("window").mapInPandas(run, "score int").groupBy("score").count().toPandas().sort_values("score")
+    below = int((counts["count"].sum() - 1) * (1 - RECALL))
+    return float(counts["score"][counts["count"].cumsum() > below].iloc[0]) / 10_000
 
 
 def add_model_spans(scanned: DataFrame, network: CharNetwork | None) -> DataFrame:
