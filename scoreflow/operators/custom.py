@@ -32,6 +32,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 
+# States over which a stream's keys are spread.
+STATE_BUCKETS = 256
+
+
 class Aggregator:
     """A mergeable aggregate written by the caller.
 
@@ -60,8 +64,8 @@ class Aggregator:
             acc = self.add(acc, v)
         return acc
 
-    # Optional vectorised partials for batches without null values: given a batch with the key columns and the value column,
-    # return one row per key with the accumulator fields (named as in accumulator_schema).
+    # Optional vectorised partials: given rows with the key columns and the value column, none of whose values is null,
+    # return one row per key with the accumulator fields (named as in accumulator_schema).  Nulls go to add_all.
     add_frame = None
 
 
@@ -95,16 +99,18 @@ def _partials(df: DataFrame, keys: list[str], value_col: str, agg: Aggregator, f
         accs: dict = {}
         for batch in batches:
             pdf = batch.to_pandas(integer_object_nulls=True)
-            if agg.add_frame is not None and not pdf[value_col].isna().any():
-                part = agg.add_frame(pdf, keys, value_col)[keys + acc_names]
+            if agg.add_frame is not None:
+                known = pdf[value_col].notna()
+                whole = pdf if known.all() else pdf[known].infer_objects()
+                part = agg.add_frame(whole, keys, value_col)[keys + acc_names] if len(whole) else whole[:0]
                 for row in part.itertuples(index=False, name=None):
                     k, acc = clean(row[: len(keys)]), row[len(keys):]
                     accs[k] = agg.merge([accs[k], acc]) if k in accs else acc
-            else:
-                for k, g in pdf.groupby(keys, dropna=False, sort=False):
-                    k = clean(k)
-                    acc = accs[k] if k in accs else agg.create()
-                    accs[k] = agg.add_all(acc, g[value_col].to_numpy())
+                pdf = pdf[~known]
+            for k, g in pdf.groupby(keys, dropna=False, sort=False) if len(pdf) else ():
+                k = clean(k)
+                acc = accs[k] if k in accs else agg.create()
+                accs[k] = agg.add_all(acc, g[value_col].to_numpy())
             if len(accs) >= flush_keys:
                 yield _to_batch([k + tuple(a) for k, a in accs.items()], arrow)
                 accs = {}
@@ -154,20 +160,57 @@ def combine_stream(
     """The same over a stream: the results of all keys that a micro-batch changes.  Update mode.
 
     State holds one accumulator per key.  A micro-batch folds its rows into partials first, so a hot
-    key reaches its state with one accumulator per task.
+    key reaches its state with one accumulator per task.  Keys are spread over ``STATE_BUCKETS``
+    states, so that a micro-batch makes one call per bucket and not one per key.
     """
     keys = list(keys)
-    names = _fields(agg.accumulator_schema).fieldNames()
+    accumulators = to_arrow_schema(StructType([df.schema[k] for k in keys] + _fields(agg.accumulator_schema).fields))
+    result_schema = _fields(", ".join([*_key_fields(df, keys), f"{result_col} {agg.result_type}"]))
+    result_arrow = to_arrow_schema(result_schema)
 
-    def merge(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = [tuple(None if pd.isna(v) else v for v in row) for f in frames for row in f[names].itertuples(index=False, name=None)]
-        acc = agg.merge([state.get, *parts] if state.exists else parts)
-        state.update(tuple(acc))
-        yield pd.DataFrame({**{k: [v] for k, v in zip(keys, key)}, result_col: [agg.extract(acc)]})
+    def packed(rows: pa.RecordBatch) -> bytes:
+        out = pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, rows.schema) as writer:
+            writer.write(rows)
+        return out.getvalue().to_pybytes()
 
-    schema = ", ".join([*_key_fields(df, keys), f"{result_col} {agg.result_type}"])
-    partial = _partials(df, keys, value_col, agg, flush_keys)
-    return partial.groupBy(*keys).applyInPandasWithState(merge, schema, agg.accumulator_schema, "update", GroupStateTimeout.NoTimeout)
+    def unpacked(data: bytes) -> Iterator[tuple]:
+        with pa.ipc.open_stream(data) as reader:
+            for batch in reader:
+                yield from zip(*[c.to_pylist() for c in batch.columns])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bucket, *columns = batch.columns
+            numbers = bucket.to_numpy()
+            rows = pa.RecordBatch.from_arrays(columns, schema=accumulators)
+            found = np.unique(numbers)
+            parts = [packed(rows.take(pa.array(np.flatnonzero(numbers == n)))) for n in found]
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(parts, pa.binary())], names=["bucket", "rows"])
+
+    def merge(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = {row[: len(keys)]: row[len(keys):] for row in unpacked(state.get[0])} if state.exists else {}
+        new: dict = {}
+        for frame in frames:
+            for data in frame["rows"]:
+                for row in unpacked(data):
+                    new.setdefault(row[: len(keys)], []).append(row[len(keys):])
+        for key, parts in new.items():
+            held[key] = tuple(agg.merge([held[key], *parts] if key in held else parts))
+        state.update((packed(_to_batch([k + acc for k, acc in held.items()], accumulators)),))
+        changed = [k + (agg.extract(held[k]),) for k in new]
+        yield pd.DataFrame({"rows": [packed(_to_batch(changed, result_arrow))]})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch.column(0).to_pylist():
+                with pa.ipc.open_stream(data) as reader:
+                    yield from reader
+
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(STATE_BUCKETS)).alias("_bucket")
+    partial = _partials(df, keys, value_col, agg, flush_keys).select(bucket, "*").mapInArrow(pack, "bucket long, rows binary")
+    changed = partial.groupBy("bucket").applyInPandasWithState(merge, "rows binary", "rows binary", "update", GroupStateTimeout.NoTimeout)
+    return changed.mapInArrow(unpack, result_schema)
 
 
 # NumPy ufuncs whose reduce has a vectorised pandas group-by equivalent.
@@ -358,6 +401,17 @@ class ScoreProfile(Aggregator):
         scores = [int(v) for v in values if not pd.isna(v)]
         return self.merge([acc, (len(scores), Decimal(sum(scores)), Decimal(sum(v * v for v in scores)), max(scores, default=None))])
 
+    def add_frame(self, pdf: pd.DataFrame, keys: list, value_col: str) -> pd.DataFrame:
+        scores = pdf[value_col].astype("int64")
+        # Squares that could exceed 64 bits together are added as Python integers.
+        wide = max(abs(int(scores.min())), abs(int(scores.max()))) ** 2 * len(scores) >= 1 << 63
+        squares = (scores.astype(object) if wide else scores) ** 2
+        rows = pdf[keys].assign(_score=scores, _square=squares)
+        out = rows.groupby(keys, dropna=False, sort=False).agg(
+            n=("_score", "count"), total=("_score", "sum"), squares=("_square", "sum"), best=("_score", "max")
+        ).reset_index()
+        return out.assign(total=[Decimal(int(v)) for v in out["total"]], squares=[Decimal(int(v)) for v in out["squares"]])
+
     def merge(self, accs: Iterable[tuple]) -> tuple:
         n, total, squares, best = zip(*accs)
         return (int(sum(n)), sum(total), sum(squares), max((int(b) for b in best if b is not None), default=None))

@@ -1,5 +1,6 @@
 """Smaller operators and sinks: projections, literal tables, stream text sinks, flat maps."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +139,21 @@ def test_profiles_of_a_stream_equal_the_batch_after_a_restart(spark, scratch):
     events = spark.read.parquet(f"{scratch}/in/batch-0000", f"{scratch}/in/batch-0001")
     batch = custom.combine(events, ["user_name"], "score", custom.ScoreProfile(), "profile").where("profile IS NOT NULL")
     assert {r.user_name: (r.scored_actions, r.mean_score, round(r.score_deviation, 6), r.best_score) for r in batch.select("user_name", "profile.*").collect()} == got
+
+
+def test_state_of_a_stream_is_called_per_bucket_of_keys(spark, scratch):
+    rows = [(f"u{i}", "t", i % 7 if i % 5 else None, 1, i) for i in range(2_000)]
+    land(spark, f"{scratch}/in", 0, rows)
+    query = start_player_profiles(read_event_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck", ONCE)
+    run(query)
+    states = max(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"])
+    assert states <= custom.STATE_BUCKETS
+    assert latest_per_key(spark, f"{scratch}/out", ["user_name"]).count() == sum(r[2] is not None for r in rows)
+
+
+def test_vectorised_profiles_do_not_wrap(spark):
+    values = pd.DataFrame({"k": ["a", None] * 3, "v": [2**31 - 1, -(2**31)] * 3})
+    profile = custom.ScoreProfile()
+    for key, *acc in profile.add_frame(values, ["k"], "v").itertuples(index=False, name=None):
+        own = values["v"][values["k"].isna() if pd.isna(key) else values["k"] == key]
+        assert tuple(acc) == profile.add_all(profile.create(), own.to_numpy())
