@@ -34,6 +34,7 @@ from scoreflow.streaming.panes import nullable, rocksdb_state, team_leaderboard_
 
 USER_PANE = "10 seconds"
 USER_BUCKETS = 64
+BROADCAST_SCORES = 500_000  # a smaller side of a join is sent to all tasks, so the other one stays in place
 TEAM_REPORT, USER_REPORT = "triggered_team_score", "triggered_user_score"
 
 
@@ -168,14 +169,21 @@ def start_live_join(
     rows = side(left, "left").unionByName(side(right, "right"))
     rows = rows.select(closes_by_watermark(F.col("window"), "window"), "user_name", "score", "side")
     scores = rows.groupBy("window", "user_name", "side", "score").count()
+    # Without the grouping key itself, Spark finds the persisted batch for both sides of the join.
+    scores = scores.select(F.col("window.start").alias("window_start"), "user_name", "side", "score", "count")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         observed, batch = Observation("joined_rows"), batch.persist()
         try:
             sides = [
-                batch.where(F.col("side") == name).select(F.col("window.start").alias("window_start"), "user_name", F.col("score").alias(f"{name}_score"), F.col("count").alias(f"_{name}"))
+                batch.where(F.col("side") == name).select("window_start", "user_name", F.col("score").alias(f"{name}_score"), F.col("count").alias(f"_{name}"))
                 for name in ("left", "right")
             ]
+            # Rows without a name have no pair.
+            sizes = batch.where("user_name IS NOT NULL").agg(*(F.count_if(F.col("side") == name) for name in ("left", "right"))).first()
+            if min(sizes) <= BROADCAST_SCORES:
+                smaller = sizes.index(min(sizes))
+                sides[smaller] = F.broadcast(sides[smaller].where("user_name IS NOT NULL"))
             pairs = sides[0].join(sides[1], ["window_start", "user_name"])
             for name in ("left", "right"):
                 pairs = pairs.withColumn(f"_{name}", F.explode(F.sequence(F.lit(1), F.col(f"_{name}"))))

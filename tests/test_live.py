@@ -128,3 +128,15 @@ def test_an_older_message_never_brings_a_deleted_key_back(spark, scratch):
         run(jobs.start_topic_table_sync(read_record_stream(spark, f"{scratch}/log"), f"{scratch}/table", f"{scratch}/ck", ONCE, compact_every=2))
     rows = jobs.read_synced_topics(spark, f"{scratch}/table").collect()
     assert sorted((r.topic, bytes(r.key), bytes(r.value)) for r in rows) == [("t", b"b", b"same time"), ("u", b"a", b"\xff")]
+
+
+def test_a_join_of_live_streams_closes_each_window_once(spark, scratch):
+    rows = [(u, "t", 1, at, at) for at in range(0, 100, 10) for u in ("a", "b", "c")]
+    for side in ("left", "right"):
+        land(spark, f"{scratch}/{side}", 0, rows)
+        end_marker(spark, f"{scratch}/{side}", 600)
+    left, right = (read_event_stream(spark, f"{scratch}/{side}") for side in ("left", "right"))
+    query = live.start_live_join(left, right, f"{scratch}/out", f"{scratch}/metrics", f"{scratch}/ck", trigger=ONCE)
+    run(query)
+    removed = sum(p["stateOperators"][0]["numRowsRemoved"] for p in query.recentProgress)
+    assert removed == 5 * 3 * 2  # windows, users and sides
